@@ -43,8 +43,14 @@ from paymart.schema import (
     TRANSACTION_ID,
 )
 
-_PREMIUM = F.col(PREMIUM_AMOUNT)
-_ROWS = F.count(F.lit(1))
+
+
+def _premium() -> Column:
+    return F.col(PREMIUM_AMOUNT)
+
+
+def _rows() -> Column:
+    return F.count(F.lit(1))
 
 
 # ---------------------------------------------------------------- helpers
@@ -66,11 +72,11 @@ def money_measures(*names: str) -> list[Column]:
     ``_min``/``_max`` the extremes; ``transaction_count`` counts rows.
     """
     known = {
-        "transaction_count": _ROWS.alias("transaction_count"),
-        "_sum": F.sum(_PREMIUM).cast(MONEY_SUM).alias("_sum"),
-        "_n": F.count(_PREMIUM).alias("_n"),
-        "_min": F.min(_PREMIUM).alias("_min"),
-        "_max": F.max(_PREMIUM).alias("_max"),
+        "transaction_count": _rows().alias("transaction_count"),
+        "_sum": F.sum(_premium()).cast(MONEY_SUM).alias("_sum"),
+        "_n": F.count(_premium()).alias("_n"),
+        "_min": F.min(_premium()).alias("_min"),
+        "_max": F.max(_premium()).alias("_max"),
     }
     return [known[n] for n in names]
 
@@ -119,7 +125,7 @@ def mart_premium_by_province(mart: DataFrame) -> DataFrame:
     """Exact total premium per province, largest first."""
     return (
         mart.groupBy(PROVINCE)
-        .agg(F.sum(_PREMIUM).cast(MONEY_SUM).alias("total_premium"))
+        .agg(F.sum(_premium()).cast(MONEY_SUM).alias("total_premium"))
         .orderBy(F.col("total_premium").desc_nulls_last(), *_asc_last(PROVINCE))
     )
 
@@ -130,8 +136,8 @@ def mart_overdue_by_province(mart: DataFrame) -> DataFrame:
         mart.where(_is(PAYMENT_STATUS, OVERDUE))
         .groupBy(PROVINCE)
         .agg(
-            _ROWS.alias("overdue_transactions"),
-            F.sum(_PREMIUM).cast(MONEY_SUM).alias("overdue_amount"),
+            _rows().alias("overdue_transactions"),
+            F.sum(_premium()).cast(MONEY_SUM).alias("overdue_amount"),
         )
         .orderBy(F.col("overdue_amount").desc_nulls_last(), *_asc_last(PROVINCE))
     )
@@ -152,7 +158,7 @@ def mart_priority_cases(mart: DataFrame) -> DataFrame:
     """Exact count and premium per collection priority, ordered HIGH, MEDIUM, LOW."""
     return (
         mart.groupBy("payment_priority")
-        .agg(_ROWS.alias("transaction_count"), F.sum(_PREMIUM).cast(MONEY_SUM).alias("total_premium"))
+        .agg(_rows().alias("transaction_count"), F.sum(_premium()).cast(MONEY_SUM).alias("total_premium"))
         .orderBy(_priority_rank())
     )
 
@@ -197,7 +203,7 @@ def overdue_by_province(mart: DataFrame) -> DataFrame:
     grouped = (
         mart.where(_is(PAYMENT_STATUS, OVERDUE))
         .groupBy(PROVINCE)
-        .agg(_ROWS.alias("overdue_transactions"), F.sum(_PREMIUM).cast(MONEY_SUM).alias("_sum"))
+        .agg(_rows().alias("overdue_transactions"), F.sum(_premium()).cast(MONEY_SUM).alias("_sum"))
     )
     return grouped.select(
         PROVINCE,
@@ -246,7 +252,7 @@ def high_priority_transactions(mart: DataFrame) -> DataFrame:
             PRODUCT_TYPE,
             POLICY_STATUS,
             PAYMENT_STATUS,
-            round_amount(_PREMIUM).alias(PREMIUM_AMOUNT),
+            round_amount(_premium()).alias(PREMIUM_AMOUNT),
             "payment_priority",
         )
         .orderBy(F.col(PREMIUM_AMOUNT).desc_nulls_last(), *_asc_last(TRANSACTION_ID))
@@ -282,7 +288,7 @@ def payment_frequency_summary(mart: DataFrame) -> DataFrame:
 
 def _overdue_rate(mart: DataFrame, key: str) -> DataFrame:
     grouped = mart.groupBy(key).agg(
-        _ROWS.alias("total_transactions"),
+        _rows().alias("total_transactions"),
         _count_where(_is(PAYMENT_STATUS, OVERDUE)).alias("overdue_transactions"),
     )
     return grouped.select(
@@ -309,7 +315,7 @@ def executive_kpis(mart: DataFrame) -> DataFrame:
     """Headline figures: rows, premium, premium by payment status, HIGH count and paid rate."""
 
     def premium_if(status: str) -> Column:
-        return F.sum(F.when(_is(PAYMENT_STATUS, status), _PREMIUM).otherwise(F.lit(0))).cast(MONEY_SUM)
+        return F.sum(F.when(_is(PAYMENT_STATUS, status), _premium()).otherwise(F.lit(0))).cast(MONEY_SUM)
 
     grouped = mart.agg(
         *money_measures("transaction_count", "_sum", "_n"),
@@ -351,9 +357,9 @@ def _per_policy(mart: DataFrame, keys: list[str]) -> DataFrame:
     policy count.
     """
     return mart.groupBy(*keys, POLICY_ID).agg(
-        _ROWS.alias("_rows"),
+        _rows().alias("_rows"),
         F.sum(F.when(_is(PAYMENT_STATUS, PAID), 1).otherwise(0)).alias("_paid_rows"),
-        F.sum(_PREMIUM).alias("_sum"),
+        F.sum(_premium()).alias("_sum"),
     )
 
 
@@ -384,7 +390,7 @@ def collection_kpis_by_province(mart: DataFrame) -> DataFrame:
 
 def revenue_share(mart: DataFrame, by: str) -> DataFrame:
     """Premium per ``by`` value and its share of all premium, to two decimals."""
-    grouped = mart.groupBy(by).agg(F.sum(_PREMIUM).cast(MONEY_SUM).alias("_sum"))
+    grouped = mart.groupBy(by).agg(F.sum(_premium()).cast(MONEY_SUM).alias("_sum"))
     return grouped.select(
         by,
         F.col("_sum").cast("double").alias("total_revenue"),
@@ -404,9 +410,9 @@ def revenue_share_by_product(mart: DataFrame) -> DataFrame:
 
 def _paid_rate_by(mart: DataFrame, keys: list[str], with_revenue: bool) -> DataFrame:
     grouped = mart.groupBy(*keys).agg(
-        _ROWS.alias("transaction_count"),
+        _rows().alias("transaction_count"),
         _count_where(_is(PAYMENT_STATUS, PAID)).alias("paid_transactions"),
-        *([F.sum(_PREMIUM).cast(MONEY_SUM).alias("_sum")] if with_revenue else []),
+        *([F.sum(_premium()).cast(MONEY_SUM).alias("_sum")] if with_revenue else []),
     )
     cols = [
         *keys,
@@ -439,7 +445,7 @@ def collection_worklist_by_customer(mart: DataFrame) -> DataFrame:
         .agg(
             _count_where(_is("payment_priority", HIGH)).alias("high_transactions"),
             _count_where(_is("payment_priority", MEDIUM)).alias("medium_transactions"),
-            F.sum(_PREMIUM).cast(MONEY_SUM).alias("open_premium"),
+            F.sum(_premium()).cast(MONEY_SUM).alias("open_premium"),
         )
         .orderBy(F.col("open_premium").desc_nulls_last(), *_asc_last(CUSTOMER_ID))
     )
