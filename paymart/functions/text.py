@@ -7,8 +7,15 @@ from pyspark.sql import functions as F
 
 from paymart.schema import DOMAINS, NA_TOKENS
 
-# Leading or trailing Unicode white space (tabs, no-break spaces and the like).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters: tab to carriage return, space, next
+# line, no-break space, Ogham space mark, en quad to hair space, line and
+# paragraph separators, narrow no-break space, medium mathematical space and
+# ideographic space.
+UNICODE_WHITE_SPACE = (
+    "\u0009\u000a\u000b\u000c\u000d\u0020\u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 # A maximal run of letters, or a maximal run of anything else.
 _LETTER_RUNS = r"(\p{L}+|\P{L}+)"
 # Values already in canonical form; title-casing leaves them unchanged.
@@ -26,8 +33,12 @@ def na_to_null(c: Column | str) -> Column:
 
 
 def strip_unicode(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space; NULL stays NULL."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    """Remove leading and trailing Unicode white space; NULL stays NULL.
+
+    A character-set trim rather than a regular expression: same result, and
+    several times cheaper per row.
+    """
+    return F.btrim(_col(c), F.lit(UNICODE_WHITE_SPACE))
 
 
 def title_case_runs(c: Column | str) -> Column:

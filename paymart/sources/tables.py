@@ -9,19 +9,35 @@ STAGING = "premium_staging"
 BATCHES = "feed_batches"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def spread_thin_input(df: DataFrame) -> DataFrame:
+    """Spread the rows of a scan with fewer splits than the session has cores.
+
+    A small table stored as one Parquet row group is read by a single task,
+    so all per-row parsing before the first shuffle would run on one core.
+    Such a scan is redistributed round-robin over the cores; a large input
+    already has many splits and is returned unchanged. Filters and column
+    pruning still reach the scan below the redistribution.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``; filters and column choices reach the scan."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread_thin_input(df) if spread else df
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed raw premium rows, all business columns as text."""
-    return read_table(spark, data_dir, FEED)
+    return read_table(spark, data_dir, FEED, spread=True)
 
 
 def read_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed staging transactions."""
-    return read_table(spark, data_dir, STAGING)
+    return read_table(spark, data_dir, STAGING, spread=True)
 
 
 def read_batches(spark: SparkSession, data_dir: str) -> DataFrame:
