@@ -194,7 +194,7 @@ def test_ratio_with_zero_denominator_is_null(spark):
 def test_strip_removes_every_unicode_white_space_character(spark):
     from paymart.functions.text import UNICODE_WHITE_SPACE, strip_unicode
 
-    values = [f"{ch}a b{ch}" for ch in UNICODE_WHITE_SPACE] + ["​a​", " 　x\t\n"]
+    values = [f"{ch}a b{ch}" for ch in UNICODE_WHITE_SPACE] + ["\u200ba\u200b", " \u3000x\t\n"]
     df = _one_column(spark, values)
     out = [r[0] for r in df.select(strip_unicode("v")).collect()]
     assert out == ["a b"] * len(UNICODE_WHITE_SPACE) + ["\u200ba\u200b", "x"]
