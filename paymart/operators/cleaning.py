@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paymart.functions import (
+    count_share_half_up,
     na_to_null,
     normalize_category,
     parse_date,
@@ -169,19 +170,19 @@ def profile_raw(feed: DataFrame) -> DataFrame:
     )
 
 
-def cleaning_report(feed: DataFrame) -> DataFrame:
-    """Rows written, rows removed as incomplete, and two checks on the written rows.
+def report_from_deduplicated(dedup: DataFrame) -> DataFrame:
+    """The cleaning report over deduplicated, typed rows (one row per id, before validation).
 
-    ``rows_removed`` excludes rows dropped as duplicates. The remaining
-    duplicate ids and missing cells are measured on the written rows and are
-    0 when cleaning is correct.
+    The remaining-duplicates check counts written rows per id in one more
+    aggregation, which Spark plans on the partitioning the deduplication
+    already produced.
     """
-    typed = deduplicated_typed(feed).withColumn("_complete", complete())
+    written = complete()
     missing_cells = reduce(lambda a, b: a + b, [F.col(c).isNull().cast("long") for c in BUSINESS_COLUMNS])
-    per_id = typed.groupBy(TRANSACTION_ID).agg(
+    per_id = dedup.groupBy(TRANSACTION_ID).agg(
         F.count(F.lit(1)).alias("_rows"),
-        F.sum(F.col("_complete").cast("long")).alias("_written"),
-        F.sum(F.when(F.col("_complete"), missing_cells).otherwise(0)).alias("_missing"),
+        F.sum(written.cast("long")).alias("_written"),
+        F.sum(F.when(written, missing_cells).otherwise(0)).alias("_missing"),
     )
     return per_id.agg(
         F.coalesce(F.sum("_written"), F.lit(0)).cast("long").alias("rows_written"),
@@ -193,6 +194,16 @@ def cleaning_report(feed: DataFrame) -> DataFrame:
     )
 
 
+def cleaning_report(feed: DataFrame) -> DataFrame:
+    """Rows written, rows removed as incomplete, and two checks on the written rows.
+
+    ``rows_removed`` excludes rows dropped as duplicates. The remaining
+    duplicate ids and missing cells are measured on the written rows and are
+    0 when cleaning is correct.
+    """
+    return report_from_deduplicated(deduplicated_typed(feed))
+
+
 def _first_positions(rows: DataFrame) -> DataFrame:
     """Per parsed id, the file position of its first landed row.
 
@@ -369,3 +380,29 @@ def late_arrivals_by_month(clean_with_arrival: DataFrame) -> DataFrame:
         )
         .select("year", "month", "clean_rows", "late_rows", F.col("late_premium").cast("decimal(28,2)"))
     )
+
+
+def source_system_load_quality(summary: DataFrame) -> DataFrame:
+    """Per sending system: files, landed rows, duplicates, incomplete rows, rows written, share rejected.
+
+    Input is ``batch_load_summary``'s output, one row per file, so this is a
+    small aggregation over files rather than over rows.
+    """
+    grouped = summary.groupBy("source_system").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("rows_received").alias("rows_received"),
+        F.sum("duplicate_rows").alias("duplicate_rows"),
+        F.sum("incomplete_rows").alias("incomplete_rows"),
+        F.sum("rows_written").alias("rows_written"),
+    )
+    return grouped.select(
+        "source_system",
+        "files",
+        "rows_received",
+        "duplicate_rows",
+        "incomplete_rows",
+        "rows_written",
+        count_share_half_up(F.col("duplicate_rows") + F.col("incomplete_rows"), F.col("rows_received")).alias(
+            "rejected_percent"
+        ),
+    ).orderBy(F.col("rejected_percent").desc_nulls_last(), F.col("source_system").asc_nulls_last())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from paymart.operators.sql_text import na, normalize, parse_date, parse_id, parse_premium
+from paymart.operators.sql_text import half_up, na, normalize, parse_date, parse_id, parse_premium
 from paymart.schema import BUSINESS_COLUMNS, CATEGORY_COLUMNS
 
 READ_RAW_FEED = f"""
@@ -162,3 +162,28 @@ SELECT CAST(year AS BIGINT) AS year, CAST(month AS BIGINT) AS month, CAST(count(
        CAST(coalesce(sum(premium_amount) FILTER (WHERE late), 0) AS DECIMAL(28,2)) AS late_premium
 FROM flagged GROUP BY year, month
 """
+
+FEED_QUARANTINE = f"""
+WITH r AS (
+    SELECT *, {parse_id("transaction_id")} AS pid,
+           row_number() OVER (PARTITION BY {parse_id("transaction_id")} ORDER BY batch_id, line_no) AS rn
+    FROM premium_feed),
+labelled AS (SELECT *, {_MISSING_LIST} AS missing FROM r)
+SELECT {", ".join(BUSINESS_COLUMNS)}, batch_id, line_no, received_at,
+       CASE WHEN rn > 1 THEN 'duplicate' ELSE 'incomplete' END AS reason,
+       CASE WHEN rn > 1 THEN CAST([] AS VARCHAR[]) ELSE missing END AS missing_columns
+FROM labelled
+WHERE rn > 1 OR len(missing) > 0
+"""
+
+SOURCE_SYSTEM_LOAD_QUALITY = f"""
+WITH per_file AS ({BATCH_LOAD_SUMMARY})
+SELECT source_system, CAST(count(*) AS BIGINT) AS files,
+       CAST(sum(rows_received) AS BIGINT) AS rows_received,
+       CAST(sum(duplicate_rows) AS BIGINT) AS duplicate_rows,
+       CAST(sum(incomplete_rows) AS BIGINT) AS incomplete_rows,
+       CAST(sum(rows_written) AS BIGINT) AS rows_written,
+       {half_up("(sum(duplicate_rows) + sum(incomplete_rows)) * 100", "sum(rows_received)", 1)} AS rejected_percent
+FROM per_file GROUP BY source_system
+ORDER BY rejected_percent DESC NULLS LAST, source_system ASC NULLS LAST
+"""

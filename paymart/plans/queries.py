@@ -93,6 +93,17 @@ def feed_reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.feed_reject_reasons(feed)
 
 
+def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected landed rows with all raw columns, reason and missing columns."""
+    return cleaning.quarantine_rows(read_feed(spark, data_dir))
+
+
+def source_system_load_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sending system: landed, duplicate, incomplete and written rows, and the share rejected."""
+    summary = cleaning.batch_load_summary(read_feed(spark, data_dir), read_batches(spark, data_dir))
+    return cleaning.source_system_load_quality(summary)
+
+
 def batch_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed file: rows received, duplicates, incomplete rows and rows written."""
     return cleaning.batch_load_summary(read_feed(spark, data_dir), read_batches(spark, data_dir))
