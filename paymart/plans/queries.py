@@ -87,10 +87,9 @@ def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dropped landed row with why; the rows are also written to a quarantine table."""
-    feed = read_feed(spark, data_dir)
     root = _output_root(spark, "feed_reject_reasons", data_dir)
-    publish_table(cleaning.quarantine_rows(feed), root, STAGING_LAYER, "quarantine")
-    return cleaning.feed_reject_reasons(feed)
+    quarantine = publish_table(cleaning.quarantine_rows(read_feed(spark, data_dir)), root, STAGING_LAYER, "quarantine")
+    return quarantine.select("batch_id", "line_no", "transaction_id", "reason", "missing_columns")
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
