@@ -33,6 +33,7 @@ from paymart.functions import (
     parse_premium,
     parse_transaction_id,
 )
+from paymart.operators.joins import fits_broadcast, lookup_join
 from paymart.schema import (
     BATCH_ID,
     BUSINESS_COLUMNS,
@@ -406,3 +407,60 @@ def source_system_load_quality(summary: DataFrame) -> DataFrame:
             "rejected_percent"
         ),
     ).orderBy(F.col("rejected_percent").desc_nulls_last(), F.col("source_system").asc_nulls_last())
+
+
+def resend_overlap_report(feed: DataFrame, batches: DataFrame) -> DataFrame:
+    """Per resent file: how its lines compare with the original file's lines.
+
+    ``identical_lines`` repeat the original line (same ``line_no``, same ten
+    business values, NULLs equal), ``changed_lines`` share a line number but
+    not the content, ``new_lines`` have no such line in the original, and
+    ``missing_lines`` are original lines the resend lacks. ``rows_received``
+    counts the resend's landed rows, copies included. Lines are compared
+    after collapsing identical landed copies. Lines are matched to their
+    file pair through a size-checked broadcast of the (small) resend list, and
+    the comparison itself is a join on (file, line), which spreads evenly
+    however large one file is.
+    """
+    pairs = batches.where(F.col("resend_of").isNotNull()).select(
+        F.col(BATCH_ID).alias("_resend"), F.col("resend_of").alias("_original")
+    )
+    lines = feed.groupBy(BATCH_ID, LINE_NO).agg(
+        *[F.any_value(c).alias(c) for c in BUSINESS_COLUMNS], F.count(F.lit(1)).alias("_copies")
+    )
+    small = fits_broadcast(pairs)
+    resent = lookup_join(lines, pairs, lines[BATCH_ID] == pairs["_resend"], "inner", small).select(
+        "_resend", LINE_NO, "_copies", *[F.col(c).alias(f"r_{c}") for c in BUSINESS_COLUMNS]
+    )
+    original = lookup_join(lines, pairs, lines[BATCH_ID] == pairs["_original"], "inner", small).select(
+        F.col("_resend").alias("_o_resend"),
+        F.col(LINE_NO).alias("_o_line"),
+        *[F.col(c).alias(f"o_{c}") for c in BUSINESS_COLUMNS],
+    )
+    both = resent.join(
+        original,
+        (resent["_resend"] == original["_o_resend"]) & (resent[LINE_NO] == original["_o_line"]),
+        "full_outer",
+    )
+    same = reduce(lambda a, b: a & b, [F.col(f"r_{c}").eqNullSafe(F.col(f"o_{c}")) for c in BUSINESS_COLUMNS])
+    in_resend, in_original = F.col(LINE_NO).isNotNull(), F.col("_o_line").isNotNull()
+    per_file = both.groupBy(F.coalesce("_resend", "_o_resend").alias("_file")).agg(
+        F.sum("_copies").alias("rows_received"),
+        F.sum((in_resend & in_original & same).cast("long")).alias("identical_lines"),
+        F.sum((in_resend & in_original & ~same).cast("long")).alias("changed_lines"),
+        F.sum((in_resend & ~in_original).cast("long")).alias("new_lines"),
+        F.sum((~in_resend & in_original).cast("long")).alias("missing_lines"),
+    )
+    files = batches.where(F.col("resend_of").isNotNull()).select(BATCH_ID, "resend_of", "file_name", "source_system")
+    report = files.join(per_file, files[BATCH_ID] == per_file["_file"], "left")
+    zero = F.lit(0).cast("long")
+    return report.select(
+        BATCH_ID,
+        "resend_of",
+        "file_name",
+        "source_system",
+        *[
+            F.coalesce(F.col(c), zero).cast("long").alias(c)
+            for c in ["rows_received", "identical_lines", "changed_lines", "new_lines", "missing_lines"]
+        ],
+    )

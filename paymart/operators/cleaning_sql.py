@@ -187,3 +187,32 @@ SELECT source_system, CAST(count(*) AS BIGINT) AS files,
 FROM per_file GROUP BY source_system
 ORDER BY rejected_percent DESC NULLS LAST, source_system ASC NULLS LAST
 """
+
+_SAME_LINE = " AND ".join(f"r.{c} IS NOT DISTINCT FROM o.{c}" for c in BUSINESS_COLUMNS)
+
+RESEND_OVERLAP_REPORT = f"""
+WITH pairs AS (SELECT batch_id AS resend, resend_of AS original FROM feed_batches WHERE resend_of IS NOT NULL),
+lines AS (
+    SELECT batch_id, line_no, {", ".join(f"any_value({c}) AS {c}" for c in BUSINESS_COLUMNS)}, count(*) AS copies
+    FROM premium_feed GROUP BY batch_id, line_no),
+r AS (SELECT p.resend AS file, l.* FROM lines l JOIN pairs p ON l.batch_id = p.resend),
+o AS (SELECT p.resend AS file, l.* FROM lines l JOIN pairs p ON l.batch_id = p.original),
+per_file AS (
+    SELECT coalesce(r.file, o.file) AS file,
+           sum(r.copies) AS rows_received,
+           count(*) FILTER (WHERE r.line_no IS NOT NULL AND o.line_no IS NOT NULL AND {_SAME_LINE}) AS identical_lines,
+           count(*) FILTER (WHERE r.line_no IS NOT NULL AND o.line_no IS NOT NULL AND NOT ({_SAME_LINE}))
+               AS changed_lines,
+           count(*) FILTER (WHERE r.line_no IS NOT NULL AND o.line_no IS NULL) AS new_lines,
+           count(*) FILTER (WHERE r.line_no IS NULL AND o.line_no IS NOT NULL) AS missing_lines
+    FROM r FULL OUTER JOIN o ON r.file = o.file AND r.line_no = o.line_no
+    GROUP BY 1)
+SELECT b.batch_id, b.resend_of, b.file_name, b.source_system,
+       CAST(coalesce(p.rows_received, 0) AS BIGINT) AS rows_received,
+       CAST(coalesce(p.identical_lines, 0) AS BIGINT) AS identical_lines,
+       CAST(coalesce(p.changed_lines, 0) AS BIGINT) AS changed_lines,
+       CAST(coalesce(p.new_lines, 0) AS BIGINT) AS new_lines,
+       CAST(coalesce(p.missing_lines, 0) AS BIGINT) AS missing_lines
+FROM feed_batches b LEFT JOIN per_file p ON b.batch_id = p.file
+WHERE b.resend_of IS NOT NULL
+"""

@@ -12,9 +12,11 @@ rows (an m-estimate), so rare values stay close to the base. A value never
 seen among settled rows adds nothing. The factors are the policy status,
 province, payment frequency, product type and a premium band.
 
-Training is one grouped aggregation per factor over the settled rows; the
-per-value tables hold one row per distinct value and are joined to the
-pending rows, where adaptive execution broadcasts them when they are small.
+Training is one grouped aggregation per factor over the settled rows. The
+per-value weights hold one row per distinct value; they are written to the
+checkpoint folder, counted, and broadcast to the pending rows when the count
+allows (factor values are few, so a shuffle join on them would put every
+row of a province in one task). Beyond the limit the joins shuffle.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paymart.operators.joins import fits_broadcast, lookup_join, materialize
 from paymart.schema import (
     CUSTOMER_ID,
     OVERDUE,
@@ -114,11 +117,12 @@ def overdue_propensity_scores(mart: DataFrame, prior_rows: float = 20.0) -> Data
     score most (NULL when none raises it).
     """
     base_rate = base_overdue_rate(mart)
-    weights = factor_weights(mart, base_rate, prior_rows)
+    weights = materialize(factor_weights(mart, base_rate, prior_rows))
+    small = fits_broadcast(weights)
     scored = _with_band(mart).where(F.col(PAYMENT_STATUS) == PENDING)
     for f in FACTORS:
         w = weights.where(F.col("factor") == f).select(F.col("value").alias(f"_v_{f}"), F.col("weight").alias(f"_w_{f}"))
-        scored = scored.join(w, F.col(f).cast("string").eqNullSafe(F.col(f"_v_{f}")), "left")
+        scored = lookup_join(scored, w, F.col(f).cast("string").eqNullSafe(F.col(f"_v_{f}")), "left", small)
     shifts = [F.coalesce(F.col(f"_w_{f}"), F.lit(0.0)) for f in FACTORS]
     logit = reduce(lambda a, b: a + b, shifts, _logit(F.lit(float(base_rate))))
     top = F.greatest(*shifts)

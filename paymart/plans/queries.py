@@ -103,6 +103,11 @@ def source_system_load_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.source_system_load_quality(summary)
 
 
+def resend_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per resent file: lines identical to, changed from, new to and missing from the original."""
+    return cleaning.resend_overlap_report(read_feed(spark, data_dir), read_batches(spark, data_dir))
+
+
 def batch_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed file: rows received, duplicates, incomplete rows and rows written."""
     return cleaning.batch_load_summary(read_feed(spark, data_dir), read_batches(spark, data_dir))

@@ -157,3 +157,24 @@ def test_normalize_and_parse_keep_every_landed_row(spark, sf_small):
     assert cleaning.dedup_first_per_transaction(feed).select("batch_id", "line_no").distinct().count() == (
         feed.select(F.col("transaction_id")).count() - cleaning.profile_raw(feed).first().duplicate_ids
     )
+
+
+def test_resend_overlap_compares_lines_with_the_original(spark):
+    rows = [
+        {"transaction_id": "1", "batch_id": 1, "line_no": 1},
+        {"transaction_id": "2", "batch_id": 1, "line_no": 2, "province": None},
+        {"transaction_id": "3", "batch_id": 1, "line_no": 3},
+        {"transaction_id": "1", "batch_id": 2, "line_no": 1},
+        {"transaction_id": "1", "batch_id": 2, "line_no": 1},
+        {"transaction_id": "2", "batch_id": 2, "line_no": 2, "province": None},
+        {"transaction_id": "3", "batch_id": 2, "line_no": 3, "premium_amount": "1.00"},
+        {"transaction_id": "4", "batch_id": 2, "line_no": 4},
+        {"transaction_id": "9", "batch_id": 3, "line_no": 1},
+    ]
+    batches = spark.createDataFrame(
+        [(1, "a.csv", "bank_lockbox", None), (2, "a_resend1.csv", "bank_lockbox", 1), (3, "b.csv", "agency_upload", None),
+         (4, "b_resend1.csv", "agency_upload", 3)],
+        "batch_id long, file_name string, source_system string, resend_of long",
+    )
+    report = {r.batch_id: tuple(r)[4:] for r in cleaning.resend_overlap_report(feed_rows(spark, rows, 2), batches).collect()}
+    assert report == {2: (5, 2, 1, 1, 0), 4: (0, 0, 0, 0, 1)}
