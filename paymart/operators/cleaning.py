@@ -214,43 +214,73 @@ def _first_positions(rows: DataFrame) -> DataFrame:
     return rows.groupBy(_ID).agg(F.min(F.struct(F.col(BATCH_ID), F.col(LINE_NO))).alias("_first"))
 
 
-def label_landed_rows(feed: DataFrame) -> DataFrame:
-    """Every landed row with its fate: ``written``, ``duplicate`` or ``incomplete``.
+# Surplus copies of one landed line are regenerated in chunks of at most this
+# many rows, each chunk in its own task.
+COPY_CHUNK_ROWS = 100_000
+
+
+def _expand_copies(lines: DataFrame, extra: Column, chunk_rows: int = COPY_CHUNK_ROWS) -> DataFrame:
+    """Repeat each row ``extra`` times, spreading large repeats over many tasks.
+
+    Each row first becomes one descriptor per chunk of ``chunk_rows``; the
+    descriptors are dealt round-robin over the shuffle partitions, and only
+    then is each chunk expanded. A line copied a billion times is rebuilt by
+    ten thousand tasks, not one.
+    """
+    shuffle_partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = lines.withColumn("_extra", extra).where(F.col("_extra") > 0)
+    chunks = chunks.withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("_extra") / chunk_rows).cast("long") - 1))
+    ).repartition(shuffle_partitions)
+    size = F.least(F.lit(chunk_rows).cast("long"), F.col("_extra") - F.col("_chunk") * chunk_rows)
+    return chunks.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), size))).drop(
+        "_extra", "_chunk", "_copy"
+    )
+
+
+def rejected_landed_rows(feed: DataFrame) -> DataFrame:
+    """Every landed row that cleaning drops, with ``reason`` and ``missing_columns``.
 
     A row is a duplicate when it is not the first in file order for its id;
-    of several identical copies of a first row, one is the first and the rest
-    are duplicates. The join back to each id's first position is a sort-merge
-    join that adaptive execution splits when one id holds many rows; the copy
-    ranking runs per landed line, whose groups are tiny.
+    of several identical copies of a first row, one counts as the first and
+    the rest are duplicates. Other first rows with a NULL after parsing are
+    incomplete, and list those columns in table order.
+
+    No step gathers a hot group in one task: each id's first position is a
+    partial aggregation; the join back to it is a sort-merge join that
+    adaptive execution splits when one id holds many rows; copies of a first
+    line are collapsed by a partial aggregation and their surplus regenerated
+    in chunks spread over tasks.
     """
     rows = _with_parsed_id(feed)
     firsts = _first_positions(rows)
     joined = rows.join(firsts, rows[_ID].eqNullSafe(firsts[_ID]), "inner").drop(firsts[_ID])
     at_first = (F.col(BATCH_ID) == F.col("_first.batch_id")) & (F.col(LINE_NO) == F.col("_first.line_no"))
-    copy_rank = F.row_number().over(Window.partitionBy(BATCH_ID, LINE_NO).orderBy(F.lit(1)))
-    first_rows = joined.where(at_first).withColumn("_copy", copy_rank)
-    later_rows = joined.where(~at_first).withColumn("_copy", F.lit(2))
-    typed = first_rows.unionByName(later_rows).select(
-        *BUSINESS_COLUMNS,
-        BATCH_ID,
-        LINE_NO,
-        RECEIVED_AT,
-        "_copy",
-        F.array_compact(
-            F.array(
-                *[
-                    F.when(col.isNull(), F.lit(name))
-                    for name, col in zip(BUSINESS_COLUMNS, typed_columns(F.col(_ID)))
-                ]
-            )
-        ).alias("_missing_columns"),
+    kept = [*BUSINESS_COLUMNS, BATCH_ID, LINE_NO, RECEIVED_AT]
+
+    later = joined.where(~at_first).select(*kept)
+    first_lines = (
+        joined.where(at_first)
+        .groupBy(BATCH_ID, LINE_NO)
+        .agg(
+            *[F.any_value(c).alias(c) for c in [*BUSINESS_COLUMNS, RECEIVED_AT, _ID]],
+            F.count(F.lit(1)).alias("_copies"),
+        )
+    )
+    missing = F.array_compact(
+        F.array(*[F.when(col.isNull(), F.lit(name)) for name, col in zip(BUSINESS_COLUMNS, typed_columns(F.col(_ID)))])
     )
-    fate = (
-        F.when(F.col("_copy") > 1, F.lit("duplicate"))
-        .when(F.size("_missing_columns") > 0, F.lit("incomplete"))
-        .otherwise(F.lit("written"))
+    no_columns = F.array().cast("array<string>")
+    incomplete = (
+        first_lines.withColumn("missing_columns", missing)
+        .where(F.size("missing_columns") > 0)
+        .select(*kept, F.lit("incomplete").alias("reason"), "missing_columns")
     )
-    return typed.withColumn("fate", fate).drop("_copy")
+    surplus = _expand_copies(first_lines, F.col("_copies") - 1).select(*kept)
+    duplicates = later.unionByName(surplus).select(
+        *kept, F.lit("duplicate").alias("reason"), no_columns.alias("missing_columns")
+    )
+    return duplicates.unionByName(incomplete)
 
 
 def feed_reject_reasons(feed: DataFrame) -> DataFrame:
@@ -260,31 +290,12 @@ def feed_reject_reasons(feed: DataFrame) -> DataFrame:
     NULL after parsing, for incomplete rows; it is empty for duplicates.
     Rejected rows plus clean rows equal the landed rows.
     """
-    labelled = label_landed_rows(feed).where(F.col("fate") != "written")
-    return labelled.select(
-        BATCH_ID,
-        LINE_NO,
-        TRANSACTION_ID,
-        F.col("fate").alias("reason"),
-        F.when(F.col("fate") == "incomplete", F.col("_missing_columns"))
-        .otherwise(F.array().cast("array<string>"))
-        .alias("missing_columns"),
-    )
+    return rejected_landed_rows(feed).select(BATCH_ID, LINE_NO, TRANSACTION_ID, "reason", "missing_columns")
 
 
 def quarantine_rows(feed: DataFrame) -> DataFrame:
     """Rejected landed rows with all their raw columns, for a quarantine table."""
-    labelled = label_landed_rows(feed).where(F.col("fate") != "written")
-    return labelled.select(
-        *BUSINESS_COLUMNS,
-        BATCH_ID,
-        LINE_NO,
-        RECEIVED_AT,
-        F.col("fate").alias("reason"),
-        F.when(F.col("fate") == "incomplete", F.col("_missing_columns"))
-        .otherwise(F.array().cast("array<string>"))
-        .alias("missing_columns"),
-    )
+    return rejected_landed_rows(feed)
 
 
 def batch_load_summary(feed: DataFrame, batches: DataFrame) -> DataFrame:

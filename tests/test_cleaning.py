@@ -178,3 +178,18 @@ def test_resend_overlap_compares_lines_with_the_original(spark):
     )
     report = {r.batch_id: tuple(r)[4:] for r in cleaning.resend_overlap_report(feed_rows(spark, rows, 2), batches).collect()}
     assert report == {2: (5, 2, 1, 1, 0), 4: (0, 0, 0, 0, 1)}
+
+
+def test_surplus_copies_are_rebuilt_exactly_in_chunks(spark):
+    lines = spark.createDataFrame([(1, 1, 10), (1, 2, 1), (2, 1, 7)], "batch_id long, line_no long, copies long")
+    out = cleaning._expand_copies(lines, F.col("copies") - 1, chunk_rows=3)
+    got = {(r.batch_id, r.line_no): r["count"] for r in out.groupBy("batch_id", "line_no").count().collect()}
+    assert got == {(1, 1): 9, (2, 1): 6}
+
+
+def test_many_copies_of_a_first_line_reject_all_but_one(spark):
+    row = {"transaction_id": "4", "batch_id": 1, "line_no": 1}
+    df = feed_rows(spark, [row] * 25 + [{"transaction_id": "4", "batch_id": 2, "line_no": 1}], 4)
+    rejects = cleaning.feed_reject_reasons(df).collect()
+    assert len(rejects) == 25 and {r.reason for r in rejects} == {"duplicate"}
+    assert sorted((r.batch_id, r.line_no) for r in rejects).count((1, 1)) == 24
