@@ -36,13 +36,18 @@ def parse_date(c: Column | str) -> Column:
     return F.when(c.rlike(_DATE_TEXT), F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"))
 
 
-def parse_premium(c: Column | str) -> Column:
-    """Trimmed decimal text rounded half up to cents; negatives become NULL.
+def parse_amount(c: Column | str) -> Column:
+    """Trimmed decimal text rounded half up to cents, sign kept.
 
     ``1e3`` is 1000.00, ``1.005`` is 1.01; thousands separators, currency
-    signs, infinities, NaN and words are NULL. Zero is kept. Values too large
-    for ``decimal(18,2)`` are NULL.
+    signs, infinities, NaN and words are NULL. Values too large for
+    ``decimal(18,2)`` are NULL.
     """
     t = strip_unicode(c)
-    amount = F.when(t.rlike(_NUMBER_TEXT), t.try_cast(MONEY))
+    return F.when(t.rlike(_NUMBER_TEXT), t.try_cast(MONEY))
+
+
+def parse_premium(c: Column | str) -> Column:
+    """A premium amount: ``parse_amount``, with negatives as NULL; zero is kept."""
+    amount = parse_amount(c)
     return F.when(amount >= 0, amount)

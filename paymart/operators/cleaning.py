@@ -13,9 +13,13 @@ The rules, in the order they apply:
    premiums become NULL.
 5. Rows with a NULL in any of the ten business columns are dropped.
 
-Deduplication is the only shuffle. It uses ``row_number() == 1`` over the id,
-which Spark runs as a group limit on both sides of the exchange, so a hot id
-is cut down to one row per map task before it is shuffled.
+Each rule is a DataFrame step (``map_missing_tokens``, ``parse_ids``,
+``dedup_keep_first``, ``normalize_text``, ``coerce_dates``,
+``coerce_numeric``, ``null_negative``, ``drop_incomplete``) and the cleaning
+job chains them with ``DataFrame.transform``. Deduplication is the only
+shuffle. It uses ``row_number() == 1`` over the id, which Spark runs as a
+group limit on both sides of the exchange, so a hot id is cut down to one row
+per map task before it is shuffled.
 """
 
 from __future__ import annotations
@@ -29,6 +33,7 @@ from paymart.functions import (
     count_share_half_up,
     na_to_null,
     normalize_category,
+    parse_amount,
     parse_date,
     parse_premium,
     parse_transaction_id,
@@ -66,19 +71,60 @@ def _with_parsed_id(feed: DataFrame) -> DataFrame:
     return feed.withColumn(_ID, parse_transaction_id(na_to_null(TRANSACTION_ID)))
 
 
-def first_in_file_order(df: DataFrame, key: str | Column, order: list[str] = FILE_ORDER) -> DataFrame:
-    """Keep the first row per ``key`` by ``order``; NULL is one key value.
+def dedup_keep_first(df: DataFrame, keys: list[str], order: list[str] = FILE_ORDER) -> DataFrame:
+    """Keep the first row per ``keys`` by ``order``, valid or not; NULL is one key value.
 
-    Ties on ``order`` (identical landed copies) keep one of them.
+    Ties on ``order`` (identical landed copies) keep one of them. Spark runs
+    ``row_number() == 1`` as a group limit before and after the shuffle, so a
+    key with many rows is cut to one row per map task before it moves.
     """
-    key_col = F.col(key) if isinstance(key, str) else key
-    w = Window.partitionBy(key_col).orderBy(*[F.col(c).asc() for c in order])
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc() for c in order])
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
+def map_missing_tokens(df: DataFrame, cols: list[str] = BUSINESS_COLUMNS) -> DataFrame:
+    """Empty text and missing-value tokens in ``cols`` become NULL; other text is kept exactly."""
+    return df.withColumns({c: na_to_null(c) for c in cols})
+
+
+def parse_ids(df: DataFrame, col: str = TRANSACTION_ID) -> DataFrame:
+    """``col`` as trimmed text read as a signed 64-bit integer, else NULL."""
+    return df.withColumn(col, parse_transaction_id(col))
+
+
+def normalize_text(df: DataFrame, cols: list[str] = CATEGORY_COLUMNS) -> DataFrame:
+    """Strip Unicode white space from ``cols`` and title-case each run of letters."""
+    return df.withColumns({c: normalize_category(c) for c in cols})
+
+
+def coerce_dates(df: DataFrame, col: str = TRANSACTION_DATE) -> DataFrame:
+    """``col`` as a date from the two accepted layouts, else NULL."""
+    return df.withColumn(col, parse_date(col))
+
+
+def coerce_numeric(df: DataFrame, col: str = PREMIUM_AMOUNT) -> DataFrame:
+    """``col`` as ``decimal(18,2)`` rounded half up from decimal text, else NULL."""
+    return df.withColumn(col, parse_amount(col))
+
+
+def null_negative(df: DataFrame, col: str = PREMIUM_AMOUNT) -> DataFrame:
+    """Amounts below zero become NULL; zero is kept."""
+    return df.withColumn(col, F.when(F.col(col) >= 0, F.col(col)))
+
+
+def drop_incomplete(df: DataFrame, required: list[str] = BUSINESS_COLUMNS) -> DataFrame:
+    """Drop rows with a NULL in any ``required`` column; ``''`` counts as present."""
+    return df.where(complete(required))
+
+
+def format_dates(df: DataFrame, col: str = TRANSACTION_DATE, pattern: str = "yyyy-MM-dd") -> DataFrame:
+    """Render the date column ``col`` as text."""
+    return df.withColumn(col, F.date_format(col, pattern))
+
+
 def dedup_first_per_transaction(feed: DataFrame) -> DataFrame:
     """The first landed row per parsed transaction id, raw values unchanged."""
-    firsts = first_in_file_order(_with_parsed_id(feed), _ID)
+    firsts = dedup_keep_first(_with_parsed_id(feed), [_ID])
     return firsts.select(*BUSINESS_COLUMNS, BATCH_ID, LINE_NO, RECEIVED_AT)
 
 
@@ -134,19 +180,29 @@ def deduplicated_typed(feed: DataFrame) -> DataFrame:
     """First landed row per id, typed, before incomplete rows are dropped.
 
     Keeps ``batch_id``, ``line_no`` and ``received_at`` of the surviving row.
+    The steps run in the order the rules give them; Catalyst folds the
+    column steps into one projection on each side of the single shuffle.
     """
-    firsts = first_in_file_order(_with_parsed_id(feed), _ID)
-    return firsts.select(*typed_columns(F.col(_ID)), BATCH_ID, LINE_NO, RECEIVED_AT)
+    return (
+        feed.transform(map_missing_tokens)
+        .transform(parse_ids)
+        .transform(dedup_keep_first, [TRANSACTION_ID])
+        .transform(normalize_text)
+        .transform(coerce_dates)
+        .transform(coerce_numeric)
+        .transform(null_negative)
+        .select(*BUSINESS_COLUMNS, BATCH_ID, LINE_NO, RECEIVED_AT)
+    )
 
 
 def clean_with_origin(feed: DataFrame) -> DataFrame:
     """Clean transactions plus the landed position and arrival time of each."""
-    return deduplicated_typed(feed).where(complete())
+    return deduplicated_typed(feed).transform(drop_incomplete)
 
 
 def clean_transactions(feed: DataFrame) -> DataFrame:
     """Typed, deduplicated, complete transactions: the cleaning job's output."""
-    return clean_with_origin(feed).select(*BUSINESS_COLUMNS)
+    return deduplicated_typed(feed).transform(drop_incomplete).select(*BUSINESS_COLUMNS)
 
 
 def profile_raw(feed: DataFrame) -> DataFrame:
@@ -336,15 +392,11 @@ def clean_feed_export(clean: DataFrame) -> DataFrame:
 
     Ids in plain digits, dates as yyyy-MM-dd, premiums as plain decimals.
     """
-    return clean.select(
-        F.col(TRANSACTION_ID).cast("string").alias(TRANSACTION_ID),
-        CUSTOMER_ID,
-        POLICY_ID,
-        F.date_format(TRANSACTION_DATE, "yyyy-MM-dd").alias(TRANSACTION_DATE),
-        *[
-            F.col(c).cast("string").alias(c) if c == PREMIUM_AMOUNT else F.col(c)
-            for c in BUSINESS_COLUMNS[4:]
-        ],
+    return (
+        clean.transform(format_dates)
+        .withColumn(TRANSACTION_ID, F.col(TRANSACTION_ID).cast("string"))
+        .withColumn(PREMIUM_AMOUNT, F.col(PREMIUM_AMOUNT).cast("string"))
+        .select(*BUSINESS_COLUMNS)
     )
 
 
