@@ -8,6 +8,8 @@ bound here to the warehouse's tables and columns.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -200,16 +202,14 @@ def warehouse_checks(star: Star) -> dict[str, DataFrame]:
     }
 
 
-def _violations(name: str, result: DataFrame) -> Column:
+def _violation_count(name: str, result: DataFrame) -> DataFrame:
+    """One row with the check's violation count."""
     if name == "fact_missing_values":
-        cols = [F.coalesce(F.col(c), F.lit(0)) for c in result.columns]
-        total = cols[0]
-        for c in cols[1:]:
-            total = total + c
-        return total
+        total = reduce(lambda a, b: a + b, [F.coalesce(F.col(c), F.lit(0)) for c in result.columns])
+        return result.select(total.cast("long").alias("violations"))
     if name == "layer_reconciliation":
-        return F.abs(F.col("staging_vs_fact_diff"))
-    return F.col("n")
+        return result.select(F.abs(F.col("staging_vs_fact_diff")).cast("long").alias("violations"))
+    return result.agg(F.count(F.lit(1)).cast("long").alias("violations"))
 
 
 def quality_check_summary(star: Star) -> DataFrame:
@@ -218,14 +218,9 @@ def quality_check_summary(star: Star) -> DataFrame:
     Violations are the rows a check returns, except the NULL check (the sum
     of its counts) and the reconciliation (the absolute staging-fact gap).
     """
-    parts = []
-    for name, result in warehouse_checks(star).items():
-        if name in ("fact_missing_values", "layer_reconciliation"):
-            one = result.select(_violations(name, result).cast("long").alias("violations"))
-        else:
-            one = result.agg(F.count(F.lit(1)).cast("long").alias("violations"))
-        parts.append(one.select(F.lit(name).alias("check_name"), "violations"))
-    summary = parts[0]
-    for part in parts[1:]:
-        summary = summary.unionByName(part)
+    parts = [
+        _violation_count(name, result).select(F.lit(name).alias("check_name"), "violations")
+        for name, result in warehouse_checks(star).items()
+    ]
+    summary = reduce(DataFrame.unionByName, parts)
     return summary.select("check_name", "violations", (F.col("violations") == 0).alias("passed"))

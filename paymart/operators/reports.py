@@ -464,3 +464,42 @@ def approx_distinct_policies_by_province(mart: DataFrame, lg_config_k: int = 14)
         .select(PROVINCE, F.hll_sketch_estimate("_sketch").cast("long").alias("approx_policies"))
         .orderBy(*_asc_last(PROVINCE))
     )
+
+
+# Lower edges of the overdue age buckets, in days.
+AGE_BUCKET_EDGES = [0, 31, 61, 91]
+
+
+def _age_bucket(days: Column, edges: list[int] = AGE_BUCKET_EDGES) -> Column:
+    bucket = F.lit("unknown")
+    for low, high in zip(edges, edges[1:] + [None]):
+        label = f"{low}+" if high is None else f"{low}-{high - 1}"
+        bucket = F.when(days >= low, F.lit(label)).otherwise(bucket)
+    return bucket
+
+
+def latest_transaction_date(mart: DataFrame):
+    """The latest transaction date in ``mart``: one value from one global aggregation."""
+    return mart.agg(F.max("transaction_date")).first()[0]
+
+
+def overdue_aging_by_province(mart: DataFrame, as_of=None) -> DataFrame:
+    """Overdue rows and premium per province in age buckets of days before ``as_of``.
+
+    ``as_of`` defaults to the latest transaction date in the mart. Buckets are
+    0-30, 31-60, 61-90 and 91+ days; rows without a date are ``unknown``, and
+    rows dated after ``as_of`` fall in ``unknown`` too.
+    """
+    if as_of is None:
+        as_of = latest_transaction_date(mart)
+    days = F.datediff(F.lit(as_of).cast("date"), F.col("transaction_date"))
+    return (
+        mart.where(_is(PAYMENT_STATUS, OVERDUE))
+        .groupBy(PROVINCE, _age_bucket(days).alias("age_bucket"))
+        .agg(
+            _rows().alias("overdue_transactions"),
+            F.sum(_premium()).cast(MONEY_SUM).alias("overdue_amount"),
+        )
+        .withColumn("as_of", F.lit(as_of).cast("date"))
+        .orderBy(*_asc_last(PROVINCE, "age_bucket"))
+    )

@@ -241,3 +241,20 @@ FROM mart WHERE payment_priority IN ('HIGH', 'MEDIUM')
 GROUP BY customer_id ORDER BY open_premium DESC NULLS LAST, customer_id ASC NULLS LAST
 """
 )
+
+OVERDUE_AGING_BY_PROVINCE = with_star(
+    """
+, as_of AS (SELECT max(transaction_date) AS d FROM mart),
+aged AS (
+    SELECT m.province, m.premium_amount, date_diff('day', m.transaction_date, a.d) AS days, a.d AS as_of
+    FROM mart m, as_of a WHERE m.payment_status = 'Overdue')
+SELECT province,
+       CASE WHEN days >= 91 THEN '91+' WHEN days >= 61 THEN '61-90' WHEN days >= 31 THEN '31-60'
+            WHEN days >= 0 THEN '0-30' ELSE 'unknown' END AS age_bucket,
+       CAST(count(*) AS BIGINT) AS overdue_transactions,
+       CAST(sum(premium_amount) AS DECIMAL(28,2)) AS overdue_amount,
+       as_of
+FROM aged GROUP BY 1, 2, as_of
+ORDER BY province ASC NULLS LAST, age_bucket ASC NULLS LAST
+"""
+)

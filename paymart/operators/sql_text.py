@@ -116,5 +116,9 @@ mart AS (
 
 
 def with_star(body: str) -> str:
-    """``body`` preceded by the star schema and mart over premium_staging."""
-    return f"WITH {STAR_CTES}\n{body}"
+    """``body`` preceded by the star schema and mart over premium_staging.
+
+    A body starting with a comma continues the list of common table expressions.
+    """
+    separator = "" if body.lstrip().startswith(",") else "\n"
+    return f"WITH {STAR_CTES}{separator}{body}"

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paymart.functions import payment_priority
@@ -237,3 +237,32 @@ __all__ = [
     "policy_attribute_conflicts",
     "warehouse_row_counts",
 ]
+
+
+def policy_status_history(staging: DataFrame) -> DataFrame:
+    """Per policy, each status it carried with the first and last transaction date seen.
+
+    ``version`` numbers a policy's statuses by first date seen (ties by
+    status, NULL last). Statuses are aggregated first, so the numbering
+    window sees a few rows per policy, however many transactions it has.
+    """
+    per_status = (
+        staging.where(F.col(POLICY_ID).isNotNull())
+        .groupBy(POLICY_ID, POLICY_STATUS)
+        .agg(
+            F.min(TRANSACTION_DATE).alias("first_seen"),
+            F.max(TRANSACTION_DATE).alias("last_seen"),
+            F.count(F.lit(1)).alias("transactions"),
+        )
+    )
+    order = Window.partitionBy(POLICY_ID).orderBy(
+        F.col("first_seen").asc_nulls_last(), F.col(POLICY_STATUS).asc_nulls_last()
+    )
+    return per_status.select(
+        POLICY_ID,
+        F.row_number().over(order).cast("long").alias("version"),
+        POLICY_STATUS,
+        "first_seen",
+        "last_seen",
+        "transactions",
+    )

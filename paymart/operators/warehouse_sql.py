@@ -65,3 +65,13 @@ FROM (SELECT CAST(count(*) AS BIGINT) AS n, sum(premium_amount) AS s FROM fact)
      (SELECT CAST(count(*) AS BIGINT) AS n, sum(premium_amount) AS s FROM mart) m
 """
 )
+
+POLICY_STATUS_HISTORY = """
+SELECT policy_id,
+       CAST(row_number() OVER (PARTITION BY policy_id ORDER BY first_seen ASC NULLS LAST,
+                                policy_status ASC NULLS LAST) AS BIGINT) AS version,
+       policy_status, first_seen, last_seen, transactions
+FROM (SELECT policy_id, policy_status, min(transaction_date) AS first_seen, max(transaction_date) AS last_seen,
+             CAST(count(*) AS BIGINT) AS transactions
+      FROM premium_staging WHERE policy_id IS NOT NULL GROUP BY policy_id, policy_status)
+"""

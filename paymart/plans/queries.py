@@ -185,6 +185,11 @@ def policy_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.policy_attribute_conflicts(warehouse.dim_policy(read_staging(spark, data_dir)))
 
 
+def policy_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each policy's statuses with the first and last dates seen, in time order."""
+    return warehouse.policy_status_history(read_staging(spark, data_dir))
+
+
 def mart_fanout_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and premium that dimension fan-out adds to the mart."""
     star = _star(spark, data_dir)
@@ -395,6 +400,11 @@ def approx_distinct_policies_by_province(spark: SparkSession, data_dir: str) ->
     return reports.approx_distinct_policies_by_province(_mart(spark, data_dir))
 
 
+def overdue_aging_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overdue rows and premium per province by age, as of the latest transaction date."""
+    return reports.overdue_aging_by_province(_mart(spark, data_dir))
+
+
 def overdue_propensity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pending mart rows scored by how likely they are to become overdue."""
     return scoring.overdue_propensity_scores(_mart(spark, data_dir))

@@ -142,3 +142,23 @@ def test_approximate_policy_count_is_exact_for_small_counts(spark, sf_medium):
             assert approx[province] == n
         else:
             assert abs(approx[province] - n) <= 0.05 * n
+
+
+def test_overdue_aging_buckets_by_days_before_the_latest_date(spark):
+    import datetime as dt
+
+    latest = dt.date(2025, 6, 30)
+    rows = [
+        {"transaction_id": i, "customer_id": f"C{i}", "policy_id": f"P{i}", "payment_status": "Overdue",
+         "transaction_date": latest - dt.timedelta(days=d)}
+        for i, d in enumerate([0, 30, 31, 60, 61, 90, 91, 400])
+    ] + [
+        {"transaction_id": 99, "customer_id": "C99", "policy_id": "P99", "payment_status": "Overdue",
+         "transaction_date": None},
+        {"transaction_id": 100, "customer_id": "C100", "policy_id": "P100", "payment_status": "Paid",
+         "transaction_date": latest},
+    ]
+    aging = reports.overdue_aging_by_province(_mart(spark, rows).mart).collect()
+    got = {r.age_bucket: r.overdue_transactions for r in aging}
+    assert got == {"0-30": 2, "31-60": 2, "61-90": 2, "91+": 2, "unknown": 1}
+    assert {r.as_of for r in aging} == {latest}
