@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the cleaning operators, over the premium_feed view."""
+"""DuckDB SQL stating the rules of the cleaning operators, over the premium_feed view."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the mart reports, over the premium_staging view.
+"""DuckDB SQL stating the rules of the mart reports, over the premium_staging view.
 
 Rounded amounts use decimal ``round``; averages and percentages use exact
 integer division rounded half away from zero (see ``sql_text.half_up``).

@@ -1,6 +1,6 @@
-"""Building blocks for the reference SQL that tests compare the operators with.
+"""Building blocks for the DuckDB SQL that states each rule independently, for the tests.
 
-The SQL is DuckDB's dialect and reads the input tables as views named
+It is written in DuckDB's dialect and reads the input tables as views named
 ``premium_feed``, ``premium_staging`` and ``feed_batches``. It restates each
 rule independently of the Spark code: missing-value tokens, Unicode trimming,
 title case by letter runs, strict parsing and exact half-up rounding.

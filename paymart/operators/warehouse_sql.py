@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the warehouse operators, over the premium_staging view."""
+"""DuckDB SQL stating the rules of the warehouse operators, over the premium_staging view."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the end-to-end refresh, over the premium_feed view.
+"""DuckDB SQL stating the rules of the end-to-end refresh, over the premium_feed view.
 
 Staging is the clean feed after its CSV round trip (empty text as NULL);
 the mart is then built over that staging exactly as over premium_staging.
