@@ -425,10 +425,13 @@ def late_arrivals_by_month(clean_with_arrival: DataFrame) -> DataFrame:
     """Per transaction month: clean rows, and those that landed after the month ended.
 
     Input is clean transactions with the ``received_at`` of their landed row.
-    A row is late when it arrived on or after the first day of the next month.
+    A row is late when it arrived on or after the first day of the next month,
+    midnight, taken in ``received_at``'s own type so that a zone-less arrival
+    time is not shifted by the session time zone.
     """
     month_start = F.trunc(TRANSACTION_DATE, "month")
-    next_month = F.add_months(month_start, 1).cast("timestamp")
+    arrival_type = clean_with_arrival.schema[RECEIVED_AT].dataType
+    next_month = F.add_months(month_start, 1).cast(arrival_type)
     late = F.col(RECEIVED_AT) >= next_month
     return (
         clean_with_arrival.groupBy(
