@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from conftest import feed_rows
+from builders import feed_rows
 from pyspark.sql import functions as F
 
 from paymart.operators import cleaning

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from conftest import staging_rows
+from builders import staging_rows
 
 from paymart.operators import quality, reports, warehouse
 

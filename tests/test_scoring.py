@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import random
 
-from conftest import staging_rows
+from builders import staging_rows
 
 from paymart.operators import scoring, warehouse
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import staging_rows
+from builders import staging_rows
 
 from paymart.operators import quality, warehouse
 from paymart.schema import MART_COLUMNS
