@@ -1,0 +1,125 @@
+"""Clean premium rows as files land, remembering seen ids in the streaming state store.
+
+Where ``feed_stream`` checks each micro-batch against a table of every id
+seen so far, this variant keeps one boolean of state per transaction id in
+Spark's state store, so a micro-batch costs work in proportion to its own
+rows however long the stream has run. Per micro-batch, the rows of each id
+arrive together (in Arrow batches): if the id was seen before they are all
+dropped, otherwise the first in file order is kept and the id is marked seen,
+even when that row turns out incomplete. Typing and validation then run as
+the usual column steps, and clean rows are appended to a Parquet folder
+through the file sink, whose log makes the output exactly-once across
+restarts.
+
+Rows without a parsable id never survive cleaning, so they are dropped before
+the stateful step and hold no state.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from paymart.operators.cleaning import (
+    coerce_dates,
+    coerce_numeric,
+    drop_incomplete,
+    map_missing_tokens,
+    normalize_text,
+    null_negative,
+    parse_ids,
+)
+from paymart.schema import BATCH_ID, BUSINESS_COLUMNS, LINE_NO, RECEIVED_AT, TRANSACTION_ID
+from paymart.streaming.feed_stream import FEED_SCHEMA
+
+_KEYED_SCHEMA = T.StructType(
+    [T.StructField(TRANSACTION_ID, T.LongType())]
+    + [f for f in FEED_SCHEMA.fields if f.name != TRANSACTION_ID]
+)
+_STATE_SCHEMA = T.StructType([T.StructField("seen", T.BooleanType())])
+
+
+def _first_unseen_row_function():
+    """The per-id step, built as a closure so it is shipped by value.
+
+    Python workers then need only pandas to run it, not this package.
+    """
+    order = [BATCH_ID, LINE_NO]
+    columns = _KEYED_SCHEMA.fieldNames()
+
+    def first_unseen_row(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            for _ in batches:
+                pass
+            return
+        first = None
+        for batch in batches:
+            candidate = batch.sort_values(order, kind="stable").head(1)
+            if first is None or tuple(candidate[order].iloc[0]) < tuple(first[order].iloc[0]):
+                first = candidate
+        if first is not None:
+            state.update((True,))
+            yield first[columns]
+
+    return first_unseen_row
+
+
+def clean_stream(landed: DataFrame) -> DataFrame:
+    """Streaming clean transactions from a stream of landed feed rows."""
+    keyed = (
+        landed.transform(map_missing_tokens)
+        .transform(parse_ids)
+        .where(F.col(TRANSACTION_ID).isNotNull())
+        .select(*_KEYED_SCHEMA.fieldNames())
+    )
+    firsts = keyed.groupBy(TRANSACTION_ID).applyInPandasWithState(
+        _first_unseen_row_function(),
+        outputStructType=_KEYED_SCHEMA,
+        stateStructType=_STATE_SCHEMA,
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+    return (
+        firsts.transform(normalize_text)
+        .transform(coerce_dates)
+        .transform(coerce_numeric)
+        .transform(null_negative)
+        .transform(drop_incomplete)
+        .select(*BUSINESS_COLUMNS, BATCH_ID, LINE_NO, RECEIVED_AT)
+    )
+
+
+def start_stateful_cleaning_stream(
+    spark: SparkSession,
+    landing_dir: str,
+    output_dir: str,
+    checkpoint_location: str,
+    files_per_trigger: int = 1,
+    run_once: bool = True,
+) -> StreamingQuery:
+    """Start the state-store cleaning stream; clean rows accumulate in ``output_dir``.
+
+    ``run_once`` processes the files already landed and stops; otherwise the
+    stream keeps watching the folder.
+    """
+    landed = (
+        spark.readStream.schema(FEED_SCHEMA)
+        .option("maxFilesPerTrigger", files_per_trigger)
+        .option("latestFirst", "false")
+        .parquet(landing_dir)
+    )
+    writer = (
+        clean_stream(landed)
+        .writeStream.format("parquet")
+        .option("path", output_dir)
+        .option("checkpointLocation", checkpoint_location)
+        .outputMode("append")
+    )
+    writer = writer.trigger(availableNow=True) if run_once else writer.trigger(processingTime="30 seconds")
+    return writer.start()

@@ -74,3 +74,17 @@ def staging_rows(spark: SparkSession, rows: list[dict]):
         full["premium_amount"] = Decimal(amount) if isinstance(amount, str) else amount
         records.append(tuple(full[c] for c in BUSINESS_COLUMNS))
     return spark.createDataFrame(records, TRANSACTION_SCHEMA)
+
+
+def land_batches(feed, landing_dir: str, batch_ids: list[int], start_time: float) -> None:
+    """Write each listed batch's rows as its own file, stamped in batch order from ``start_time``."""
+    import glob
+    import os
+
+    from pyspark.sql import functions as F
+
+    for i, batch_id in enumerate(batch_ids):
+        folder = os.path.join(landing_dir, f"batch_id={batch_id}")
+        feed.where(F.col("batch_id") == batch_id).drop("batch_id").coalesce(1).write.mode("overwrite").parquet(folder)
+        for path in glob.glob(os.path.join(folder, "*.parquet")):
+            os.utime(path, (start_time + 10 * i, start_time + 10 * i))
