@@ -16,12 +16,36 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(app_name: str = "paymart", master: str | None = None, conf: dict | None = None) -> SparkSession:
-    """Create or reuse a session with the settings above, plus ``conf`` overrides."""
+# Settings for a large cluster reading tens of terabytes. Shuffles start wide
+# and adaptive execution coalesces them to about 256 MB per task, so no task
+# holds more than fits comfortably in executor memory; skewed partitions over
+# 512 MB are split; dimensions up to 256 MB measured size are broadcast; input
+# splits are 256 MB; the streaming state store keeps its state in RocksDB.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
+def build_session(
+    app_name: str = "paymart", master: str | None = None, conf: dict | None = None, cluster: bool = False
+) -> SparkSession:
+    """Create or reuse a session with the default settings, plus ``conf`` overrides.
+
+    ``cluster`` adds ``CLUSTER_CONF`` for large inputs on many executors.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    settings = {**DEFAULT_CONF, **(CLUSTER_CONF if cluster else {}), **(conf or {})}
+    for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
