@@ -122,3 +122,13 @@ def test_landed_csv_reads_text_in_file_order(spark, scratch):
     landed = read_landed_csv(spark, f"{scratch}/landed").orderBy("source_file", "row_seq").collect()
     assert [r.transaction_id for r in landed] == ["1", "2", "3", "4", "5"]
     assert [r.province for r in landed] == [None, " NA", None, None, None]
+
+
+def test_clean_csv_loads_with_inferred_types_too(spark, scratch):
+    feed = feed_rows(spark, [{"transaction_id": "11", "premium_amount": "12.50"}, {"transaction_id": "12"}])
+    run = run_cleaning(feed, scratch)
+    from paymart.sources.csv_files import read_clean_csv
+
+    inferred = read_clean_csv(spark, run.csv_path, schema=None)
+    assert dict(inferred.dtypes)["transaction_id"] in ("int", "bigint")
+    assert sorted(r.transaction_id for r in inferred.collect()) == [11, 12]
