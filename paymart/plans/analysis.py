@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paymart.operators import quality, reports
+from paymart.plans.concurrent import run_concurrently
 from paymart.sources.catalog import ensure_layers, publish_table
 
 REPORTS_LAYER = "reports"
@@ -42,16 +43,20 @@ def run_analysis_reports(spark: SparkSession, root: str, mart_table: str = "mart
                          fact_table: str = "dw.fact_transaction") -> DataFrame:
     """Publish each report as ``reports.<name>`` below ``root``; return one row per report.
 
-    Reads the published tables, so reports never rebuild the mart. The
-    returned frame lists report_name, table_name and row_count, read from the
-    published reports.
+    Reads the published tables, so reports never rebuild the mart. Reports
+    are independent small jobs and are published from several driver threads
+    at once. The returned frame lists report_name, table_name and row_count,
+    read from the published reports.
     """
     mart, staging, fact = spark.table(mart_table), spark.table(staging_table), spark.table(fact_table)
     ensure_layers(spark, root, [REPORTS_LAYER])
+    results = analysis_results(mart, staging, fact)
+    published = run_concurrently(
+        {name: (lambda name=name, df=df: publish_table(df, root, REPORTS_LAYER, name)) for name, df in results.items()}
+    )
     summary = None
-    for position, (name, df) in enumerate(analysis_results(mart, staging, fact).items(), start=1):
-        published = publish_table(df, root, REPORTS_LAYER, name)
-        row = published.agg(F.count(F.lit(1)).alias("row_count")).select(
+    for position, (name, table) in enumerate(published.items(), start=1):
+        row = table.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(position).alias("report_number"),
             F.lit(name).alias("report_name"),
             F.lit(f"{REPORTS_LAYER}.{name}").alias("table_name"),
