@@ -275,8 +275,8 @@ def _first_positions(rows: DataFrame) -> DataFrame:
 COPY_CHUNK_ROWS = 100_000
 
 
-def _expand_copies(lines: DataFrame, extra: Column, chunk_rows: int = COPY_CHUNK_ROWS) -> DataFrame:
-    """Repeat each row ``extra`` times, spreading large repeats over many tasks.
+def _expand_copies(lines: DataFrame, count: Column, chunk_rows: int = COPY_CHUNK_ROWS) -> DataFrame:
+    """Repeat each row ``count`` times, adding ``_k``, its copy number from 1.
 
     Each row first becomes one descriptor per chunk of ``chunk_rows``; the
     descriptors are dealt round-robin over the shuffle partitions, and only
@@ -284,14 +284,13 @@ def _expand_copies(lines: DataFrame, extra: Column, chunk_rows: int = COPY_CHUNK
     ten thousand tasks, not one.
     """
     shuffle_partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunks = lines.withColumn("_extra", extra).where(F.col("_extra") > 0)
+    chunks = lines.withColumn("_count", count).where(F.col("_count") > 0)
     chunks = chunks.withColumn(
-        "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("_extra") / chunk_rows).cast("long") - 1))
+        "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("_count") / chunk_rows).cast("long") - 1))
     ).repartition(shuffle_partitions)
-    size = F.least(F.lit(chunk_rows).cast("long"), F.col("_extra") - F.col("_chunk") * chunk_rows)
-    return chunks.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), size))).drop(
-        "_extra", "_chunk", "_copy"
-    )
+    size = F.least(F.lit(chunk_rows).cast("long"), F.col("_count") - F.col("_chunk") * chunk_rows)
+    expanded = chunks.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), size)))
+    return expanded.withColumn("_k", F.col("_chunk") * chunk_rows + F.col("_copy")).drop("_count", "_chunk", "_copy")
 
 
 def rejected_landed_rows(feed: DataFrame) -> DataFrame:
@@ -302,41 +301,36 @@ def rejected_landed_rows(feed: DataFrame) -> DataFrame:
     the rest are duplicates. Other first rows with a NULL after parsing are
     incomplete, and list those columns in table order.
 
-    No step gathers a hot group in one task: each id's first position is a
-    partial aggregation; the join back to it is a sort-merge join that
-    adaptive execution splits when one id holds many rows; copies of a first
-    line are collapsed by a partial aggregation and their surplus regenerated
-    in chunks spread over tasks.
+    One pipeline, and no step gathers a hot group in one task: each id's
+    first position is a partial aggregation; the join back to it is a
+    sort-merge join that adaptive execution splits when one id holds many
+    rows (or a broadcast when the positions are small); copies of one landed
+    line are collapsed by a partial aggregation, and the rejected copies of
+    each line are regenerated in chunks spread over tasks.
     """
     rows = _with_parsed_id(feed)
     firsts = _first_positions(rows)
     joined = rows.join(firsts, rows[_ID].eqNullSafe(firsts[_ID]), "inner").drop(firsts[_ID])
-    at_first = (F.col(BATCH_ID) == F.col("_first.batch_id")) & (F.col(LINE_NO) == F.col("_first.line_no"))
     kept = [*BUSINESS_COLUMNS, BATCH_ID, LINE_NO, RECEIVED_AT]
-
-    later = joined.where(~at_first).select(*kept)
-    first_lines = (
-        joined.where(at_first)
-        .groupBy(BATCH_ID, LINE_NO)
-        .agg(
-            *[F.any_value(c).alias(c) for c in [*BUSINESS_COLUMNS, RECEIVED_AT, _ID]],
-            F.count(F.lit(1)).alias("_copies"),
-        )
-    )
+    # Copies of a landed line are equal in every column, so grouping by all of
+    # them collapses exactly the copies, with a plain count as the only measure.
+    lines = joined.groupBy(*kept, _ID, "_first").agg(F.count(F.lit(1)).alias("_copies"))
+    is_first = (F.col(BATCH_ID) == F.col("_first.batch_id")) & (F.col(LINE_NO) == F.col("_first.line_no"))
+    no_columns = F.array().cast("array<string>")
     missing = F.array_compact(
         F.array(*[F.when(col.isNull(), F.lit(name)) for name, col in zip(BUSINESS_COLUMNS, typed_columns(F.col(_ID)))])
     )
-    no_columns = F.array().cast("array<string>")
-    incomplete = (
-        first_lines.withColumn("missing_columns", missing)
-        .where(F.size("missing_columns") > 0)
-        .select(*kept, F.lit("incomplete").alias("reason"), "missing_columns")
+    lines = lines.withColumn("_missing", F.when(is_first, missing).otherwise(no_columns)).withColumn(
+        "_incomplete", F.size("_missing") > 0
     )
-    surplus = _expand_copies(first_lines, F.col("_copies") - 1).select(*kept)
-    duplicates = later.unionByName(surplus).select(
-        *kept, F.lit("duplicate").alias("reason"), no_columns.alias("missing_columns")
+    rejected = F.col("_copies") - is_first.cast("long") + F.col("_incomplete").cast("long")
+    expanded = _expand_copies(lines, rejected)
+    as_incomplete = F.col("_incomplete") & (F.col("_k") == 1)
+    return expanded.select(
+        *kept,
+        F.when(as_incomplete, F.lit("incomplete")).otherwise(F.lit("duplicate")).alias("reason"),
+        F.when(as_incomplete, F.col("_missing")).otherwise(no_columns).alias("missing_columns"),
     )
-    return duplicates.unionByName(incomplete)
 
 
 def feed_reject_reasons(feed: DataFrame) -> DataFrame:

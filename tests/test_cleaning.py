@@ -185,6 +185,8 @@ def test_surplus_copies_are_rebuilt_exactly_in_chunks(spark):
     out = cleaning._expand_copies(lines, F.col("copies") - 1, chunk_rows=3)
     got = {(r.batch_id, r.line_no): r["count"] for r in out.groupBy("batch_id", "line_no").count().collect()}
     assert got == {(1, 1): 9, (2, 1): 6}
+    numbers = sorted(r._k for r in out.where("batch_id = 1 and line_no = 1").collect())
+    assert numbers == list(range(1, 10))
 
 
 def test_many_copies_of_a_first_line_reject_all_but_one(spark):
