@@ -485,9 +485,9 @@ def resend_overlap_report(feed: DataFrame, batches: DataFrame) -> DataFrame:
     pairs = batches.where(F.col("resend_of").isNotNull()).select(
         F.col(BATCH_ID).alias("_resend"), F.col("resend_of").alias("_original")
     )
-    lines = feed.groupBy(BATCH_ID, LINE_NO).agg(
-        *[F.any_value(c).alias(c) for c in BUSINESS_COLUMNS], F.count(F.lit(1)).alias("_copies")
-    )
+    # Copies of a landed line are equal in every column: grouping by all of
+    # them collapses the copies with a plain count.
+    lines = feed.groupBy(BATCH_ID, LINE_NO, *BUSINESS_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     small = fits_broadcast(pairs)
     resent = lookup_join(lines, pairs, lines[BATCH_ID] == pairs["_resend"], "inner", small).select(
         "_resend", LINE_NO, "_copies", *[F.col(c).alias(f"r_{c}") for c in BUSINESS_COLUMNS]
