@@ -176,22 +176,26 @@ def complete(cols: list[str] = BUSINESS_COLUMNS) -> Column:
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
 
 
-def deduplicated_typed(feed: DataFrame) -> DataFrame:
+def deduplicated_typed(
+    feed: DataFrame, order: list[str] = FILE_ORDER, carry: list[str] = (BATCH_ID, LINE_NO, RECEIVED_AT)
+) -> DataFrame:
     """First landed row per id, typed, before incomplete rows are dropped.
 
-    Keeps ``batch_id``, ``line_no`` and ``received_at`` of the surviving row.
-    The steps run in the order the rules give them; Catalyst folds the
-    column steps into one projection on each side of the single shuffle.
+    ``order`` names the columns that give file order (by default ``batch_id``
+    then ``line_no``); ``carry`` are columns of the surviving row kept beside
+    the ten business columns. The steps run in the order the rules give them;
+    Catalyst folds the column steps into one projection on each side of the
+    single shuffle.
     """
     return (
         feed.transform(map_missing_tokens)
         .transform(parse_ids)
-        .transform(dedup_keep_first, [TRANSACTION_ID])
+        .transform(dedup_keep_first, [TRANSACTION_ID], list(order))
         .transform(normalize_text)
         .transform(coerce_dates)
         .transform(coerce_numeric)
         .transform(null_negative)
-        .select(*BUSINESS_COLUMNS, BATCH_ID, LINE_NO, RECEIVED_AT)
+        .select(*BUSINESS_COLUMNS, *carry)
     )
 
 

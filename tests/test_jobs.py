@@ -132,3 +132,43 @@ def test_clean_csv_loads_with_inferred_types_too(spark, scratch):
     inferred = read_clean_csv(spark, run.csv_path, schema=None)
     assert dict(inferred.dtypes)["transaction_id"] in ("int", "bigint")
     assert sorted(r.transaction_id for r in inferred.collect()) == [11, 12]
+
+
+def test_cleaning_raw_csv_files_takes_files_in_delivery_order(spark, scratch):
+    import csv
+    import time as _time
+
+    from paymart.plans.cleaning import clean_landed_csv
+
+    header = BUSINESS_COLUMNS
+    base = ["C1", "P1", "2025-03-04T00:00:00.000000000", "life", "ACTIVE", "100.00", " ontario", "monthly", "paid"]
+    first_file = [
+        ["1", *base[:-1], ""],
+        ["2", *base],
+        ["3", "C3", "P3", "2025-03-05", "Annuity", "Lapsed", "7.5", 'new "east", side\nline two', "Quarterly", "Overdue"],
+    ]
+    second_file = [
+        ["1", *base],
+        ["2", *base[:5], "999.00", *base[6:]],
+        ["4", *base],
+        ["5", *base[:6], "NA", *base[7:]],
+    ]
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    now = _time.time()
+    # The file delivered first is named so that it sorts last.
+    for name, rows, mtime in [("z_first.csv", first_file, now - 100), ("a_second.csv", second_file, now - 50)]:
+        path = f"{landing}/{name}"
+        with open(path, "w", newline="") as handle:
+            writer = csv.writer(handle)
+            writer.writerow(header)
+            writer.writerows(rows)
+        os.utime(path, (mtime, mtime))
+    run = clean_landed_csv(spark, landing, f"{scratch}/out")
+    clean = {r.transaction_id: r for r in run.clean.collect()}
+    assert sorted(clean) == [2, 3, 4]
+    assert str(clean[2].premium_amount) == "100.00" and clean[2].province == "Ontario"
+    assert clean[3].province == 'New "East", Side\nLine Two'
+    report = run.report.first()
+    profile = run.profile.first()
+    assert (profile.rows_received, profile.duplicate_ids, report.rows_removed, report.rows_written) == (7, 2, 2, 3)
