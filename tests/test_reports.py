@@ -23,7 +23,9 @@ def test_checks_find_planted_defects(spark):
             {"transaction_id": 3, "payment_status": "Refunded"},
         ],
     )
-    summary = {r.check_name: (r.violations, r.passed) for r in quality.quality_check_summary(star).collect()}
+    rows = quality.quality_check_summary(star).collect()
+    assert [r.check_name for r in rows] == quality.CHECK_NAMES
+    summary = {r.check_name: (r.violations, r.passed) for r in rows}
     assert summary == {
         "duplicate_customers": (0, True),
         "duplicate_policies": (0, True),
