@@ -12,11 +12,12 @@ rows (an m-estimate), so rare values stay close to the base. A value never
 seen among settled rows adds nothing. The factors are the policy status,
 province, payment frequency, product type and a premium band.
 
-Training is one grouped aggregation per factor over the settled rows. The
-per-value weights hold one row per distinct value; they are written to the
-checkpoint folder, counted, and broadcast to the pending rows when the count
-allows (factor values are few, so a shuffle join on them would put every
-row of a province in one task). Beyond the limit the joins shuffle.
+Training is one grouped aggregation over the settled rows, exploded into
+(factor, value) pairs. The per-value counts hold one row per distinct value;
+they are written to the checkpoint folder, and the weights derived from
+them are counted and broadcast to the pending rows when the count allows
+(factor values are few, so a shuffle join on them would put every row of a
+province in one task). Beyond the limit the joins shuffle.
 """
 
 from __future__ import annotations
@@ -68,39 +69,45 @@ def _settled(mart: DataFrame) -> DataFrame:
     return _with_band(mart).where(F.col(PAYMENT_STATUS).isin(PAID, OVERDUE))
 
 
-def base_overdue_rate(mart: DataFrame) -> float:
+def factor_counts(mart: DataFrame) -> DataFrame:
+    """Settled and overdue rows per factor and value, in one pass over the mart.
+
+    Each settled row is exploded into its five (factor, value) pairs and all
+    are counted by one grouped aggregation, partial on every map task, rather
+    than one aggregation (and one evaluation of the mart) per factor.
+    """
+    pairs = F.explode(
+        F.array(*[F.struct(F.lit(f).alias("factor"), F.col(f).cast("string").alias("value")) for f in FACTORS])
+    )
+    return (
+        _settled(mart)
+        .select(pairs.alias("pair"), (F.col(PAYMENT_STATUS) == OVERDUE).cast("long").alias("_overdue"))
+        .groupBy("pair.factor", "pair.value")
+        .agg(F.count(F.lit(1)).alias("settled_rows"), F.sum("_overdue").alias("overdue_rows"))
+    )
+
+
+def base_overdue_rate(counts: DataFrame) -> float:
     """Share of settled rows that are Overdue, with half a pseudo row each way.
 
-    This is the model's intercept: a single number, computed by one global
-    aggregation.
+    This is the model's intercept: a single number, summed from the counts of
+    one factor, whose values partition the settled rows.
     """
-    row = _settled(mart).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum((F.col(PAYMENT_STATUS) == OVERDUE).cast("long")).alias("o"),
+    row = counts.where(F.col("factor") == FACTORS[0]).agg(
+        F.sum("settled_rows").alias("n"), F.sum("overdue_rows").alias("o")
     ).first()
     return ((row["o"] or 0) + 0.5) / ((row["n"] or 0) + 1.0)
 
 
-def factor_weights(mart: DataFrame, base_rate: float, prior_rows: float = 20.0) -> DataFrame:
+def factor_weights(counts: DataFrame, base_rate: float, prior_rows: float = 20.0) -> DataFrame:
     """Per factor and value: settled rows, overdue rows and the value's log-odds shift.
 
     Returns ``factor``, ``value``, ``settled_rows``, ``overdue_rows`` and
     ``weight``; NULL is a value like any other.
     """
-    settled = _settled(mart)
-    overdue = (F.col(PAYMENT_STATUS) == OVERDUE).cast("long")
-    per_value = reduce(
-        DataFrame.unionByName,
-        [
-            settled.groupBy(F.col(f).cast("string").alias("value"))
-            .agg(F.count(F.lit(1)).alias("settled_rows"), F.sum(overdue).alias("overdue_rows"))
-            .withColumn("factor", F.lit(f))
-            for f in FACTORS
-        ],
-    )
     base = F.lit(float(base_rate))
     rate = (F.col("overdue_rows") + F.lit(prior_rows) * base) / (F.col("settled_rows") + F.lit(prior_rows))
-    return per_value.select(
+    return counts.select(
         "factor",
         "value",
         "settled_rows",
@@ -116,8 +123,9 @@ def overdue_propensity_scores(mart: DataFrame, prior_rows: float = 20.0) -> Data
     is between 0 and 1, and ``top_factor`` names the factor that raises the
     score most (NULL when none raises it).
     """
-    base_rate = base_overdue_rate(mart)
-    weights = materialize(factor_weights(mart, base_rate, prior_rows))
+    counts = materialize(factor_counts(mart))
+    base_rate = base_overdue_rate(counts)
+    weights = factor_weights(counts, base_rate, prior_rows)
     small = fits_broadcast(weights)
     scored = _with_band(mart).where(F.col(PAYMENT_STATUS) == PENDING)
     for f in FACTORS:
