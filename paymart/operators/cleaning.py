@@ -528,3 +528,26 @@ def resend_overlap_report(feed: DataFrame, batches: DataFrame) -> DataFrame:
             for c in ["rows_received", "identical_lines", "changed_lines", "new_lines", "missing_lines"]
         ],
     )
+
+
+def clean_premium_by_source_system_month(clean_with_file: DataFrame, batches: DataFrame) -> DataFrame:
+    """Clean rows and premium per sending system and transaction month.
+
+    Input is clean transactions with the ``batch_id`` of the landed row they
+    came from. The file list is small and joined on the file id through a
+    size-checked broadcast; the aggregation is partial on every map task.
+    """
+    files = batches.select(F.col(BATCH_ID).alias("_file"), "source_system")
+    with_source = lookup_join(clean_with_file, files, F.col(BATCH_ID) == F.col("_file"), "left")
+    return (
+        with_source.groupBy(
+            "source_system",
+            F.year(TRANSACTION_DATE).cast("long").alias("year"),
+            F.month(TRANSACTION_DATE).cast("long").alias("month"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("clean_rows"),
+            F.sum(PREMIUM_AMOUNT).cast("decimal(28,2)").alias("clean_premium"),
+        )
+        .orderBy(F.col("source_system").asc_nulls_last(), "year", "month")
+    )

@@ -216,3 +216,13 @@ SELECT b.batch_id, b.resend_of, b.file_name, b.source_system,
 FROM feed_batches b LEFT JOIN per_file p ON b.batch_id = p.file
 WHERE b.resend_of IS NOT NULL
 """
+
+CLEAN_PREMIUM_BY_SOURCE_SYSTEM_MONTH = f"""
+WITH {_RANKED}, clean AS (SELECT * FROM typed WHERE {_COMPLETE})
+SELECT b.source_system, CAST(year(c.transaction_date) AS BIGINT) AS year,
+       CAST(month(c.transaction_date) AS BIGINT) AS month, CAST(count(*) AS BIGINT) AS clean_rows,
+       CAST(sum(c.premium_amount) AS DECIMAL(28,2)) AS clean_premium
+FROM clean c LEFT JOIN feed_batches b ON c.batch_id = b.batch_id
+GROUP BY 1, 2, 3
+ORDER BY source_system ASC NULLS LAST, year, month
+"""

@@ -108,6 +108,12 @@ def resend_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.resend_overlap_report(read_feed(spark, data_dir), read_batches(spark, data_dir))
 
 
+def clean_premium_by_source_system_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows and premium per sending system and transaction month."""
+    clean = cleaning.clean_with_origin(read_feed(spark, data_dir))
+    return cleaning.clean_premium_by_source_system_month(clean, read_batches(spark, data_dir))
+
+
 def batch_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed file: rows received, duplicates, incomplete rows and rows written."""
     return cleaning.batch_load_summary(read_feed(spark, data_dir), read_batches(spark, data_dir))
