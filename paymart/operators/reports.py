@@ -503,3 +503,33 @@ def overdue_aging_by_province(mart: DataFrame, as_of=None) -> DataFrame:
         .withColumn("as_of", F.lit(as_of).cast("date"))
         .orderBy(*_asc_last(PROVINCE, "age_bucket"))
     )
+
+
+def customer_collection_history(mart: DataFrame) -> DataFrame:
+    """Per customer and calendar month: rows, rows and premium by payment status, and the paid share.
+
+    Lets collection teams see customers drifting into arrears month by month.
+    ``paid_rate`` is 100 x Paid rows / all rows, rounded half up to two
+    decimals. Grouping by customer is partial on every map task, so a
+    group-plan customer with a large share of rows costs nothing extra.
+    """
+    grouped = mart.groupBy(CUSTOMER_ID, "year", "month").agg(
+        _rows().alias("transaction_count"),
+        _count_where(_is(PAYMENT_STATUS, PAID)).alias("paid_transactions"),
+        _count_where(_is(PAYMENT_STATUS, PENDING)).alias("pending_transactions"),
+        _count_where(_is(PAYMENT_STATUS, OVERDUE)).alias("overdue_transactions"),
+        F.sum(_premium()).cast(MONEY_SUM).alias("total_premium"),
+        F.sum(F.when(_is(PAYMENT_STATUS, OVERDUE), _premium())).cast(MONEY_SUM).alias("overdue_premium"),
+    )
+    return grouped.select(
+        CUSTOMER_ID,
+        "year",
+        "month",
+        "transaction_count",
+        "paid_transactions",
+        "pending_transactions",
+        "overdue_transactions",
+        "total_premium",
+        F.coalesce(F.col("overdue_premium"), F.lit(0).cast(MONEY_SUM)).alias("overdue_premium"),
+        count_share_half_up(F.col("paid_transactions"), F.col("transaction_count"), 2).alias("paid_rate"),
+    ).orderBy(*_asc_last(CUSTOMER_ID, "year", "month"))

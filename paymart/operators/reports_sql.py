@@ -258,3 +258,22 @@ FROM aged GROUP BY 1, 2, as_of
 ORDER BY province ASC NULLS LAST, age_bucket ASC NULLS LAST
 """
 )
+
+CUSTOMER_COLLECTION_HISTORY = with_star(
+    f"""
+SELECT customer_id, year, month, CAST(transaction_count AS BIGINT) AS transaction_count,
+       CAST(paid AS BIGINT) AS paid_transactions, CAST(pending AS BIGINT) AS pending_transactions,
+       CAST(overdue AS BIGINT) AS overdue_transactions,
+       CAST(s AS DECIMAL(28,2)) AS total_premium,
+       CAST(coalesce(overdue_premium, 0) AS DECIMAL(28,2)) AS overdue_premium,
+       {count_share('paid', 'transaction_count', 2)} AS paid_rate
+FROM (SELECT customer_id, year, month, count(*) AS transaction_count,
+             sum(CASE WHEN payment_status = 'Paid' THEN 1 ELSE 0 END) AS paid,
+             sum(CASE WHEN payment_status = 'Pending' THEN 1 ELSE 0 END) AS pending,
+             sum(CASE WHEN payment_status = 'Overdue' THEN 1 ELSE 0 END) AS overdue,
+             sum(premium_amount) AS s,
+             sum(CASE WHEN payment_status = 'Overdue' THEN premium_amount END) AS overdue_premium
+      FROM mart GROUP BY customer_id, year, month)
+ORDER BY customer_id ASC NULLS LAST, year ASC NULLS LAST, month ASC NULLS LAST
+"""
+)

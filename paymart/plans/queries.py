@@ -402,6 +402,10 @@ def collection_worklist_by_customer(spark: SparkSession, data_dir: str) -> DataF
     return reports.collection_worklist_by_customer(_mart(spark, data_dir))
 
 
+def customer_collection_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.customer_collection_history(_mart(spark, data_dir))
+
+
 def approx_distinct_policies_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_distinct_policies_by_province(_mart(spark, data_dir))
 
