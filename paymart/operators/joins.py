@@ -18,12 +18,19 @@ BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's checkpoint folder and read it from there.
+    """Write ``df`` as Parquet below the session's shared work folder and read it back.
 
     Used for small derived tables that are both counted and joined, so they
-    are computed once and survive the loss of an executor.
+    are computed once, and a lost executor rereads them instead of
+    recomputing their lineage.
     """
-    return df.checkpoint(eager=True)
+    from uuid import uuid4
+
+    from paymart.session import work_path
+
+    path = work_path(df.sparkSession, "materialized", uuid4().hex)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def fits_broadcast(lookup: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> bool:

@@ -55,12 +55,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that cut lineage or publish intermediate files write below it, so
     every executor sees the same files and a lost executor loses nothing.
+    When the setting is absent, the session's warehouse folder (where the
+    catalog keeps its tables, shared storage on a cluster) is used instead.
     """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can read and write"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_paymart_work"
     return root.rstrip("/")
 
 
