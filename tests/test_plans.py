@@ -35,3 +35,16 @@ def test_grouped_reports_aggregate_partially_before_the_shuffle(spark, sf_small)
     for df in (reports.premium_by_province(mart), reports.collection_kpis_by_province(mart)):
         plan = _plan(df)
         assert "partial_sum" in plan or "partial_count" in plan
+
+
+def test_cleaning_report_and_profile_shuffle_once_by_id(spark, sf_small):
+    feed = spark.read.parquet(f"{sf_small}/premium_feed.parquet")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plans = [_plan(cleaning.cleaning_report(feed)), _plan(cleaning.profile_raw(feed))]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    for plan in plans:
+        # One shuffle by id (the report reuses the deduplication's), then one row gathered.
+        assert plan.count("Exchange hashpartitioning") == 1
+        assert plan.count("Exchange SinglePartition") == 1
