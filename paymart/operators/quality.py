@@ -224,3 +224,40 @@ def quality_check_summary(star: Star) -> DataFrame:
     ]
     summary = reduce(DataFrame.unionByName, parts)
     return summary.select("check_name", "violations", (F.col("violations") == 0).alias("passed"))
+
+
+def staging_vs_feed_reconciliation(clean: DataFrame, staging: DataFrame) -> DataFrame:
+    """Per transaction month: clean feed rows and premium against staging rows and premium.
+
+    Shows, month by month, how the volume cleaned from landed files compares
+    with what the staging layer holds. Each side is aggregated to one row per
+    month first, so the full outer join matches a few rows per side; a month
+    present on one side only has zeros on the other. Differences are staging
+    minus clean feed.
+    """
+
+    def per_month(df: DataFrame, prefix: str) -> DataFrame:
+        return df.groupBy(
+            F.year("transaction_date").cast("long").alias("year"),
+            F.month("transaction_date").cast("long").alias("month"),
+        ).agg(
+            F.count(F.lit(1)).alias(f"{prefix}_rows"),
+            F.sum(PREMIUM_AMOUNT).cast("decimal(28,2)").alias(f"{prefix}_premium"),
+        )
+
+    feed, stage = per_month(clean, "feed"), per_month(staging, "staging")
+    same_month = feed["year"].eqNullSafe(stage["year"]) & feed["month"].eqNullSafe(stage["month"])
+    joined = feed.join(stage, same_month, "full_outer")
+    zero_rows, zero_money = F.lit(0).cast("long"), F.lit(0).cast("decimal(28,2)")
+    rows = {c: F.coalesce(F.col(c), zero_rows) for c in ["feed_rows", "staging_rows"]}
+    money = {c: F.coalesce(F.col(c), zero_money) for c in ["feed_premium", "staging_premium"]}
+    return joined.select(
+        F.coalesce(feed["year"], stage["year"]).alias("year"),
+        F.coalesce(feed["month"], stage["month"]).alias("month"),
+        rows["feed_rows"].alias("feed_rows"),
+        rows["staging_rows"].alias("staging_rows"),
+        (rows["staging_rows"] - rows["feed_rows"]).alias("row_difference"),
+        money["feed_premium"].alias("feed_premium"),
+        money["staging_premium"].alias("staging_premium"),
+        (money["staging_premium"] - money["feed_premium"]).cast("decimal(28,2)").alias("premium_difference"),
+    ).orderBy(F.col("year").asc_nulls_last(), F.col("month").asc_nulls_last())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from paymart.operators.cleaning_sql import CLEAN_PREMIUM_FEED
 from paymart.operators.sql_text import with_star
 
 DUPLICATE_CUSTOMERS = with_star(
@@ -111,3 +112,22 @@ _MART_NULLS = ", ".join(
 MART_MISSING_VALUES = with_star(f"SELECT {_MART_NULLS} FROM mart")
 
 MART_NEGATIVE_PREMIUMS = with_star("SELECT * FROM mart WHERE premium_amount < 0")
+
+STAGING_VS_FEED_RECONCILIATION = f"""
+WITH feed AS (
+    SELECT year(transaction_date) AS year, month(transaction_date) AS month, count(*) AS n,
+           sum(premium_amount) AS s
+    FROM ({CLEAN_PREMIUM_FEED}) GROUP BY 1, 2),
+stage AS (
+    SELECT year(transaction_date) AS year, month(transaction_date) AS month, count(*) AS n,
+           sum(premium_amount) AS s
+    FROM premium_staging GROUP BY 1, 2)
+SELECT CAST(coalesce(f.year, g.year) AS BIGINT) AS year, CAST(coalesce(f.month, g.month) AS BIGINT) AS month,
+       CAST(coalesce(f.n, 0) AS BIGINT) AS feed_rows, CAST(coalesce(g.n, 0) AS BIGINT) AS staging_rows,
+       CAST(coalesce(g.n, 0) - coalesce(f.n, 0) AS BIGINT) AS row_difference,
+       CAST(coalesce(f.s, 0) AS DECIMAL(28,2)) AS feed_premium,
+       CAST(coalesce(g.s, 0) AS DECIMAL(28,2)) AS staging_premium,
+       CAST(coalesce(g.s, 0) - coalesce(f.s, 0) AS DECIMAL(28,2)) AS premium_difference
+FROM feed f FULL OUTER JOIN stage g ON f.year IS NOT DISTINCT FROM g.year AND f.month IS NOT DISTINCT FROM g.month
+ORDER BY year ASC NULLS LAST, month ASC NULLS LAST
+"""

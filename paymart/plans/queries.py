@@ -279,6 +279,12 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.layer_reconciliation(star.staging, star.fact, star.mart)
 
 
+def staging_vs_feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per transaction month, clean feed rows and premium against staging rows and premium."""
+    clean = cleaning.clean_transactions(read_feed(spark, data_dir))
+    return quality.staging_vs_feed_reconciliation(clean, read_staging(spark, data_dir))
+
+
 def quality_check_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ten warehouse checks, one violation count each."""
     return quality.quality_check_summary(_star(spark, data_dir))
