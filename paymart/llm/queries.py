@@ -15,6 +15,7 @@ from paymart.llm import (
     quality_net,
     repetition,
     simhash,
+    substring_dedup,
     token_shards,
     warc,
 )
@@ -87,3 +88,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(table(spark, data_dir, "documents"))
+
+
+def repeated_strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the byte strings that occur more than once."""
+    return substring_dedup.remove_repeated_strings(table(spark, data_dir, "documents"))

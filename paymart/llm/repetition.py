@@ -70,7 +70,7 @@ def repetition_quality(
 
 def _measures(found: Words, min_span: int) -> dict[str, np.ndarray]:
     count = np.diff(found.first)
-    reach = longest_repeats(found.text, found.hashes, found.first)
+    reach = longest_repeats(found.text, found.hashes, found.first[1:][found.text])
     covered = sums(_covered(reach, min_span, reach), found.first)
     longest = np.zeros(len(count), np.int64)
     np.maximum.at(longest, found.text, np.where(reach >= min_span, reach, 0))
@@ -107,16 +107,17 @@ def _repeated_lines(found: Words) -> np.ndarray:
     return np.bincount(text[again], minlength=len(found.offsets) - 1)
 
 
-def longest_repeats(text: np.ndarray, token: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """For each position, the length of the longest token string from there that its text repeats."""
+def longest_repeats(group: np.ndarray, token: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """For each position, the length of the longest token string from there that its group repeats.
+
+    Strings stop before ``end`` of the position they start at.
+    """
     size = len(token)
     reach = np.zeros(size, np.int64)
     if not size:
         return reach
-    end = first[1:][text]
-    levels = _suffix_ranks(mixed(token) ^ mixed(text.astype(np.uint64) + np.uint64(1)), end)
-    order = np.empty(size, np.int64)
-    order[levels[-1]] = np.arange(size)
+    levels = _suffix_ranks(mixed(token) ^ mixed(group.astype(np.uint64) + np.uint64(1)), end)
+    order = np.argsort(levels[-1], kind="stable")
     left, right = order[:-1], order[1:]
     alike = levels[0][left] == levels[0][right]
     left, right = left[alike], right[alike]
@@ -126,7 +127,7 @@ def longest_repeats(text: np.ndarray, token: np.ndarray, first: np.ndarray) -> n
         one, two = left + shared, right + shared
         inside = (one < end[left]) & (two < end[right])
         same = inside & (rank[np.where(inside, one, 0)] == rank[np.where(inside, two, 0)])
-        shared += same * (1 << level)
+        shared += same * np.minimum(1 << level, end[left] - one)
     np.maximum.at(reach, left, shared)
     np.maximum.at(reach, right, shared)
     return reach
@@ -135,8 +136,8 @@ def longest_repeats(text: np.ndarray, token: np.ndarray, first: np.ndarray) -> n
 def _suffix_ranks(key: np.ndarray, end: np.ndarray) -> list[np.ndarray]:
     """Ranks of all suffixes by their first 1, 2, 4, ... tokens; the last level ranks them fully.
 
-    A group of tied suffixes has the rank of its first place, so that only ties
-    are sorted again.
+    Tied suffixes have the rank of their first place, so that only ties are
+    sorted again. Suffixes that are equal to their ends stay tied.
     """
     size = len(key)
     order = np.argsort(key)
@@ -145,6 +146,8 @@ def _suffix_ranks(key: np.ndarray, end: np.ndarray) -> list[np.ndarray]:
     while len(tied):
         ahead = tied + width
         inside = ahead < end[tied]
+        if not inside.any():
+            break
         second = np.where(inside, rank[np.where(inside, ahead, 0)] + 1, 0)
         pair = rank[tied] * (size + 1) + second
         order = np.argsort(pair)

@@ -79,6 +79,14 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mixed((sums[ends] - sums[starts]) * inverses[starts])
 
 
+def window_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """The hash, as ``span_hashes`` gives it, of every string of ``size`` bytes."""
+    powers, inverses = _powers(1 << max(22, int(len(data)).bit_length()))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_CODE[data] * powers[: len(data)], out=sums[1:])
+    return mixed((sums[size:] - sums[:-size]) * inverses[: len(data) + 1 - size])
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values over all their bits, one to one."""
     values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
