@@ -16,7 +16,7 @@ from paymart.schema import MONEY
 # A signed integer, after trimming.
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 # yyyy-MM-dd, optionally followed by THH:mm:ss and nine fraction digits.
-_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{9})?$"
+_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{9})?\z"
 # A decimal number: optional sign, digits, optional point and fraction, optional exponent.
 _NUMBER_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
 

@@ -16,8 +16,8 @@ UNICODE_WHITE_SPACE = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
-# A maximal run of letters, or a maximal run of anything else.
-_LETTER_RUNS = r"(\p{L}+|\P{L}+)"
+# A maximal run of letters with their combining marks, or of anything else.
+_LETTER_RUNS = r"([\p{L}\p{M}]+|[^\p{L}\p{M}]+)"
 # Values already in canonical form; title-casing leaves them unchanged.
 _CANONICAL = sorted({v for values in DOMAINS.values() for v in values})
 
@@ -46,13 +46,12 @@ def title_case_runs(c: Column | str) -> Column:
 
     Characters that are not letters split runs and stay as they are, so
     ``saint-jean`` becomes ``Saint-Jean`` and ``o'neil`` becomes ``O'Neil``.
-    Spark's ``initcap`` only splits on spaces, which is why runs are rebuilt here.
+    Text is upper-cased first, so letters that have several spellings in lower
+    case or none in upper case (``ß``, ``ﬁ``) end the same whatever the input's case.
+    ``initcap`` only splits on spaces, which is why it is applied to each run.
     """
-    runs = F.regexp_extract_all(_col(c), F.lit(_LETTER_RUNS), 1)
-    cased = F.transform(
-        runs, lambda r: F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30)))
-    )
-    return F.array_join(cased, "")
+    runs = F.regexp_extract_all(F.upper(_col(c)), F.lit(_LETTER_RUNS), 1)
+    return F.array_join(F.transform(runs, F.initcap), "")
 
 
 def normalize_category(c: Column | str) -> Column:

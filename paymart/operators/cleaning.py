@@ -38,7 +38,6 @@ from paymart.functions import (
     parse_premium,
     parse_transaction_id,
 )
-from paymart.operators.joins import fits_broadcast, lookup_join
 from paymart.schema import (
     BATCH_ID,
     BUSINESS_COLUMNS,
@@ -481,22 +480,22 @@ def resend_overlap_report(feed: DataFrame, batches: DataFrame) -> DataFrame:
     not the content, ``new_lines`` have no such line in the original, and
     ``missing_lines`` are original lines the resend lacks. ``rows_received``
     counts the resend's landed rows, copies included. Lines are compared
-    after collapsing identical landed copies. Lines are matched to their
-    file pair through a size-checked broadcast of the (small) resend list, and
-    the comparison itself is a join on (file, line), which spreads evenly
-    however large one file is.
+    after collapsing identical landed copies. Only the resent files and their
+    originals are grouped. The comparison itself is a join on (file, line),
+    which spreads evenly however large one file is.
     """
     pairs = batches.where(F.col("resend_of").isNotNull()).select(
         F.col(BATCH_ID).alias("_resend"), F.col("resend_of").alias("_original")
     )
     # Copies of a landed line are equal in every column: grouping by all of
     # them collapses the copies with a plain count.
-    lines = feed.groupBy(BATCH_ID, LINE_NO, *BUSINESS_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    small = fits_broadcast(pairs)
-    resent = lookup_join(lines, pairs, lines[BATCH_ID] == pairs["_resend"], "inner", small).select(
+    involved = pairs.select(F.explode(F.array("_resend", "_original")).alias(BATCH_ID)).distinct()
+    lines = feed.join(involved, BATCH_ID, "left_semi")
+    lines = lines.groupBy(BATCH_ID, LINE_NO, *BUSINESS_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    resent = lines.join(pairs, lines[BATCH_ID] == pairs["_resend"]).select(
         "_resend", LINE_NO, "_copies", *[F.col(c).alias(f"r_{c}") for c in BUSINESS_COLUMNS]
     )
-    original = lookup_join(lines, pairs, lines[BATCH_ID] == pairs["_original"], "inner", small).select(
+    original = lines.join(pairs, lines[BATCH_ID] == pairs["_original"]).select(
         F.col("_resend").alias("_o_resend"),
         F.col(LINE_NO).alias("_o_line"),
         *[F.col(c).alias(f"o_{c}") for c in BUSINESS_COLUMNS],
@@ -534,11 +533,10 @@ def clean_premium_by_source_system_month(clean_with_file: DataFrame, batches: Da
     """Clean rows and premium per sending system and transaction month.
 
     Input is clean transactions with the ``batch_id`` of the landed row they
-    came from. The file list is small and joined on the file id through a
-    size-checked broadcast; the aggregation is partial on every map task.
+    came from. The aggregation is partial on every map task.
     """
     files = batches.select(F.col(BATCH_ID).alias("_file"), "source_system")
-    with_source = lookup_join(clean_with_file, files, F.col(BATCH_ID) == F.col("_file"), "left")
+    with_source = clean_with_file.join(files, F.col(BATCH_ID) == F.col("_file"), "left")
     return (
         with_source.groupBy(
             "source_system",

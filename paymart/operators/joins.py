@@ -1,20 +1,8 @@
-"""Joining large row sets to small lookup tables on low-cardinality keys.
-
-A shuffle join on a key with few values (a province, a status, a file id)
-sends every row with the same value to one task. When the lookup side is
-small, broadcasting it avoids the shuffle of the large side altogether. The
-lookup's size is checked first, by counting its rows; beyond the limit the
-join stays a shuffle join, which adaptive execution splits when a key is hot.
-"""
+"""Small derived tables that several steps of a job read."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-# Lookup tables up to this many rows are broadcast; a row of a lookup table
-# here is a key and a few numbers, so this stays within tens of megabytes.
-BROADCAST_ROW_LIMIT = 1_000_000
+from pyspark.sql import DataFrame
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -31,26 +19,3 @@ def materialize(df: DataFrame) -> DataFrame:
     path = work_path(df.sparkSession, "materialized", uuid4().hex)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def fits_broadcast(lookup: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``lookup`` has at most ``row_limit`` rows (reads at most one row more)."""
-    return lookup.limit(row_limit + 1).count() <= row_limit
-
-
-def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Column,
-    how: str = "left",
-    broadcastable: bool | None = None,
-    row_limit: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Join ``rows`` to ``lookup``, broadcasting the lookup when its size allows.
-
-    ``broadcastable`` may carry the result of an earlier ``fits_broadcast``
-    on the same lookup, to avoid counting it again.
-    """
-    if broadcastable is None:
-        broadcastable = fits_broadcast(lookup, row_limit)
-    return rows.join(F.broadcast(lookup) if broadcastable else lookup, on, how)

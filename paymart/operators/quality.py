@@ -208,7 +208,7 @@ def _violation_count(name: str, result: DataFrame) -> DataFrame:
         total = reduce(lambda a, b: a + b, [F.coalesce(F.col(c), F.lit(0)) for c in result.columns])
         return result.select(total.cast("long").alias("violations"))
     if name == "layer_reconciliation":
-        return result.select(F.abs(F.col("staging_vs_fact_diff")).cast("long").alias("violations"))
+        return result.select(F.abs(F.col("difference")).cast("long").alias("violations"))
     return result.agg(F.count(F.lit(1)).cast("long").alias("violations"))
 
 
@@ -216,11 +216,13 @@ def quality_check_summary(star: Star) -> DataFrame:
     """One row per check: its name, violation count and whether it passed.
 
     Violations are the rows a check returns, except the NULL check (the sum
-    of its counts) and the reconciliation (the absolute staging-fact gap).
+    of its counts) and the reconciliation (the absolute staging-fact gap),
+    which therefore needs no mart.
     """
+    checks = warehouse_checks(star) | {"layer_reconciliation": source_reconciliation(star.staging, star.fact)}
     parts = [
         _violation_count(name, result).select(F.lit(name).alias("check_name"), "violations")
-        for name, result in warehouse_checks(star).items()
+        for name, result in checks.items()
     ]
     summary = reduce(DataFrame.unionByName, parts)
     return summary.select("check_name", "violations", (F.col("violations") == 0).alias("passed"))

@@ -315,14 +315,14 @@ def executive_kpis(mart: DataFrame) -> DataFrame:
     """Headline figures: rows, premium, premium by payment status, HIGH count and paid rate."""
 
     def premium_if(status: str) -> Column:
-        return F.sum(F.when(_is(PAYMENT_STATUS, status), _premium()).otherwise(F.lit(0))).cast(MONEY_SUM)
+        return F.coalesce(F.sum(F.when(_is(PAYMENT_STATUS, status), _premium())), F.lit(0)).cast(MONEY_SUM)
 
     grouped = mart.agg(
         *money_measures("transaction_count", "_sum", "_n"),
         premium_if(PAID).alias("_paid"),
         premium_if(OVERDUE).alias("_overdue"),
         premium_if(PENDING).alias("_pending"),
-        _count_where(_is("payment_priority", HIGH)).alias("high_priority_transactions"),
+        F.count_if(_is("payment_priority", HIGH)).alias("high_priority_transactions"),
         _count_where(_is(PAYMENT_STATUS, PAID)).alias("_paid_rows"),
     )
     return grouped.select(

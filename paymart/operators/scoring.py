@@ -1,6 +1,6 @@
 """Overdue propensity: score pending transactions for collection planning.
 
-The model learns from settled mart rows (payment status Paid or Overdue)
+The model learns from settled staging rows (payment status Paid or Overdue)
 how often each value of a few factors ends up Overdue, and scores every
 Pending row from the values it carries:
 
@@ -14,10 +14,11 @@ province, payment frequency, product type and a premium band.
 
 Training is one grouped aggregation over the settled rows, exploded into
 (factor, value) pairs. The per-value counts hold one row per distinct value;
-they are written to the checkpoint folder, and the weights derived from
-them are counted and broadcast to the pending rows when the count allows
-(factor values are few, so a shuffle join on them would put every row of a
-province in one task). Beyond the limit the joins shuffle.
+they are written to the checkpoint folder, so that the planner knows their
+size when it joins the weights to the pending rows.
+
+Staging rows are learnt from and scored, not mart rows: the mart repeats a
+transaction for every version of its customer and policy.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paymart.operators.joins import fits_broadcast, lookup_join, materialize
+from paymart.operators.joins import materialize
 from paymart.schema import (
     CUSTOMER_ID,
     OVERDUE,
@@ -61,26 +62,26 @@ def _logit(p: Column) -> Column:
     return F.log(p / (F.lit(1.0) - p))
 
 
-def _with_band(mart: DataFrame) -> DataFrame:
-    return mart.withColumn("premium_band", premium_band(F.col(PREMIUM_AMOUNT)))
+def _with_band(transactions: DataFrame) -> DataFrame:
+    return transactions.withColumn("premium_band", premium_band(F.col(PREMIUM_AMOUNT)))
 
 
-def _settled(mart: DataFrame) -> DataFrame:
-    return _with_band(mart).where(F.col(PAYMENT_STATUS).isin(PAID, OVERDUE))
+def _settled(transactions: DataFrame) -> DataFrame:
+    return _with_band(transactions).where(F.col(PAYMENT_STATUS).isin(PAID, OVERDUE))
 
 
-def factor_counts(mart: DataFrame) -> DataFrame:
-    """Settled and overdue rows per factor and value, in one pass over the mart.
+def factor_counts(transactions: DataFrame) -> DataFrame:
+    """Settled and overdue rows per factor and value, in one pass over the transactions.
 
     Each settled row is exploded into its five (factor, value) pairs and all
     are counted by one grouped aggregation, partial on every map task, rather
-    than one aggregation (and one evaluation of the mart) per factor.
+    than one aggregation (and one evaluation of the transactions) per factor.
     """
     pairs = F.explode(
         F.array(*[F.struct(F.lit(f).alias("factor"), F.col(f).cast("string").alias("value")) for f in FACTORS])
     )
     return (
-        _settled(mart)
+        _settled(transactions)
         .select(pairs.alias("pair"), (F.col(PAYMENT_STATUS) == OVERDUE).cast("long").alias("_overdue"))
         .groupBy("pair.factor", "pair.value")
         .agg(F.count(F.lit(1)).alias("settled_rows"), F.sum("_overdue").alias("overdue_rows"))
@@ -116,21 +117,20 @@ def factor_weights(counts: DataFrame, base_rate: float, prior_rows: float = 20.0
     )
 
 
-def overdue_propensity_scores(mart: DataFrame, prior_rows: float = 20.0) -> DataFrame:
-    """Every Pending mart row with its probability of becoming Overdue.
+def overdue_propensity_scores(transactions: DataFrame, prior_rows: float = 20.0) -> DataFrame:
+    """Every Pending transaction row with its probability of becoming Overdue.
 
     Rows keep their identifying columns and factor values; ``overdue_score``
     is between 0 and 1, and ``top_factor`` names the factor that raises the
     score most (NULL when none raises it).
     """
-    counts = materialize(factor_counts(mart))
+    counts = materialize(factor_counts(transactions))
     base_rate = base_overdue_rate(counts)
     weights = factor_weights(counts, base_rate, prior_rows)
-    small = fits_broadcast(weights)
-    scored = _with_band(mart).where(F.col(PAYMENT_STATUS) == PENDING)
+    scored = _with_band(transactions).where(F.col(PAYMENT_STATUS) == PENDING)
     for f in FACTORS:
         w = weights.where(F.col("factor") == f).select(F.col("value").alias(f"_v_{f}"), F.col("weight").alias(f"_w_{f}"))
-        scored = lookup_join(scored, w, F.col(f).cast("string").eqNullSafe(F.col(f"_v_{f}")), "left", small)
+        scored = scored.join(w, F.col(f).cast("string").eqNullSafe(F.col(f"_v_{f}")), "left")
     shifts = [F.coalesce(F.col(f"_w_{f}"), F.lit(0.0)) for f in FACTORS]
     logit = reduce(lambda a, b: a + b, shifts, _logit(F.lit(float(base_rate))))
     top = F.greatest(*shifts)

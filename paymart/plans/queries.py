@@ -15,13 +15,13 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paymart.operators import cleaning, quality, reports, scoring, warehouse
+from paymart.operators import cleaning, quality, reports, review, scoring, warehouse
 from paymart.plans.analysis import run_analysis_reports
 from paymart.plans.cleaning import run_cleaning
 from paymart.plans.ledger import FeedLedger, load_all_batches
 from paymart.plans.refresh import refresh_feed_to_mart, staging_from_clean_csv
 from paymart.plans.warehouse import build_payment_warehouse as build_warehouse_tables
-from paymart.schema import STAGING_LAYER, STAGING_TABLE
+from paymart.schema import MART_LAYER, MART_TABLE, STAGING_LAYER, STAGING_TABLE, WAREHOUSE_LAYER
 from paymart.session import work_path
 from paymart.sources.catalog import publish_table
 from paymart.sources.tables import read_batches, read_feed, read_staging
@@ -33,6 +33,10 @@ def _output_root(spark: SparkSession, query: str, data_dir: str) -> str:
     return work_path(spark, query, key)
 
 
+def _published(spark: SparkSession, data_dir: str, rows: DataFrame, layer: str, name: str) -> DataFrame:
+    return publish_table(rows, _output_root(spark, "published", data_dir), layer, name)
+
+
 def _mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.mart_from_staging(read_staging(spark, data_dir))
 
@@ -147,22 +151,22 @@ def late_arrivals_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct customer and province pairs."""
-    return warehouse.dim_customer(read_staging(spark, data_dir))
+    return _published(spark, data_dir, warehouse.dim_customer(read_staging(spark, data_dir)), WAREHOUSE_LAYER, "dim_customer")
 
 
 def dim_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct policy attribute combinations."""
-    return warehouse.dim_policy(read_staging(spark, data_dir))
+    return _published(spark, data_dir, warehouse.dim_policy(read_staging(spark, data_dir)), WAREHOUSE_LAYER, "dim_policy")
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed dates with calendar parts."""
-    return warehouse.dim_date(read_staging(spark, data_dir))
+    return _published(spark, data_dir, warehouse.dim_date(read_staging(spark, data_dir)), WAREHOUSE_LAYER, "dim_date")
 
 
 def fact_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """One fact row per staging row."""
-    return warehouse.fact_transaction(read_staging(spark, data_dir))
+    return _published(spark, data_dir, warehouse.fact_transaction(read_staging(spark, data_dir)), WAREHOUSE_LAYER, "fact_transaction")
 
 
 def payment_priority(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,7 +176,7 @@ def payment_priority(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operations payment mart."""
-    return _mart(spark, data_dir)
+    return _published(spark, data_dir, _mart(spark, data_dir), MART_LAYER, MART_TABLE)
 
 
 def warehouse_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,7 +222,7 @@ def feed_to_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every landed file, sixteen per run, into clean staging; returns the staging rows."""
     ledger = FeedLedger(spark, _output_root(spark, "incremental_feed_load", data_dir))
-    load_all_batches(ledger, read_feed(spark, data_dir), read_batches(spark, data_dir), batches_per_run=16)
+    load_all_batches(ledger, read_feed(spark, data_dir), read_batches(spark, data_dir))
     return ledger.clean()
 
 
@@ -461,12 +465,13 @@ def approx_distinct_policies_by_province(spark: SparkSession, data_dir: str) ->
 
 def overdue_aging_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overdue rows and premium per province by age, as of the latest transaction date."""
-    return reports.overdue_aging_by_province(_mart(spark, data_dir))
+    latest = reports.latest_transaction_date(read_staging(spark, data_dir))
+    return reports.overdue_aging_by_province(_mart(spark, data_dir), latest)
 
 
 def overdue_propensity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pending mart rows scored by how likely they are to become overdue."""
-    return scoring.overdue_propensity_scores(_mart(spark, data_dir))
+    """Pending transactions scored by how likely they are to become overdue."""
+    return scoring.overdue_propensity_scores(read_staging(spark, data_dir))
 
 
 def analysis_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -474,3 +479,32 @@ def analysis_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _output_root(spark, "analysis_report_run", data_dir)
     build_warehouse_tables(read_staging(spark, data_dir), f"{root}/warehouse")
     return run_analysis_reports(spark, f"{root}/reports")
+
+
+# ---------------------------------------------------------------- review
+
+
+def dated_payment_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart with one customer and policy version per transaction day, published beside the payment mart."""
+    return _published(spark, data_dir, review.dated_payment_mart(read_staging(spark, data_dir)), MART_LAYER, "dated_payment_mart")
+
+
+def premium_outliers_by_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions whose premium lies far from their policy's usual premium."""
+    return review.premium_outliers_by_policy(read_staging(spark, data_dir))
+
+
+def double_billing_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Premiums that a policy was charged more than once on a day under different ids."""
+    return review.double_billing_suspects(read_staging(spark, data_dir))
+
+
+def missing_premium_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Policies with unbilled months or quarters between billed ones."""
+    return review.missing_premium_periods(read_staging(spark, data_dir))
+
+
+def apply_feed_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current state of every landed transaction, published to a staging table of its own."""
+    current = review.apply_feed_corrections(read_feed(spark, data_dir), read_batches(spark, data_dir))
+    return _published(spark, data_dir, current, STAGING_LAYER, "current_transactions")

@@ -1,17 +1,9 @@
-"""Structured Streaming jobs over landed premium files.
+"""Structured Streaming over landed premium files, with the same result as batch cleaning.
 
-Two cleaners with the same result as batch cleaning:
-
-``start_feed_cleaning_stream`` loads each micro-batch with batch operators
-into a ledger of seen ids (skew-safe within a micro-batch, no Python workers;
-each micro-batch scans the seen ids).
-
-``start_stateful_cleaning_stream`` keeps one flag per id in the streaming
-state store (work per micro-batch follows its own size however long the
-stream runs; all rows of one id in a micro-batch meet in one task).
+``start_feed_cleaning_stream`` loads each micro-batch with batch operators into a
+ledger of seen ids. ``landing`` delivers a feed table as files and streams it.
 """
 
 from paymart.streaming.feed_stream import FEED_SCHEMA, start_feed_cleaning_stream
-from paymart.streaming.stateful_clean import clean_stream, start_stateful_cleaning_stream
 
-__all__ = ["FEED_SCHEMA", "clean_stream", "start_feed_cleaning_stream", "start_stateful_cleaning_stream"]
+__all__ = ["FEED_SCHEMA", "start_feed_cleaning_stream"]

@@ -42,8 +42,7 @@ def _load_epoch(ledger: FeedLedger):
             return
         batch.persist()
         try:
-            batch_ids = [r[BATCH_ID] for r in batch.select(BATCH_ID).distinct().collect()]
-            ledger.load(batch, batch_ids, load_id=epoch_id)
+            ledger.load(batch, batch.select(BATCH_ID).distinct(), load_id=epoch_id)
         finally:
             batch.unpersist()
 

@@ -4,14 +4,12 @@ from __future__ import annotations
 
 import time
 
-import pytest
 from builders import feed_rows, land_batches
 
 from paymart.operators import cleaning
 from paymart.plans.ledger import FeedLedger
-from paymart.schema import BUSINESS_COLUMNS
 from paymart.streaming import start_feed_cleaning_stream
-from paymart.streaming.stateful_clean import start_stateful_cleaning_stream
+from paymart.streaming.landing import stream_clean_deliveries
 
 ROWS = [
     {"transaction_id": "1", "payment_status": None, "batch_id": 1, "line_no": 1},
@@ -32,22 +30,21 @@ def _ledger_stream(spark, landing, root):
     return lambda: FeedLedger(spark, f"{root}/ledger").clean()
 
 
-def _state_stream(spark, landing, root):
-    query = start_stateful_cleaning_stream(spark, landing, f"{root}/out", f"{root}/checkpoint", files_per_trigger=1)
-    query.awaitTermination()
-    return lambda: spark.read.parquet(f"{root}/out").select(*BUSINESS_COLUMNS)
-
-
-@pytest.mark.parametrize("run", [_ledger_stream, _state_stream], ids=["ledger", "state_store"])
-def test_stream_equals_batch_clean_and_restarts_exactly(spark, scratch, run):
+def test_stream_equals_batch_clean_and_restarts_exactly(spark, scratch):
     feed = feed_rows(spark, ROWS)
     want = sorted(tuple(r) for r in cleaning.clean_transactions(feed).collect())
     assert [r[0] for r in want] == [2, 3, 4]
     landing = f"{scratch}/landing"
     start = time.time() - 1000
     land_batches(feed, landing, [1, 2], start)
-    run(spark, landing, scratch)
+    _ledger_stream(spark, landing, scratch)
     land_batches(feed, landing, [3], start + 100)
-    result = run(spark, landing, scratch)
+    result = _ledger_stream(spark, landing, scratch)
     got = sorted(tuple(r) for r in result().collect())
     assert got == want
+
+
+def test_deliveries_are_cleaned_in_order(spark, scratch):
+    feed = feed_rows(spark, ROWS)
+    want = sorted(tuple(r) for r in cleaning.clean_transactions(feed).collect())
+    assert sorted(tuple(r) for r in stream_clean_deliveries(feed, scratch).collect()) == want
