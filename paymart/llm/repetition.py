@@ -116,7 +116,7 @@ def longest_repeats(group: np.ndarray, token: np.ndarray, end: np.ndarray) -> np
     reach = np.zeros(size, np.int64)
     if not size:
         return reach
-    levels = _suffix_ranks(mixed(token) ^ mixed(group.astype(np.uint64) + np.uint64(1)), end)
+    levels = suffix_ranks(mixed(token) ^ mixed(group.astype(np.uint64) + np.uint64(1)), end)
     order = np.argsort(levels[-1], kind="stable")
     left, right = order[:-1], order[1:]
     alike = levels[0][left] == levels[0][right]
@@ -133,17 +133,18 @@ def longest_repeats(group: np.ndarray, token: np.ndarray, end: np.ndarray) -> np
     return reach
 
 
-def _suffix_ranks(key: np.ndarray, end: np.ndarray) -> list[np.ndarray]:
-    """Ranks of all suffixes by their first 1, 2, 4, ... tokens; the last level ranks them fully.
+def suffix_ranks(key: np.ndarray, end: np.ndarray, width: int = 1, enough: int = 1 << 62) -> list[np.ndarray]:
+    """Ranks of all suffixes by their first 1, 2, 4, ... times ``width`` tokens, until that is ``enough``.
 
-    Tied suffixes have the rank of their first place, so that only ties are
+    ``key`` stands for the first ``width`` tokens from each position. Tied
+    suffixes have the rank of their first place, so that only ties are
     sorted again. Suffixes that are equal to their ends stay tied.
     """
     size = len(key)
     order = np.argsort(key)
     rank, tied = _ranked(order, key[order], np.zeros(size, np.int64), size)
-    levels, width = [rank], 1
-    while len(tied):
+    levels = [rank]
+    while len(tied) and width < enough:
         ahead = tied + width
         inside = ahead < end[tied]
         if not inside.any():
