@@ -8,8 +8,9 @@ distance. Each repetition walks anew and keys a window by a few sampled places o
 the output. Document windows that share a key with a window of an item are then
 verified by exact edit distance to the whole item.
 
-Documents are read at every ``STRIDE``-th word, items at every word, so some pair of
-windows always starts at the same place of a passage.
+Items are read at every word. Documents may be read at every few words where items
+are longer than a window by as much: some pair of windows still starts at the same
+place of a passage. Short items have few windows, so they get more repetitions.
 """
 
 from __future__ import annotations
@@ -26,9 +27,8 @@ from paymart.llm.text_arrays import Words, mixed, slices, words
 
 SIMILARITY = 0.8
 MIN_WORDS = 5
-WINDOWS = (5, 8, 12)
-STRIDE = 4
-REPEATS = 6
+#: Words of a window, and for items of at least so many words: steps between document windows, repetitions.
+WINDOWS = ((5, 5, 1, 24), (8, 8, 1, 24), (12, 15, 4, 6))
 SAMPLES = 4
 BLOCK_BYTES = 16 << 20
 _FILTER_BITS = 22
@@ -65,12 +65,14 @@ class ItemIndex:
         found = words(texts, _MARKS)
         self.tokens, self.first = found.hashes, found.first
         length = np.diff(found.first)
-        self.sizes = [s for s, after in zip(WINDOWS, [*WINDOWS[1:], 1 << 60]) if ((length >= s) & (length < after)).any()]
-        keys, place = [], []
-        for size, after in zip(WINDOWS, [*WINDOWS[1:], 1 << 60]):
+        longer = [shortest for _, shortest, _, _ in WINDOWS[1:]] + [1 << 60]
+        self.sizes, keys, place = [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for (size, shortest, stride, repeats), after in zip(WINDOWS, longer):
             starts = _window_starts(found, size, 1)
-            starts = starts[(length[found.text[starts]] >= size) & (length[found.text[starts]] < after)]
-            for repeat in range(REPEATS):
+            starts = starts[(length[found.text[starts]] >= shortest) & (length[found.text[starts]] < after)]
+            if len(starts):
+                self.sizes.append((size, stride, repeats))
+            for repeat in range(repeats if len(starts) else 0):
                 keys.append(_walk(self.tokens, starts, size, repeat))
                 place.append(starts)
         keys, place = np.concatenate(keys), np.concatenate(place)
@@ -82,9 +84,9 @@ class ItemIndex:
     def candidates(self, found: Words, tokens: np.ndarray) -> np.ndarray:
         """Rows of an item, the text that may hold it, and the word at which it would start there."""
         rows = [np.zeros((0, 3), np.int64)]
-        for size in self.sizes:
-            windows = _window_starts(found, size, STRIDE)
-            for repeat in range(REPEATS if len(windows) else 0):
+        for size, stride, repeats in self.sizes:
+            windows = _window_starts(found, size, stride)
+            for repeat in range(repeats if len(windows) else 0):
                 keys = _walk(tokens, windows, size, repeat)
                 likely = np.flatnonzero(self.seen[keys >> np.uint64(64 - _FILTER_BITS)])
                 low = np.searchsorted(self.keys, keys[likely], "left")
