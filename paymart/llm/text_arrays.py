@@ -63,6 +63,7 @@ _POWERS = PerProcess()
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """At least ``size`` powers of an odd number modulo 2**64, and their inverses."""
     if not _POWERS or len(_POWERS[0]) < size:
+        size = -(-size >> 20) << 20
         for place, base in enumerate((_BASE, pow(_BASE, -1, 2**64))):
             each = np.full(size, base, np.uint64)
             each[0] = 1
@@ -72,8 +73,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes of each span; equal bytes have equal hashes wherever they stand."""
-    size = 1 << max(22, int(len(data)).bit_length())
-    powers, inverses = _powers(size)
+    powers, inverses = _powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_CODE[data] * powers[: len(data)], out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * inverses[starts])
@@ -81,7 +81,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 
 def window_hashes(data: np.ndarray, size: int) -> np.ndarray:
     """The hash, as ``span_hashes`` gives it, of every string of ``size`` bytes."""
-    powers, inverses = _powers(1 << max(22, int(len(data)).bit_length()))
+    powers, inverses = _powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_CODE[data] * powers[: len(data)], out=sums[1:])
     return mixed((sums[size:] - sums[:-size]) * inverses[: len(data) + 1 - size])

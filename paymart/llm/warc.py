@@ -27,7 +27,7 @@ from paymart.llm.ranges import with_ranges
 from paymart.llm.storage import CommittedFile, new_folder, opened
 
 FILE_BYTES = 256 << 20
-RANGE_BYTES = 1 << 30
+RANGE_BYTES = 128 << 20
 REVISIT_BYTES = 0
 DATE = "1970-01-01T00:00:00Z"
 MANIFEST = "file string, records long, bytes long, sha1 string, first_key string, last_key string"
@@ -85,15 +85,17 @@ def write_archives(
     first = rows.filter(F.octet_length("payload") >= revisit_bytes).groupBy("digest")
     first = first.agg(F.max("key").alias("holder"), F.count("*").alias("n")).filter("n > 1").drop("n")
     rows, ranges = with_ranges(rows, "key", F.octet_length("payload"), range_bytes)
-    rows = rows.join(first, "digest", "left").withColumn("refers_to", F.when(~F.col("key").eqNullSafe(F.col("holder")), F.col("holder")))
-    rows = rows.select("range", "key", "url", "payload", "refers_to", "digest")
-    ordered = rows.repartition(ranges, "range").sortWithinPartitions("range", "key", "digest", "url")
+    other = rows.select("range", "key", "digest").join(first, "digest").filter(~F.col("key").eqNullSafe(F.col("holder")))
+    # Payloads are shuffled once: what a page refers to travels as a row of its own, which sorts before the page.
+    notes = other.select("range", "key", "digest", F.col("holder").alias("refers_to")).distinct()
+    ordered = rows.unionByName(notes, allowMissingColumns=True).repartition(ranges, "range")
+    ordered = ordered.sortWithinPartitions("range", "key", F.col("payload").isNotNull(), "digest", "url")
     ordered = ordered.withColumns({name: F.col(name).cast("string") for name in ("key", "refers_to")})
     folder = folder or new_folder(spark, "warc")
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file = entry = sha1 = None
-        done = []
+        file = entry = sha1 = noted = None
+        done, holders = [], {}
 
         def close():
             if file:
@@ -101,10 +103,15 @@ def write_archives(
                 done.append(entry | {"bytes": file.size, "sha1": sha1.hexdigest()})
 
         for batch in batches:
-            columns = [batch.column(name) for name in ("range", "key", "url", "payload", "refers_to")]
+            columns = [batch.column(name) for name in ("range", "key", "url", "payload", "refers_to", "digest")]
             for row in zip(*columns):
-                part, key, url, payload, refers_to = (value.as_py() for value in row)
-                record = page_record(key, url, payload, refers_to)
+                part, key, url, payload, refers_to, digest = (value.as_py() for value in row)
+                if (part, key) != noted:
+                    noted, holders = (part, key), {}
+                if payload is None:
+                    holders[digest] = refers_to
+                    continue
+                record = page_record(key, url, payload, holders.get(digest))
                 new_range = entry is None or entry["range"] != part
                 if new_range or file.size + len(record) > file_bytes:
                     close()
