@@ -5,7 +5,7 @@ parts of ``PART`` bytes, the one with the least hash. Equal strings have equal a
 neighbouring strings mostly share theirs, so a text falls into overlapping
 stretches with one anchor each. Stretches whose anchor occurs once repeat nothing.
 Of the others, equal ones are counted and kept once. The different stretches of an
-anchor are sorted by all their suffixes; common prefixes of neighbours in that
+anchor are sorted by all their suffixes, by induction; common prefixes of neighbours in that
 order tell which strings occur again. The repeated spans of every stretch go back
 to all texts that hold it.
 """
@@ -20,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paymart.llm.repetition import suffix_ranks
+from paymart.llm.induced_sort import sorted_suffixes
 from paymart.llm.storage import stored
-from paymart.llm.text_arrays import mixed, slices, span_hashes, text_bytes, window_hashes
+from paymart.llm.text_arrays import slices, span_hashes, text_bytes, window_hashes
 
 LENGTH = 200
 PART = 64
@@ -54,35 +54,25 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH, part:
     return text[new], starts[new], starts[last] + length, hashes[anchor[starts[new]]].view(np.int64)
 
 
-def repeated_starts(data: np.ndarray, group: np.ndarray, end: np.ndarray, length: int) -> np.ndarray:
-    """Where strings of ``length`` bytes start that also start elsewhere in their group.
+def repeated_starts(data: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    """Where strings of ``length`` bytes start that also start elsewhere.
 
-    Suffixes are sorted by their first ``length`` bytes or more, eight at a
-    time if that divides the length. Those that hold a whole string are
-    compared with the next one in order, by the ranks of their parts.
+    ``data`` holds texts end to end, each closed by a byte at one of ``ends``. A string occurs again if its
+    suffix shares that much with a neighbour in the order of all suffixes.
     """
-    width = 8 if length % 8 == 0 else 1
-    words = np.append(data, np.zeros(width - 1, np.uint8)).astype(np.uint64)
-    packed = sum(words[i : i + len(data)] << np.uint64(8 * i) for i in range(width))
-    levels = suffix_ranks(mixed(packed) ^ mixed(group.astype(np.uint64) + np.uint64(1)), end, width, length)
-    order = np.argsort(levels[-1], kind="stable")
-    order = order[order + length <= end[order]]
-    left, right = order[:-1], order[1:]
-    same, rest, done = np.ones(len(left), bool), length // width, 0
-    for level in range(len(levels) - 1, -1, -1):
-        while rest >= 1 << level:
-            same &= levels[level][left + done] == levels[level][right + done]
-            rest, done = rest - (1 << level), done + (width << level)
-    return np.unique(np.concatenate([left[same], right[same]]))
-
-
-def _repeated_spans(strings: list[bytes], group: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Spans of each string covered by strings of ``length`` bytes that its group repeats: string, start, end."""
+    order, shared = sorted_suffixes(data, ends, length)
+    same = np.flatnonzero(shared >= length)
+    starts = np.unique(np.concatenate([order[same - 1], order[same]]))
+    starts = starts[starts < len(data)]
+    return starts[starts + length <= ends[np.searchsorted(ends, starts)]]
+
+
+def _repeated_spans(strings: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Spans of each string covered by strings of ``length`` bytes that occur again: string, start, end."""
     size = np.fromiter(map(len, strings), np.int64, len(strings))
-    ends = np.cumsum(size)
-    data = np.frombuffer(b"".join(strings), np.uint8)
-    starts = repeated_starts(data, np.repeat(group, size), np.repeat(ends, size), length)
-    string = np.searchsorted(ends, starts, side="right")
+    ends = np.cumsum(size + 1) - 1
+    starts = repeated_starts(np.frombuffer(b"\0".join([*strings, b""]), np.uint8), ends, length)
+    string = np.searchsorted(ends, starts)
     new = np.flatnonzero(np.concatenate([[True], (np.diff(starts) > length) | (np.diff(string) > 0)])[: len(starts)])
     last = np.append(new[1:], len(starts))[: len(new)] - 1
     before = (ends - size)[string[new]]
@@ -139,7 +129,7 @@ def remove_repeated_strings(
     def found(waiting: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
         anchor, whole, strings = zip(*waiting)
         anchor, whole = np.array(anchor), np.array(whole)
-        string, start, end = _repeated_spans(list(strings), anchor, length)
+        string, start, end = _repeated_spans(list(strings), length)
         return pa.RecordBatch.from_arrays([pa.array(c) for c in (anchor[string], whole[string], start, end)], names=["anchor", "whole", "from", "to"])
 
     partial = ordered.mapInArrow(sort, "anchor long, whole long, from long, to long")

@@ -79,6 +79,14 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mixed((sums[ends] - sums[starts]) * inverses[starts])
 
 
+def coded_span_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Like ``span_hashes``, for small whole numbers instead of bytes."""
+    powers, inverses = _powers(len(symbols) + 1)
+    sums = np.zeros(len(symbols) + 1, np.uint64)
+    np.cumsum(mixed(np.arange(1, 1 << 10, dtype=np.uint64))[symbols] * powers[: len(symbols)], out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * inverses[starts])
+
+
 def window_hashes(data: np.ndarray, size: int) -> np.ndarray:
     """The hash, as ``span_hashes`` gives it, of every string of ``size`` bytes."""
     powers, inverses = _powers(len(data) + 1)
