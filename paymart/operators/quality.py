@@ -202,14 +202,19 @@ def warehouse_checks(star: Star) -> dict[str, DataFrame]:
     }
 
 
-def _violation_count(name: str, result: DataFrame) -> DataFrame:
-    """One row with the check's violation count."""
-    if name == "fact_missing_values":
-        total = reduce(lambda a, b: a + b, [F.coalesce(F.col(c), F.lit(0)) for c in result.columns])
-        return result.select(total.cast("long").alias("violations"))
-    if name == "layer_reconciliation":
-        return result.select(F.abs(F.col("difference")).cast("long").alias("violations"))
-    return result.agg(F.count(F.lit(1)).cast("long").alias("violations"))
+def _fact_column_violations(fact: DataFrame) -> DataFrame:
+    """Violations of the three checks on single fact columns, from one scan."""
+    nulls = reduce(lambda a, b: a + b, [F.count_if(F.col(c).isNull()) for c in FACT_COLUMNS])
+    by_status = fact.groupBy(PAYMENT_STATUS).agg(
+        nulls.alias("nulls"), F.count_if(F.col(PREMIUM_AMOUNT) <= 0).alias("nonpositive")
+    )
+    counts = {
+        "fact_missing_values": F.sum("nulls"),
+        "nonpositive_premiums": F.sum("nonpositive"),
+        "unexpected_payment_statuses": F.count_if(~F.col(PAYMENT_STATUS).isin(PAYMENT_STATUSES)),
+    }
+    one = by_status.agg(*[F.coalesce(count, F.lit(0)).cast("long").alias(name) for name, count in counts.items()])
+    return one.unpivot([], list(counts), "check_name", "violations")
 
 
 def quality_check_summary(star: Star) -> DataFrame:
@@ -219,13 +224,18 @@ def quality_check_summary(star: Star) -> DataFrame:
     of its counts) and the reconciliation (the absolute staging-fact gap),
     which therefore needs no mart.
     """
-    checks = warehouse_checks(star) | {"layer_reconciliation": source_reconciliation(star.staging, star.fact)}
-    parts = [
-        _violation_count(name, result).select(F.lit(name).alias("check_name"), "violations")
-        for name, result in checks.items()
+    columns = _fact_column_violations(star.fact)
+    gap = source_reconciliation(star.staging, star.fact).select(
+        F.lit("layer_reconciliation").alias("check_name"), F.abs("difference").cast("long").alias("violations")
+    )
+    returned = [
+        check.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(name).alias("check_name"), "violations")
+        for name, check in warehouse_checks(star).items()
+        if name.startswith(("duplicate_", "orphan_"))
     ]
-    summary = reduce(DataFrame.unionByName, parts)
-    return summary.select("check_name", "violations", (F.col("violations") == 0).alias("passed"))
+    summary = reduce(DataFrame.unionByName, [*returned, columns, gap])
+    place = F.array_position(F.array(*map(F.lit, CHECK_NAMES)), F.col("check_name"))
+    return summary.orderBy(place).select("check_name", "violations", (F.col("violations") == 0).alias("passed"))
 
 
 def staging_vs_feed_reconciliation(clean: DataFrame, staging: DataFrame) -> DataFrame:

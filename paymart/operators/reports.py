@@ -43,14 +43,21 @@ from paymart.schema import (
     TRANSACTION_ID,
 )
 
+#: Marks a roll-up of the mart: how many mart rows each of its rows stands for.
+MART_ROWS = "mart_rows"
 
 
 def _premium() -> Column:
     return F.col(PREMIUM_AMOUNT)
 
 
-def _rows() -> Column:
-    return F.count(F.lit(1))
+def _is_rolled(mart: DataFrame | None) -> bool:
+    return mart is not None and MART_ROWS in mart.columns
+
+
+def _rows(mart: DataFrame | None = None) -> Column:
+    """Mart rows; those that the groups stand for if ``mart`` is a roll-up."""
+    return F.coalesce(F.sum(MART_ROWS), F.lit(0)) if _is_rolled(mart) else F.count(F.lit(1))
 
 
 # ---------------------------------------------------------------- helpers
@@ -60,23 +67,25 @@ def _is(column: str, value: str) -> Column:
     return F.col(column) == value
 
 
-def _count_where(condition: Column) -> Column:
-    """Rows meeting ``condition``, as a sum of ones (NULL on an empty input)."""
-    return F.sum(F.when(condition, 1).otherwise(0)).cast("long")
+def _count_where(condition: Column, mart: DataFrame | None = None) -> Column:
+    """Mart rows meeting ``condition``, as a sum (NULL on an empty input)."""
+    return F.sum(F.when(condition, F.col(MART_ROWS) if _is_rolled(mart) else 1).otherwise(0)).cast("long")
 
 
-def money_measures(*names: str) -> list[Column]:
+def money_measures(*names: str, mart: DataFrame | None = None) -> list[Column]:
     """Exact grouped measures, named for what the rounded report columns need.
 
     ``_sum`` is the exact decimal sum, ``_n`` the non-NULL premium count,
-    ``_min``/``_max`` the extremes; ``transaction_count`` counts rows.
+    ``_min``/``_max`` the extremes; ``transaction_count`` counts rows. Pass
+    ``mart`` where it may be a roll-up.
     """
+    rolled = _is_rolled(mart)
     known = {
-        "transaction_count": _rows().alias("transaction_count"),
+        "transaction_count": _rows(mart).alias("transaction_count"),
         "_sum": F.sum(_premium()).cast(MONEY_SUM).alias("_sum"),
-        "_n": F.count(_premium()).alias("_n"),
-        "_min": F.min(_premium()).alias("_min"),
-        "_max": F.max(_premium()).alias("_max"),
+        "_n": (F.sum("premium_count") if rolled else F.count(_premium())).alias("_n"),
+        "_min": F.min("premium_min" if rolled else PREMIUM_AMOUNT).alias("_min"),
+        "_max": F.max("premium_max" if rolled else PREMIUM_AMOUNT).alias("_max"),
     }
     return [known[n] for n in names]
 
@@ -103,7 +112,7 @@ def _priority_rank(column: str = "payment_priority") -> Column:
 def grouped_premium_summary(mart: DataFrame, keys: list[str], with_extremes: bool = False) -> DataFrame:
     """Count, rounded total and rounded average premium per group of ``keys``."""
     measures = ["transaction_count", "_sum", "_n"] + (["_min", "_max"] if with_extremes else [])
-    grouped = mart.groupBy(*keys).agg(*money_measures(*measures))
+    grouped = mart.groupBy(*keys).agg(*money_measures(*measures, mart=mart))
     cols = [*keys, "transaction_count", _total(), _average()]
     if with_extremes:
         cols += [
@@ -165,10 +174,32 @@ def mart_priority_cases(mart: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- analysis reports
 
+#: The columns that the grouped analysis reports tell rows apart by.
+REPORT_DIMENSIONS = [
+    PROVINCE, PRODUCT_TYPE, PAYMENT_STATUS, POLICY_STATUS, PAYMENT_FREQUENCY, "payment_priority", "year", "month"
+]
+
+
+def premium_rollup(mart: DataFrame) -> DataFrame:
+    """The mart summed up per combination of all report dimensions.
+
+    Every grouped analysis report takes this in place of the mart and gives the
+    same result, so that a run of many reports scans the mart once.
+    ``premium_amount`` holds exact sums.
+    """
+    return mart.groupBy(*REPORT_DIMENSIONS).agg(
+        _rows().alias(MART_ROWS),
+        F.sum(_premium()).cast(MONEY_SUM).alias("_premium"),
+        F.count(_premium()).alias("premium_count"),
+        F.min(_premium()).alias("premium_min"),
+        F.max(_premium()).alias("premium_max"),
+    ).withColumnRenamed("_premium", PREMIUM_AMOUNT)
+
+
 
 def portfolio_summary(mart: DataFrame) -> DataFrame:
     """Row count, total, average, minimum and maximum premium over the whole mart."""
-    grouped = mart.agg(*money_measures("transaction_count", "_sum", "_n", "_min", "_max"))
+    grouped = mart.agg(*money_measures("transaction_count", "_sum", "_n", "_min", "_max", mart=mart))
     return grouped.select(
         F.col("transaction_count").alias("total_transactions"),
         _total(),
@@ -180,7 +211,7 @@ def portfolio_summary(mart: DataFrame) -> DataFrame:
 
 def payment_status_summary(mart: DataFrame) -> DataFrame:
     """Count, premium and share of rows per payment status, largest total first."""
-    grouped = mart.groupBy(PAYMENT_STATUS).agg(*money_measures("transaction_count", "_sum"))
+    grouped = mart.groupBy(PAYMENT_STATUS).agg(*money_measures("transaction_count", "_sum", mart=mart))
     return grouped.select(
         PAYMENT_STATUS,
         "transaction_count",
@@ -203,7 +234,7 @@ def overdue_by_province(mart: DataFrame) -> DataFrame:
     grouped = (
         mart.where(_is(PAYMENT_STATUS, OVERDUE))
         .groupBy(PROVINCE)
-        .agg(_rows().alias("overdue_transactions"), F.sum(_premium()).cast(MONEY_SUM).alias("_sum"))
+        .agg(_rows(mart).alias("overdue_transactions"), F.sum(_premium()).cast(MONEY_SUM).alias("_sum"))
     )
     return grouped.select(
         PROVINCE,
@@ -222,7 +253,7 @@ def product_performance(mart: DataFrame) -> DataFrame:
 
 def payment_status_by_product(mart: DataFrame) -> DataFrame:
     """Count and premium per product type and payment status."""
-    grouped = mart.groupBy(PRODUCT_TYPE, PAYMENT_STATUS).agg(*money_measures("transaction_count", "_sum"))
+    grouped = mart.groupBy(PRODUCT_TYPE, PAYMENT_STATUS).agg(*money_measures("transaction_count", "_sum", mart=mart))
     return grouped.select(PRODUCT_TYPE, PAYMENT_STATUS, "transaction_count", _total()).orderBy(
         F.col(PRODUCT_TYPE).asc_nulls_last(), F.col("total_premium").desc_nulls_last(), *_asc_last(PAYMENT_STATUS)
     )
@@ -266,7 +297,7 @@ def premium_by_month(mart: DataFrame) -> DataFrame:
 
 def payment_status_by_month(mart: DataFrame) -> DataFrame:
     """Count and premium per calendar month and payment status, in time order."""
-    grouped = mart.groupBy("year", "month", PAYMENT_STATUS).agg(*money_measures("transaction_count", "_sum"))
+    grouped = mart.groupBy("year", "month", PAYMENT_STATUS).agg(*money_measures("transaction_count", "_sum", mart=mart))
     return grouped.select("year", "month", PAYMENT_STATUS, "transaction_count", _total()).orderBy(
         *_asc_last("year", "month", PAYMENT_STATUS)
     )
@@ -288,8 +319,8 @@ def payment_frequency_summary(mart: DataFrame) -> DataFrame:
 
 def _overdue_rate(mart: DataFrame, key: str) -> DataFrame:
     grouped = mart.groupBy(key).agg(
-        _rows().alias("total_transactions"),
-        _count_where(_is(PAYMENT_STATUS, OVERDUE)).alias("overdue_transactions"),
+        _rows(mart).alias("total_transactions"),
+        _count_where(_is(PAYMENT_STATUS, OVERDUE), mart).alias("overdue_transactions"),
     )
     return grouped.select(
         key,
@@ -318,12 +349,12 @@ def executive_kpis(mart: DataFrame) -> DataFrame:
         return F.coalesce(F.sum(F.when(_is(PAYMENT_STATUS, status), _premium())), F.lit(0)).cast(MONEY_SUM)
 
     grouped = mart.agg(
-        *money_measures("transaction_count", "_sum", "_n"),
+        *money_measures("transaction_count", "_sum", "_n", mart=mart),
         premium_if(PAID).alias("_paid"),
         premium_if(OVERDUE).alias("_overdue"),
         premium_if(PENDING).alias("_pending"),
-        F.count_if(_is("payment_priority", HIGH)).alias("high_priority_transactions"),
-        _count_where(_is(PAYMENT_STATUS, PAID)).alias("_paid_rows"),
+        F.coalesce(_count_where(_is("payment_priority", HIGH), mart), F.lit(0)).alias("high_priority_transactions"),
+        _count_where(_is(PAYMENT_STATUS, PAID), mart).alias("_paid_rows"),
     )
     return grouped.select(
         F.col("transaction_count").alias("total_transactions"),

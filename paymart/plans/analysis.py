@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paymart.operators import quality, reports
+from paymart.operators.joins import materialize
 from paymart.plans.concurrent import run_concurrently
 from paymart.sources.catalog import ensure_layers, publish_table
 
@@ -13,28 +14,32 @@ REPORTS_LAYER = "reports"
 
 
 def analysis_results(mart: DataFrame, staging: DataFrame, fact: DataFrame) -> dict[str, DataFrame]:
-    """The twenty analysis reports, by name, in their usual order."""
+    """The twenty analysis reports, by name, in their usual order.
+
+    The grouped ones are computed from one stored roll-up of the mart.
+    """
+    rolled = materialize(reports.premium_rollup(mart))
     return {
-        "portfolio_summary": reports.portfolio_summary(mart),
-        "payment_status_summary": reports.payment_status_summary(mart),
-        "premium_by_province": reports.premium_by_province(mart),
-        "overdue_by_province": reports.overdue_by_province(mart),
-        "product_performance": reports.product_performance(mart),
-        "payment_status_by_product": reports.payment_status_by_product(mart),
-        "policy_status_summary": reports.policy_status_summary(mart),
-        "payment_priority_summary": reports.payment_priority_summary(mart),
+        "portfolio_summary": reports.portfolio_summary(rolled),
+        "payment_status_summary": reports.payment_status_summary(rolled),
+        "premium_by_province": reports.premium_by_province(rolled),
+        "overdue_by_province": reports.overdue_by_province(rolled),
+        "product_performance": reports.product_performance(rolled),
+        "payment_status_by_product": reports.payment_status_by_product(rolled),
+        "policy_status_summary": reports.policy_status_summary(rolled),
+        "payment_priority_summary": reports.payment_priority_summary(rolled),
         "high_priority_transactions": reports.high_priority_transactions(mart),
-        "premium_by_month": reports.premium_by_month(mart),
-        "payment_status_by_month": reports.payment_status_by_month(mart),
-        "province_product_performance": reports.province_product_performance(mart),
-        "payment_frequency_summary": reports.payment_frequency_summary(mart),
-        "overdue_rate_by_province": reports.overdue_rate_by_province(mart),
-        "overdue_rate_by_product": reports.overdue_rate_by_product(mart),
+        "premium_by_month": reports.premium_by_month(rolled),
+        "payment_status_by_month": reports.payment_status_by_month(rolled),
+        "province_product_performance": reports.province_product_performance(rolled),
+        "payment_frequency_summary": reports.payment_frequency_summary(rolled),
+        "overdue_rate_by_province": reports.overdue_rate_by_province(rolled),
+        "overdue_rate_by_product": reports.overdue_rate_by_product(rolled),
         "mart_duplicate_transactions": quality.mart_duplicate_transactions(mart),
         "mart_missing_values": quality.mart_missing_values(mart),
         "mart_negative_premiums": quality.mart_negative_premiums(mart),
         "source_reconciliation": quality.source_reconciliation(staging, fact),
-        "executive_kpis": reports.executive_kpis(mart),
+        "executive_kpis": reports.executive_kpis(rolled),
     }
 
 

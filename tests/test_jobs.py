@@ -7,7 +7,8 @@ import os
 from builders import feed_rows, staging_rows
 from pyspark.sql import functions as F
 
-from paymart.operators import cleaning, warehouse
+from paymart.operators import cleaning, quality, reports, warehouse
+from paymart.plans.analysis import run_analysis_reports
 from paymart.plans.cleaning import run_cleaning
 from paymart.plans.ledger import FeedLedger, load_all_batches, load_next_batches
 from paymart.plans.refresh import refresh_feed_to_mart, staging_from_clean_csv
@@ -172,3 +173,22 @@ def test_cleaning_raw_csv_files_takes_files_in_delivery_order(spark, scratch):
     report = run.report.first()
     profile = run.profile.first()
     assert (profile.rows_received, profile.duplicate_ids, report.rows_removed, report.rows_written) == (7, 2, 2, 3)
+
+
+def test_every_published_analysis_report_equals_its_single_query(spark, scratch, sf_small):
+    build = build_payment_warehouse(spark.read.parquet(f"{sf_small}/premium_staging.parquet"), scratch)
+    summary = run_analysis_reports(spark, scratch).collect()
+    star = build.star
+    for row in summary:
+        report = getattr(reports, row.report_name, None) or getattr(quality, row.report_name)
+        single = report(star.staging, star.fact) if row.report_name == "source_reconciliation" else report(star.mart)
+        published = spark.table(row.table_name)
+        assert published.dtypes == single.dtypes, row.report_name
+        assert _rows(published) == _rows(single), row.report_name
+    assert len(summary) == 20
+
+
+def test_reports_over_a_rolled_up_empty_mart(spark):
+    mart = warehouse.mart_from_staging(staging_rows(spark, []))
+    for report in (reports.executive_kpis, reports.portfolio_summary, reports.premium_by_province):
+        assert _rows(report(reports.premium_rollup(mart))) == _rows(report(mart))
