@@ -272,7 +272,7 @@ def payment_priority_summary(mart: DataFrame) -> DataFrame:
 
 
 def high_priority_transactions(mart: DataFrame) -> DataFrame:
-    """Every HIGH-priority mart row, largest rounded premium first."""
+    """Every HIGH-priority mart row, largest rounded premium first, ties in order of the other columns."""
     return (
         mart.where(_is("payment_priority", HIGH))
         .select(
@@ -286,7 +286,12 @@ def high_priority_transactions(mart: DataFrame) -> DataFrame:
             round_amount(_premium()).alias(PREMIUM_AMOUNT),
             "payment_priority",
         )
-        .orderBy(F.col(PREMIUM_AMOUNT).desc_nulls_last(), *_asc_last(TRANSACTION_ID))
+        .orderBy(
+            F.col(PREMIUM_AMOUNT).desc_nulls_last(),
+            *_asc_last(
+                TRANSACTION_ID, CUSTOMER_ID, POLICY_ID, PROVINCE, PRODUCT_TYPE, POLICY_STATUS, PAYMENT_STATUS
+            ),
+        )
     )
 
 

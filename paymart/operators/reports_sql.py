@@ -110,7 +110,9 @@ HIGH_PRIORITY_TRANSACTIONS = with_star(
 SELECT transaction_id, customer_id, policy_id, province, product_type, policy_status, payment_status,
        {rounded('premium_amount')} AS premium_amount, payment_priority
 FROM mart WHERE payment_priority = 'HIGH'
-ORDER BY premium_amount DESC NULLS LAST, transaction_id ASC NULLS LAST
+ORDER BY premium_amount DESC NULLS LAST, transaction_id ASC NULLS LAST, customer_id ASC NULLS LAST,
+         policy_id ASC NULLS LAST, province ASC NULLS LAST, product_type ASC NULLS LAST,
+         policy_status ASC NULLS LAST, payment_status ASC NULLS LAST
 """
 )
 
