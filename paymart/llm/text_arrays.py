@@ -15,8 +15,8 @@ import pyarrow as pa
 
 SLICE_BYTES = 4 << 20
 _BASE = 0x9E3779B97F4A7C15
-_BLANK = np.zeros(256, bool)
-_BLANK[[0x20, *range(0x09, 0x0E)]] = True
+BLANK = np.zeros(256, bool)
+BLANK[[0x20, *range(0x09, 0x0E)]] = True
 _CODE = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -117,7 +117,7 @@ class Words:
         return span_hashes(self.data, self.starts, self.ends)
 
 
-def words(texts: pa.Array, blank: np.ndarray = _BLANK) -> Words:
+def words(texts: pa.Array, blank: np.ndarray = BLANK) -> Words:
     """Find the words of every text. ``blank`` marks the byte values that separate words."""
     data, offsets = text_bytes(texts)
     gap = blank[data]

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paymart.llm.storage import CommittedFile, new_folder, opened
-from paymart.llm.text_arrays import Words, mixed, slices, span_hashes, words
+from paymart.llm.text_arrays import BLANK, Words, mixed, slices, span_hashes, words
 
 SEQUENCE_TOKENS = 1024
 SHARD_SEQUENCES = 16_384
@@ -78,7 +78,7 @@ class Tokenizer:
     def _encoded(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Token ids of distinct pieces, how many each has, and which depend on what follows them."""
         raw = data.tobytes()
-        blank = np.isin(np.append(data, np.zeros(2, np.uint8)), [9, 10, 11, 12, 13, 32])
+        blank = BLANK[np.append(data, np.zeros(2, np.uint8))]
         final = data[np.maximum(ends - 1, 0)] if len(data) else np.zeros(len(ends), np.uint8)
         alone = (blank[starts] & blank[starts + 1]) | blank[np.maximum(ends - 1, 0)] | (starts == ends)
         open_end = np.zeros(len(starts), bool)
@@ -103,7 +103,11 @@ class Tokenizer:
         """Token ids of all texts with an end token after each, and the offset of every text; ids only if asked for."""
         found = words(texts)
         starts, ends, text = self._pieces(found)
-        _, chosen, piece = np.unique(span_hashes(found.data, starts, ends), return_index=True, return_inverse=True)
+        hashes = span_hashes(found.data, starts, ends)
+        order = np.argsort(hashes)
+        new = np.append(True, np.diff(hashes[order]) != 0)[: len(order)]
+        chosen, piece = order[new], np.zeros(len(order), np.int64)
+        piece[order] = np.cumsum(new) - 1
         flat, (first, count), open_end = self._encoded(found.data, starts[chosen], ends[chosen])
         last = np.append(text[1:] != text[:-1], True)[: len(text)]
         size = count[piece] + last
