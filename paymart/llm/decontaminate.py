@@ -28,7 +28,7 @@ from paymart.llm.text_arrays import Words, mixed, slices, words
 SIMILARITY = 0.8
 MIN_WORDS = 5
 #: Words of a window, and for items of at least so many words: steps between document windows, repetitions.
-WINDOWS = ((5, 5, 1, 24), (8, 8, 1, 24), (12, 15, 4, 6))
+WINDOWS = ((5, 5, 1, 24), (8, 8, 1, 24), (8, 15, 3, 12))
 SAMPLES = 4
 BLOCK_BYTES = 16 << 20
 _FILTER_BITS = 22
@@ -45,7 +45,8 @@ def _walk(tokens: np.ndarray, starts: np.ndarray, size: int, repeat: int) -> np.
     place, last = starts.copy(), starts + size
     keys = np.full(len(starts), size * 1000 + repeat, np.uint64)
     for step in range(max(sampled) + 1):
-        word = np.where(place < last, tokens[np.minimum(place, last - 1)], np.uint64(0))
+        # A walk moves at most one word a step, so it cannot leave its window before step ``size``.
+        word = tokens[place] if step < size else np.where(place < last, tokens[np.minimum(place, last - 1)], np.uint64(0))
         if step in sampled:
             keys = mixed(keys * np.uint64(0x9E3779B97F4A7C15) + word)
         place += ((word * turns[step]) >> np.uint64(63)).astype(place.dtype)
@@ -122,6 +123,9 @@ def _matches(index: ItemIndex, found: Words, similarity: float) -> tuple[np.ndar
         place = begin[:, None] + np.arange(-allowed, len(own) + allowed)
         inside = (place >= found.first[text][:, None]) & (place < found.first[text + 1][:, None])
         areas = np.where(inside, tokens[np.clip(place, 0, len(tokens) - 1)], np.uint64(1))
+        # All but the edited words of the item stand in the area, so areas with fewer of them cannot match.
+        likely = np.isin(areas, own).sum(1) >= len(own) - allowed
+        text, begin, areas = text[likely], begin[likely], areas[likely]
         for i in range(0, len(areas), 4096):
             edits, end = _edits(own, areas[i : i + 4096])
             good = np.flatnonzero(edits <= allowed)

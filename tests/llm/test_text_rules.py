@@ -118,3 +118,18 @@ def test_edited_benchmark_items_are_found_and_others_left(spark, documents):
     planted = {(len(ODD) + i, i) for i in range(len(items))}
     assert found <= planted and len(found) >= 0.95 * len(planted)
     assert decontaminate.benchmark_matches(documents(texts), table.limit(0)).count() == 0
+
+
+def test_items_of_every_length_are_found_with_a_fifth_of_their_words_edited(spark, documents):
+    rng = random.Random(9)
+    items = [_prose(rng, size) for size in (8, 14, 15, 16, 17, 18, 20, 22, 25, 30, 40) for _ in range(60)]
+    texts = []
+    for item in items:
+        words = item.split()
+        for place in sorted(rng.sample(range(len(words)), len(words) // 5), reverse=True):
+            words[place : place + 1] = rng.choice([["edited"], [], [words[place], "added"]])
+        texts.append(f"{_prose(rng, rng.randint(20, 40))} {' '.join(words)} {_prose(rng, 20)}")
+    table = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = {r.doc_id for r in decontaminate.benchmark_matches(documents(texts), table).collect() if r.doc_id == r["item"]}
+    missed = Counter(len(item.split()) for i, item in enumerate(items) if i not in found)
+    assert max(missed.values(), default=0) <= 1, missed
