@@ -11,6 +11,9 @@ verified by exact edit distance to the whole item.
 Items are read at every word. Documents may be read at every few words where items
 are longer than a window by as much: some pair of windows still starts at the same
 place of a passage. Short items have few windows, so they get more repetitions.
+Items too short for any edit are looked up by all their words.
+
+Scripts without spaces between words have each character taken as a word.
 """
 
 from __future__ import annotations
@@ -28,15 +31,28 @@ from paymart.llm.text_arrays import Words, mixed, slices, words
 SIMILARITY = 0.8
 MIN_WORDS = 5
 #: Words of a window, and for items of at least so many words: steps between document windows, repetitions.
-WINDOWS = ((5, 5, 1, 24), (8, 8, 1, 24), (8, 15, 3, 12))
+WINDOWS = (*((size, size, 1, 1) for size in range(1, MIN_WORDS)), (5, 5, 1, 24), (8, 8, 1, 24), (8, 15, 3, 12))
 SAMPLES = 4
 BLOCK_BYTES = 16 << 20
 _FILTER_BITS = 22
 _MARKS = np.array([v < 128 and not bytes([v]).isalnum() for v in range(256)])
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\x{30FC}\x{FF70}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+_WIDE_MARKS = r"[\x{3000}-\x{3003}\x{3008}-\x{3020}\x{30FB}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}]"
+
+
+def _words(texts: pa.Array) -> Words:
+    """Words between marks and blanks, and single characters of scripts that put no spaces between words."""
+    texts = pa.compute.replace_substring_regex(texts, _WIDE_MARKS, " ")
+    return words(pa.compute.replace_substring_regex(texts, _UNSPACED, r" \1 "), _MARKS)
 
 
 def _walk(tokens: np.ndarray, starts: np.ndarray, size: int, repeat: int) -> np.ndarray:
-    """The key of each window of ``size`` tokens: a hash of the sampled places of its walk's output."""
+    """The key of each window of ``size`` tokens: a hash of the sampled places of its walk's output, or of all words if they are few."""
+    if size < MIN_WORDS:
+        keys = np.full(len(starts), size, np.uint64)
+        for step in range(size):
+            keys = mixed(keys * np.uint64(0x9E3779B97F4A7C15) + tokens[starts + step])
+        return keys
     rng = np.random.default_rng([size, repeat])
     steps = 2 * size
     turns = rng.integers(1, 2**63, steps, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -63,7 +79,7 @@ class ItemIndex:
     """Keys of all windows of a block of items, sorted, with a bit table in front."""
 
     def __init__(self, texts: pa.Array):
-        found = words(texts, _MARKS)
+        found = _words(texts)
         self.tokens, self.first = found.hashes, found.first
         length = np.diff(found.first)
         longer = [shortest for _, shortest, _, _ in WINDOWS[1:]] + [1 << 60]
@@ -118,7 +134,7 @@ def _matches(index: ItemIndex, found: Words, similarity: float) -> tuple[np.ndar
     rows, results = index.candidates(found, tokens), [np.zeros((0, 5), np.int64)]
     for item in np.unique(rows[:, 0]):
         own = index.tokens[index.first[item] : index.first[item + 1]]
-        allowed = int((1 - similarity) * len(own) + 1e-9)
+        allowed = int((1 - similarity) * len(own) + 1e-9) if len(own) >= MIN_WORDS else 0
         text, begin = rows[rows[:, 0] == item, 1:].T
         place = begin[:, None] + np.arange(-allowed, len(own) + allowed)
         inside = (place >= found.first[text][:, None]) & (place < found.first[text + 1][:, None])
@@ -152,7 +168,7 @@ def benchmark_matches(
     Returns a row per document row and item: the document's id, ``item``,
     ``similarity`` and ``end_word``, the number of words up to the end of the best match.
     Case and marks between words do not matter. Items under ``MIN_WORDS`` words
-    are too short to tell and match nothing, as do null and empty texts. Items
+    match only where all their words stand in a row. Null and empty texts match nothing. Items
     are indexed in blocks of about ``BLOCK_BYTES`` of text, with one pass over the
     documents for each block.
     """
@@ -171,7 +187,7 @@ def benchmark_matches(
             names, texts = shared.value
             index = ItemIndex(texts)
             for batch in slices(batches, "text"):
-                text, item, alike, end = _matches(index, words(batch.column("text"), _MARKS), similarity)
+                text, item, alike, end = _matches(index, _words(batch.column("text")), similarity)
                 columns = [batch.column("id").take(pa.array(text)), names.take(pa.array(item)), pa.array(alike), pa.array(end)]
                 yield pa.RecordBatch.from_arrays(columns, names=["id", "item", "similarity", "end_word"])
 

@@ -133,3 +133,11 @@ def test_items_of_every_length_are_found_with_a_fifth_of_their_words_edited(spar
     found = {r.doc_id for r in decontaminate.benchmark_matches(documents(texts), table).collect() if r.doc_id == r["item"]}
     missed = Counter(len(item.split()) for i, item in enumerate(items) if i not in found)
     assert max(missed.values(), default=0) <= 1, missed
+
+
+def test_short_items_and_scripts_without_spaces_are_found(spark, documents):
+    items = ["Blue whale", "no", "今天天气很好我们去公园散步吧", "ปลาวาฬสีน้ำเงิน", "東京"]
+    texts = ["A blue, WHALE!", "a blue old whale", "他说：今天天气很好，我们去公园跑步吧。", "เห็นปลาวาฬสีน้ำเงินแล้ว", "北東京都", "東の京", "know", "oh no", None]
+    table = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r["item"]) for r in decontaminate.benchmark_matches(documents(texts), table).collect()}
+    assert found == {(0, 0), (2, 2), (3, 3), (4, 4), (7, 1)}
