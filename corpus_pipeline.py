@@ -15,11 +15,13 @@ from paymart.llm.storage import stored
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without any language: null, empty and letterless texts."""
+    """Drop null, empty and letterless texts, and those unlike every language that the labelled documents show."""
     model = language_codes.fit_languages(docs, "doc_id", "text", "lang")
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     rows = docs.select(F.struct(*docs.columns).alias("row"), "text")
     found = language_codes.identify_language(rows, model, id_col="row")
-    return found.filter(F.col("lang_pred") != language_codes.UNDETERMINED).select("row.*")
+    return found.filter("fits").select("row.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -26,6 +26,8 @@ BUCKETS = 1 << 14
 SMOOTHING = 0.5
 SHARPNESS = 8.0
 LEAST_GAP = 0.05
+#: Texts with more loss fit no codeword. Texts of known languages stay near 0.02 at most, random letters start near 0.1.
+MOST_LOSS = 0.1
 
 
 @dataclass
@@ -93,21 +95,22 @@ def fit_languages(
     return LanguageModel(languages, codes, weights.astype(np.float32))
 
 
-def decode(model: LanguageModel, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Best language by logistic loss, its probability, and its lead in mean loss over the second."""
+def decode(model: LanguageModel, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Best language by logistic loss, its probability, its lead in mean loss over the second, and its own mean loss."""
     loss = np.logaddexp(0, -SHARPNESS * margins[:, None, :] * model.codes[None]).mean(2)
     order = np.sort(loss, axis=1)
     chance = np.exp(-model.codes.shape[1] * (loss - order[:, :1]))
     gap = order[:, 1] - order[:, 0] if loss.shape[1] > 1 else np.full(len(loss), np.inf)
-    return loss.argmin(1), 1 / chance.sum(1), gap
+    return loss.argmin(1), 1 / chance.sum(1), gap, order[:, 0]
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Predict the language of every whole text.
 
-    Returns one row per input row: the id, ``lang_pred``, ``score`` (0 to 1) and
-    ``ambiguous``. Null texts and texts without a letter are ``und`` with score
-    0, as is everything when the model saw no language. Repeated rows are
+    Returns one row per input row: the id, ``lang_pred``, ``score`` (0 to 1),
+    ``ambiguous`` and ``fits``: whether the text is like any language the model knows, which
+    a model of a single language cannot deny. Null texts and texts without a letter are ``und`` with score
+    0 and do not fit, as is everything when the model saw no language. Repeated rows are
     each predicted alike. Only the id and text columns are read; the id may be of any
     type, also a struct that carries a whole row along.
     """
@@ -122,17 +125,18 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
         labels = pa.array([*known.languages, UNDETERMINED])
         for batch in slices(batches, "text"):
             texts = batch.column("text")
-            best, score, gap = np.full(len(texts), len(known.languages)), np.zeros(len(texts)), np.full(len(texts), np.inf)
+            best, score = np.full(len(texts), len(known.languages)), np.zeros(len(texts))
+            gap, loss = np.full((2, len(texts)), np.inf)
             lettered = np.flatnonzero(pa.compute.is_valid(texts).to_numpy(zero_copy_only=False))
             if known.languages and len(lettered):
                 grams, offsets = _ngrams(texts)
                 total = np.add.reduceat(known.weights[grams], offsets[:-1], axis=0)
                 margins = total / np.diff(offsets)[:, None]
-                best[lettered], score[lettered], gap[lettered] = decode(known, margins[lettered])
+                best[lettered], score[lettered], gap[lettered], loss[lettered] = decode(known, margins[lettered])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), labels.take(pa.array(best)), pa.array(score), pa.array(gap < LEAST_GAP)],
-                names=["id", "lang_pred", "score", "ambiguous"],
+                [batch.column("id"), labels.take(pa.array(best)), pa.array(score), pa.array(gap < LEAST_GAP), pa.array(loss <= MOST_LOSS)],
+                names=["id", "lang_pred", "score", "ambiguous", "fits"],
             )
 
-    schema = f"id {rows.schema['id'].dataType.simpleString()}, lang_pred string, score double, ambiguous boolean"
+    schema = f"id {rows.schema['id'].dataType.simpleString()}, lang_pred string, score double, ambiguous boolean, fits boolean"
     return rows.mapInArrow(predict, schema).withColumnRenamed("id", id_col)

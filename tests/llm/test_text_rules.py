@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 import xxhash
 
+import corpus_pipeline
 from paymart.llm import decontaminate, language_codes, mixing, quality_net, repetition, simhash
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -49,6 +50,19 @@ def test_languages_are_told_apart_on_texts_not_trained_on(spark, documents):
     assert {r.lang_pred for r in language_codes.identify_language(documents(new), none).collect()} == {"und"}
 
 
+def test_texts_unlike_every_known_language_are_dropped(spark, documents):
+    rng = random.Random(10)
+    alphabets = {"one": "abcde", "two": "efghi", "three": "ijklm"}
+    langs = [name for name in alphabets for _ in range(40)]
+    texts = [_prose(rng, 30, alphabets[x]) for x in langs]
+    new = [*[_prose(rng, 30, a) for a in alphabets.values()], None, "", "12 34 !", _prose(rng, 60, "nopqrstuvwxyz")]
+    docs = documents([*texts, *new], langs=[*langs, *[None] * len(new)])
+    kept = {r.doc_id for r in corpus_pipeline.keep_identified_languages(spark, docs, "").collect()}
+    assert kept == set(range(len(texts) + 3))
+    kept = {r.doc_id for r in corpus_pipeline.keep_identified_languages(spark, documents(new), "").collect()}
+    assert kept == {0, 1, 2, 6}
+
+
 def test_quality_net_learns_marks_it_was_not_shown_in_place(spark, documents):
     rng = random.Random(3)
     texts = [_prose(rng, 80).replace(" ", " " if i % 2 else "$$$ ") for i in range(120)]
