@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from paymart.llm import (
     decontaminate,
+    embedding_dedup,
     language_codes,
     mixing,
     page_diff,
@@ -93,3 +94,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the byte strings that occur more than once."""
     return substring_dedup.remove_repeated_strings(table(spark, data_dir, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every vector, and which vector of each group to keep."""
+    return embedding_dedup.near_duplicate_vectors(table(spark, data_dir, "embeddings"))
