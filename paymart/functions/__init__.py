@@ -5,7 +5,7 @@ in the JVM and inside whole-stage code generation; none of them is a UDF.
 """
 
 from paymart.functions.labels import payment_priority
-from paymart.functions.parsing import parse_amount, parse_date, parse_premium, parse_transaction_id
+from paymart.functions.parsing import below_zero, parse_amount, parse_date, parse_premium, parse_transaction_id
 from paymart.functions.rounding import (
     average_half_up,
     count_share_half_up,
@@ -20,6 +20,7 @@ __all__ = [
     "count_share_half_up",
     "na_to_null",
     "normalize_category",
+    "below_zero",
     "parse_amount",
     "parse_date",
     "parse_premium",

@@ -17,8 +17,10 @@ from paymart.schema import MONEY
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 # yyyy-MM-dd, optionally followed by THH:mm:ss and nine fraction digits.
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{9})?\z"
-# A decimal number: optional sign, digits, optional point and fraction, optional exponent.
-_NUMBER_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
+# A decimal number: optional sign, digits with an optional point before, among or after them, optional exponent.
+_NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# The start of a number below zero: a minus sign and a digit other than zero.
+_NEGATIVE_TEXT = r"^-[0.]*[1-9]"
 
 
 def parse_transaction_id(c: Column | str) -> Column:
@@ -47,7 +49,12 @@ def parse_amount(c: Column | str) -> Column:
     return F.when(t.rlike(_NUMBER_TEXT), t.try_cast(MONEY))
 
 
+def below_zero(c: Column | str) -> Column:
+    """Whether a number, or text that gives one, is below zero before any rounding; false for NULL."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.coalesce(strip_unicode(c.cast("string")).rlike(_NEGATIVE_TEXT), F.lit(False))
+
+
 def parse_premium(c: Column | str) -> Column:
-    """A premium amount: ``parse_amount``, with negatives as NULL; zero is kept."""
-    amount = parse_amount(c)
-    return F.when(amount >= 0, amount)
+    """A premium amount: ``parse_amount``, with values below zero as NULL, however small; zero is kept."""
+    return F.when(~below_zero(c), parse_amount(c))

@@ -33,6 +33,7 @@ from paymart.functions import (
     count_share_half_up,
     na_to_null,
     normalize_category,
+    below_zero,
     parse_amount,
     parse_date,
     parse_premium,
@@ -107,8 +108,12 @@ def coerce_numeric(df: DataFrame, col: str = PREMIUM_AMOUNT) -> DataFrame:
 
 
 def null_negative(df: DataFrame, col: str = PREMIUM_AMOUNT) -> DataFrame:
-    """Amounts below zero become NULL; zero is kept."""
-    return df.withColumn(col, F.when(F.col(col) >= 0, F.col(col)))
+    """Amounts below zero become NULL; zero is kept.
+
+    ``col`` may still be text. Apply this before ``coerce_numeric``, which rounds
+    to cents and so turns ``-0.001`` into zero.
+    """
+    return df.withColumn(col, F.when(~below_zero(col), F.col(col)))
 
 
 def drop_incomplete(df: DataFrame, required: list[str] = BUSINESS_COLUMNS) -> DataFrame:
@@ -192,8 +197,8 @@ def deduplicated_typed(
         .transform(dedup_keep_first, [TRANSACTION_ID], list(order))
         .transform(normalize_text)
         .transform(coerce_dates)
-        .transform(coerce_numeric)
         .transform(null_negative)
+        .transform(coerce_numeric)
         .select(*BUSINESS_COLUMNS, *carry)
     )
 

@@ -52,9 +52,8 @@ def parse_date(col: str) -> str:
 
 def parse_premium(col: str) -> str:
     t = strip(na(col))
-    layout = r"[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?"
-    amount = f"(CASE WHEN regexp_full_match({t}, '{layout}') THEN TRY_CAST({t} AS DECIMAL(18,2)) END)"
-    return f"(CASE WHEN {amount} >= 0 THEN {amount} END)"
+    layout = r"\+?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|-[0.]+([eE][+-]?[0-9]+)?"
+    return f"(CASE WHEN regexp_full_match({t}, '{layout}') THEN TRY_CAST({t} AS DECIMAL(18,2)) END)"
 
 
 def half_up(numerator: str, denominator: str, scale: int) -> str:

@@ -15,7 +15,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paymart.operators import cleaning, quality, reports, review, scoring, warehouse
+from paymart.operators import cleaning, portfolio, quality, reports, review, scoring, warehouse
 from paymart.plans.analysis import run_analysis_reports
 from paymart.plans.cleaning import run_cleaning
 from paymart.plans.ledger import FeedLedger, load_all_batches
@@ -508,3 +508,13 @@ def apply_feed_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state of every landed transaction, published to a staging table of its own."""
     current = review.apply_feed_corrections(read_feed(spark, data_dir), read_batches(spark, data_dir))
     return _published(spark, data_dir, current, STAGING_LAYER, "current_transactions")
+
+
+def policy_lapse_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Policies lapsed by month since first billing, per month of first billing."""
+    return portfolio.policy_lapse_by_cohort(read_staging(spark, data_dir))
+
+
+def premium_forecast_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Premium that each province is expected to pay in the coming three months."""
+    return portfolio.premium_forecast_by_province(read_staging(spark, data_dir))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import ROUND_HALF_UP, Decimal
 
+import duckdb
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from paymart.functions import (
     payment_priority,
     round_amount,
 )
+from paymart.operators import sql_text
+from paymart.operators.cleaning import coerce_numeric, null_negative
 from paymart.schema import NA_TOKENS
 
 
@@ -98,7 +101,16 @@ def test_premiums_parse_round_half_up_and_drop_negatives(spark):
         "0.00": Decimal("0.00"),
         "+5": Decimal("5.00"),
         "1E-2": Decimal("0.01"),
+        "5.": Decimal("5.00"),
+        ".5": Decimal("0.50"),
+        "-0": Decimal("0.00"),
+        "-.0": Decimal("0.00"),
+        "-0.001": None,
+        "-.001": None,
+        " -4e-9": None,
         "-3.00": None,
+        ".": None,
+        "-": None,
         "1,000": None,
         "$5": None,
         "inf": None,
@@ -112,6 +124,16 @@ def test_premiums_parse_round_half_up_and_drop_negatives(spark):
     df = _one_column(spark, list(cases))
     out = [r[0] for r in df.select(parse_premium(na_to_null("v"))).collect()]
     assert out == list(cases.values())
+    steps = coerce_numeric(null_negative(df.select(na_to_null("v").alias("v")), "v"), "v")
+    assert [r[0] for r in steps.collect()] == out
+
+
+def test_premium_sql_reads_the_same_amounts(spark):
+    texts = ["1e3", " 12.5 ", "1.005", "5.", ".5", "-0.001", "1,000", "$5", "-3.00", "-0.0", "-0", "+.25", ".", "-", "1e30", "x"]
+    found = [r[0] for r in _one_column(spark, texts).select(parse_premium(na_to_null("v"))).collect()]
+    values = ", ".join(f"({i}, '{text}')" for i, text in enumerate(texts))
+    rows = duckdb.sql(f"SELECT {sql_text.parse_premium('v')} FROM (VALUES {values}) t(i, v) ORDER BY i").fetchall()
+    assert [r[0] for r in rows] == found
 
 
 def test_transaction_ids_trim_and_parse(spark):
