@@ -1,27 +1,27 @@
-"""Main text of web pages, found by comparing each page with its nearest neighbour.
+"""Main text of web pages, found by comparing each page with its nearest neighbours.
 
-Pages of one host are sorted by URL path, and each is paired with the neighbour
-whose path shares the longest start. Their lines are aligned by longest common
-subsequence, and shared lines are deleted as the site's own. Shared lines inside a
-declared article are put back, since articles quote and repeat each other; and
-where a page declares its article, lines elsewhere are not part of it.
+Pages of one host are sorted by URL path, so that the pages before and after are
+the nearest. The page's lines are aligned with those of each by longest common
+subsequence, and lines that both share are deleted as the site's own. Shared lines
+inside a declared article are kept, since articles quote and repeat each other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from itertools import chain, islice
-from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paymart.llm.page_lines import ARTICLE, FURNITURE, page_lines
 from paymart.llm.ranges import with_ranges
 
 RANGE_BYTES = 64 << 20
+#: Shared lines with more than this share of a page's text are no site lines: with one neighbour, with two.
+MOST_OF_PAGE = (0.5, 0.8)
 _TABLE_CELLS = 1 << 28
 
 
@@ -75,12 +75,31 @@ def shared_lines(one: list[str], two: list[str]) -> list[int]:
     return edges[0] + [start + i for i in inner] + edges[1]
 
 
-def main_text(lines: list[tuple[str, int]], neighbour: list[tuple[str, int]]) -> str:
-    """The page's own lines, one per row of the result."""
-    shared = set(shared_lines([text for text, _ in lines], [text for text, _ in neighbour]))
-    declared = any(kind == ARTICLE for _, kind in lines)
-    own = [text for i, (text, kind) in enumerate(lines) if kind == ARTICLE or (not declared and kind != FURNITURE and i not in shared)]
-    return "\n".join(own or [text for text, kind in lines if kind != FURNITURE])
+def main_text(lines: list[tuple[str, int]], neighbours: list[list[tuple[str, int]]]) -> str:
+    """The page's own lines, one per row of the result.
+
+    Lines that all neighbours share belong to the site, unless they are most of
+    the page: then the neighbours hold the same text.
+    """
+    texts = [text for text, _ in lines]
+    shared = [set(shared_lines(texts, [text for text, _ in other])) for other in neighbours]
+    shared = set.intersection(*shared) if shared else set()
+    size = lambda places: sum(len(texts[i]) for i in places if lines[i][1] != FURNITURE)
+    if size(shared) > MOST_OF_PAGE[len(neighbours) > 1] * size(range(len(texts))):
+        shared = set()
+    return "\n".join(text for i, (text, kind) in enumerate(lines) if kind == ARTICLE or (kind != FURNITURE and i not in shared))
+
+
+def _with_company(rows: DataFrame) -> DataFrame:
+    """Move pages that are alone of their host in a range to the neighbouring range that holds others of it.
+
+    A range has at most two such pages, its first and its last.
+    """
+    host = Window.partitionBy("host").orderBy("range")
+    places = rows.groupBy("host", "range").agg(F.count("*").alias("n"))
+    to = F.coalesce(F.lag("range").over(host), F.when(F.lead("n").over(host) > 1, F.lead("range").over(host)))
+    alone = places.withColumn("to", to).filter("n = 1 and to is not null").drop("n")
+    return rows.join(F.broadcast(alone), ["host", "range"], "left").withColumn("range", F.coalesce("to", "range")).drop("to")
 
 
 def extract_articles(
@@ -88,30 +107,32 @@ def extract_articles(
 ) -> DataFrame:
     """The main text of every page: the id, the URL, ``text`` and ``n_chars``.
 
-    Pages are compared within ranges of about ``range_bytes`` of markup in URL order, so that a
-    large host is shared among many tasks; a range's first page takes the page
-    after it. A page without neighbour on its host, or wholly equal to it, keeps all
-    lines outside menus, headers, footers and the like. Null and empty pages give
-    an empty text. Only the three named columns are read.
+    Pages are compared within ranges of about ``range_bytes`` of markup in the order of URL path,
+    query and id, so that a large host, or pages without a URL, are shared among many tasks. A
+    page without neighbour on its host keeps all lines outside menus, headers,
+    footers and the like. Null and empty pages give an empty text. Only the three named columns are read.
     """
-    address = F.lower(F.regexp_replace(F.coalesce(F.col(url_col), F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#]*@)?|[?#].*$", ""))
-    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), address.alias("address"))
-    rows, ranges = with_ranges(rows, "address", F.coalesce(F.octet_length("html"), F.lit(0)), range_bytes)
-    ordered = rows.repartition(ranges, "range").sortWithinPartitions("range", "address", "id", "html")
+    url = F.lower(F.regexp_replace(F.coalesce(F.col(url_col), F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#]*@)?|#.*$", ""))
+    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), url.alias("place"))
+    address = F.substring_index("place", "?", 1)
+    query = F.substring(F.col("place"), F.length(address) + 1, F.length("place"))
+    key = F.concat_ws("\0", address, query, F.col("id").cast("string"))
+    rows = rows.select("id", "url", "html", F.substring_index(address, "/", 1).alias("host"), key.alias("key"))
+    rows, ranges = with_ranges(rows, "key", F.coalesce(F.octet_length("html"), F.lit(0)), range_bytes)
+    rows = _with_company(rows) if ranges > 1 else rows
+    ordered = rows.repartitionById(ranges, "range").sortWithinPartitions("range", "key", "html")
 
     def parsed(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            for row in zip(*[batch.column(name) for name in ("id", "url", "html", "address", "range")]):
-                page, url, markup, address, part = (value.as_py() for value in row)
-                yield page, url, page_lines(markup or ""), address, (part, address.partition("/")[0])
+            for row in zip(*[batch.column(name) for name in ("id", "url", "html", "range", "host")]):
+                page, url, markup, part, host = (value.as_py() for value in row)
+                yield page, url, page_lines(markup or ""), (part, host)
 
     def extracted(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         before, now = None, None
         for after in chain(parsed(batches), [None]):
             if now:
-                near = [other for other in (before, after) if other and other[4] == now[4]]
-                near = max(near, key=lambda other: len(commonprefix([other[3], now[3]])), default=None)
-                text = main_text(now[2], near[2] if near else [])
+                text = main_text(now[2], [other[2] for other in (before, after) if other and other[3] == now[3]])
                 yield now[0], now[1], text, len(text)
             before, now = now, after
 

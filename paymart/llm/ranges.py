@@ -8,7 +8,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_PER_RANGE = 64
+MAX_RANGES = 16_384
+_PER_RANGE = 16
 _SCALE = 1 << 30
 
 
@@ -17,14 +18,15 @@ def with_ranges(rows: DataFrame, key: str, size: Column, target: int) -> tuple[D
 
     Returns the rows and the number of ranges. Bounds come from a sample of keys chosen by their
     hash, about ``_PER_RANGE`` for each range, so equal rows always have equal
-    ranges. Rows of one key stay together; null keys come first.
+    ranges. There are at most ``MAX_RANGES``, which grow beyond ``target`` instead, so the
+    sample has a bound however many rows there are. Rows of one key stay together; null keys come first.
     """
     total, count = rows.agg(F.sum(size), F.count("*")).first()
-    ranges = max(1, -(-int(total or 0) // target))
+    ranges = min(MAX_RANGES, max(1, -(-int(total or 0) // target)))
     if ranges == 1:
         return rows.withColumn("range", F.lit(0)), 1
     chosen = F.pmod(F.xxhash64(key, F.lit("range")), F.lit(_SCALE)) < int(_SCALE * min(1, _PER_RANGE * ranges / count))
-    keys = sorted(r[0] for r in rows.filter(chosen & F.col(key).isNotNull()).select(key).collect())
+    keys = sorted(r[0] for r in rows.filter(chosen & F.col(key).isNotNull()).select(key).distinct().collect())
     bounds = sorted({keys[len(keys) * i // ranges] for i in range(1, ranges)} if keys else set())
 
     @F.pandas_udf("int")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
@@ -22,11 +24,37 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+#: Splits of input files that depend on the files alone, not on how many cores the cluster has at the moment.
+_SPLITS = {
+    "spark.sql.files.minPartitionNum": "24",
+    "spark.sql.files.maxPartitionBytes": str(128 << 20),
+    "spark.sql.files.openCostInBytes": str(4 << 20),
+}
+
+
+@contextmanager
+def fixed_splits(spark: SparkSession) -> Iterator[None]:
+    """Tables whose reading starts inside this block are split into the same partitions every time, on any cluster."""
+    before = {name: spark.conf.get(name, None) for name in _SPLITS}
+    try:
+        for name, value in _SPLITS.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def opened(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or URI, and the path inside it; works in any process that sees the storage."""
+    """The file system of a path or URI, and the path inside it; works in any process that sees the storage.
+
+    Spark's names for object storage (``s3a``, ``s3n``) are understood. Keys, region and
+    endpoint then come from the usual environment variables of every process.
+    """
     scheme, colon, rest = path.partition(":")
-    if colon and rest.startswith("/") and not rest.startswith("//"):
-        path = f"{scheme}://{rest}"
+    scheme = "s3" if scheme in ("s3a", "s3n") else scheme
+    if colon and rest.startswith("/"):
+        path = f"{scheme}:{rest}" if rest.startswith("//") else f"{scheme}://{rest}"
     return fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path)
 
 

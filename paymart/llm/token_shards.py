@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paymart.llm.storage import CommittedFile, new_folder, opened
+from paymart.llm.storage import CommittedFile, fixed_splits, new_folder, opened
 from paymart.llm.text_arrays import Words, mixed, slices, span_hashes, words
 
 SEQUENCE_TOKENS = 1024
@@ -152,7 +152,8 @@ def write_training_order(
     """Write all documents as shards ``tokens-<n>.bin`` in ``folder`` and return it with the index of sequences.
 
     ``docs`` is read twice and must give the same rows in the same partitions
-    each time, as tables read from files do; this is checked. Each partition's
+    each time, as tables read from files do; this is checked. The files are cut alike on any
+    cluster, so the same files always give the same order. Each partition's
     documents are packed together, so only its last sequence may be short; it is
     filled up with end tokens. ``vocabulary`` is a file of byte-pair ranks. Ids must be
     whole numbers; null becomes -1. Null and empty texts are an end token alone.
@@ -169,7 +170,10 @@ def write_training_order(
         total = sum(int(tokenizer(b.column("text"), ids=False)[1][-1]) for b in slices(batches, "text", PACK_BYTES))
         yield pa.RecordBatch.from_pydict({"part": [TaskContext.get().partitionId()], "n": [-(-total // length)]})
 
-    counts = dict(rows.mapInArrow(count, "part long, n long").collect())
+    folder = folder or new_folder(spark, "token-shards")
+    opened(folder)
+    with fixed_splits(spark):
+        counts = dict(rows.mapInArrow(count, "part long, n long").collect())
     before = np.concatenate([[0], np.cumsum([counts[part] for part in sorted(counts)])])
     begin, total = dict(zip(sorted(counts), before.tolist())), int(before[-1])
     known = spark.sparkContext.broadcast((begin, counts))
@@ -188,10 +192,9 @@ def write_training_order(
             raise RuntimeError(f"partition {part} gave {done} sequences, then {expected}: docs must be read from files")
 
     schema = "slot long, tokens binary, n_tokens long, doc_ids array<long>, doc_tokens array<int>"
-    folder = folder or new_folder(spark, "token-shards")
     shard = F.floor(F.col("slot") / shard_sequences).cast("int")
     placed = rows.mapInArrow(place, schema).withColumn("shard", shard)
-    ordered = placed.repartition(max(1, -(-total // shard_sequences)), "shard").sortWithinPartitions("slot")
+    ordered = placed.repartitionById(max(1, -(-total // shard_sequences)), "shard").sortWithinPartitions("slot")
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file, now = None, None
@@ -209,7 +212,8 @@ def write_training_order(
         if file:
             file.commit()
 
-    ordered.mapInArrow(write, INDEX).write.parquet(f"{folder}/index")
+    with fixed_splits(spark):
+        ordered.mapInArrow(write, INDEX).write.parquet(f"{folder}/index")
     return folder, spark.read.parquet(f"{folder}/index")
 
 

@@ -88,10 +88,11 @@ def write_archives(
     other = rows.select("range", "key", "digest").join(first, "digest").filter(~F.col("key").eqNullSafe(F.col("holder")))
     # Payloads are shuffled once: what a page refers to travels as a row of its own, which sorts before the page.
     notes = other.select("range", "key", "digest", F.col("holder").alias("refers_to")).distinct()
-    ordered = rows.unionByName(notes, allowMissingColumns=True).repartition(ranges, "range")
+    ordered = rows.unionByName(notes, allowMissingColumns=True).repartitionById(ranges, "range")
     ordered = ordered.sortWithinPartitions("range", "key", F.col("payload").isNotNull(), "digest", "url")
     ordered = ordered.withColumns({name: F.col(name).cast("string") for name in ("key", "refers_to")})
     folder = folder or new_folder(spark, "warc")
+    opened(folder)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file = entry = sha1 = noted = None

@@ -5,10 +5,14 @@ from __future__ import annotations
 import hashlib
 import random
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
-from paymart.llm import page_diff, substring_dedup, token_shards, warc
+from paymart.llm import page_diff, storage, substring_dedup, token_shards, warc
+from paymart.llm.ranges import with_ranges
 from paymart.llm.storage import stored
 
 
@@ -61,6 +65,71 @@ def test_articles_without_the_site_around_them(spark):
     assert page_diff.extract_articles(table.limit(0)).count() == 0
 
 
+PAGES = [
+    ("<div>{}<p>One is the text.</p><p>Two is more of it.</p></div><article>A teaser</article>", "One is the text.\nTwo is more of it.\nA teaser"),
+    ("<h1>{} news</h1><p>The same long story is told here.</p><p>And it goes on for a while.</p>", None),
+    (
+        "<article>{}<section class='notice-of-motion'>A motion</section><div class=related-work>Others</div></article>",
+        "A motion\nOthers",
+    ),
+    ('<article>{}<p class="advert">Buy now</p><p>Text <span class="ad">Buy <b>this</b></span>goes on</p></article>', "Text goes on"),
+    ('<article>{}<p class="a"">Quoted</p><p title=\'x>y\'>Not</p></article>', "Quoted\nNot"),
+]
+
+
+@pytest.mark.parametrize(("page", "text"), PAGES)
+def test_text_of_pages_that_are_easily_misread(spark, page, text):
+    rows = [(i, f"http://h/{i}", page.format(name), "host", 1) for i, name in enumerate(("First", "Second"))]
+    found = page_diff.extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string, range string, host int"))
+    for r, name in zip(found.orderBy("page_id").collect(), ("First", "Second")):
+        whole = f"{name} news\nThe same long story is told here.\nAnd it goes on for a while."
+        assert r.text == (whole if text is None else f"{name}\n{text}")
+
+
+def test_pages_without_an_address_are_shared_among_tasks(spark):
+    rows = [(i, None if i % 2 else f"http://h/index.php?id={i}", f"<p>Menu</p><p>Page {i} has its text</p>") for i in range(400)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = page_diff.extract_articles(pages, range_bytes=1500).withColumn("task", F.spark_partition_id()).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Page {i} has its text" for i, _, _ in rows}
+    tasks = Counter((r.task, r.url is None) for r in found)
+    assert len(tasks) > 8 and max(tasks.values()) < 100
+
+
+def test_every_range_has_a_task_of_its_own(spark):
+    pages = spark.createDataFrame([(i, "u", "x" * 100) for i in range(300)], "page_id long, url string, html string")
+    rows, ranges = with_ranges(pages, "page_id", F.octet_length("html"), 1500)
+    placed = rows.repartitionById(ranges, "range").select("range", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(placed) == len({r.range for r in placed}) == len({r.task for r in placed}) == ranges > 15
+
+
+def test_training_order_does_not_depend_on_the_number_of_cores(spark, documents, vocabulary, monkeypatch):
+    rng = random.Random(9)
+    docs = stored(documents(["".join(rng.choices("ab c", k=200)) for _ in range(300)]).repartition(12), "test-documents")
+    found, context = [], type(spark.sparkContext)
+    share = context.broadcast
+
+    def share_and_change(self, value):
+        """What the first read found is broadcast before the second begins."""
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", cores.pop(0))
+        return share(self, value)
+
+    monkeypatch.setattr(context, "broadcast", share_and_change)
+    for cores in ([2, 16], [16, 2]):
+        folder, index = token_shards.write_training_order(docs, vocabulary, length=32, shard_sequences=100)
+        found.append(token_shards.read_sequences(folder, 0, index.count(), 32, 100).tobytes())
+    spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
+    assert found[0] == found[1]
+
+
+def test_names_of_object_storage_are_understood(monkeypatch):
+    seen = []
+    monkeypatch.setattr(storage, "fs", SimpleNamespace(FileSystem=SimpleNamespace(from_uri=seen.append), LocalFileSystem=lambda: "local"))
+    for path in ("s3a://bucket/a", "s3://bucket/a", "file:/a", "file:///a", "hdfs://host/a"):
+        storage.opened(path)
+    assert seen == ["s3://bucket/a", "s3://bucket/a", "file:///a", "file:///a", "hdfs://host/a"]
+    assert storage.opened("/a") == ("local", "/a")
+
+
 def test_token_shards_hold_every_document_in_training_order(spark, documents, vocabulary):
     for total in (1, 2, 7, 1000):
         assert sorted(token_shards.training_slots(np.arange(total), total)) == list(range(total))
