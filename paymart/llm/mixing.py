@@ -10,14 +10,18 @@ Rates are rounded to whole copies by adding them up along documents of rising
 size: a document takes a copy whenever the sum passes a whole number. Neighbours
 are of nearly equal size, so words stay on target. The sums run over many
 separate runs of documents, and start from the phase that serves the source best.
+What then is missing to the target is closed by changing the copies of a few documents.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from paymart.llm.storage import stored
 
@@ -29,6 +33,9 @@ RUN_ROWS = 20_000
 PHASES = 32
 _UNIT = 1_000_000
 _STEEPEST = 60.0
+#: Documents per source, and their largest size, whose copies may be changed to close the last gap.
+CLOSING_ROWS = 64
+CLOSING_WORDS = 1 << 16
 
 
 def source_targets(sizes: dict[str | None, int], weights: tuple[float, ...] = WEIGHTS, total_share: float = TOTAL_SHARE, max_copies: int = MAX_COPIES) -> dict[str | None, float]:
@@ -92,6 +99,49 @@ def solve_tilts(
     return tilt
 
 
+def closing_changes(gap: int, sizes: list[int], copies: list[int], max_copies: int = MAX_COPIES) -> list[int]:
+    """Copies to add to each document, or take away, so that the words change by as near to ``gap`` as can be.
+
+    All sums that the first documents can reach are kept as the bits of a number.
+    """
+    zero = sum(s * c for s, c in zip(sizes, copies))
+    reached = [1 << zero]
+    for size, own in zip(sizes, copies):
+        start = reached[-1] >> own * size
+        reached.append(reduce(or_, (start << k * size for k in range(max_copies + 1))))
+    goal = max(0, zero + gap)
+    above, below = reached[-1] >> goal, reached[-1] & ((1 << goal) - 1)
+    up = (above & -above).bit_length() - 1 if above else math.inf
+    down = goal - below.bit_length() + 1 if below else math.inf
+    at, changes = goal + up if up <= down else goal - down, []
+    for i in range(len(sizes) - 1, -1, -1):
+        steps = sorted(range(-copies[i], max_copies - copies[i] + 1), key=abs)
+        step = next(s for s in steps if at >= s * sizes[i] and reached[i] >> (at - s * sizes[i]) & 1)
+        changes.append(step)
+        at -= step * sizes[i]
+    return changes[::-1]
+
+
+def _closed(rows: DataFrame, gaps: dict[str | None, int], max_copies: int) -> DataFrame:
+    """Change the ``copies`` of a few documents of each source so that its words grow by its gap."""
+    first = Window.partitionBy("source").orderBy(F.xxhash64("id", F.lit("gap")), "id")
+    fit = rows.filter(F.col("id").isNotNull() & F.col("size").between(1, CLOSING_WORDS)).withColumn("place", F.row_number().over(first))
+    by_source: dict[str | None, dict] = {name: {} for name in gaps}
+    for source, key, size, copies in fit.filter(F.col("place") <= CLOSING_ROWS + 1).select("source", "id", "size", "copies").collect():
+        if source in by_source:
+            by_source[source].setdefault(key, []).append((size, copies))
+    changes = []
+    for source, found in by_source.items():
+        # Rows that repeat an id stay as they are; they lie next to each other, so only the last id may have more of them.
+        single = [(key, *same[0]) for key, same in found.items() if len(same) == 1][:CLOSING_ROWS]
+        steps = closing_changes(gaps[source], [s for _, s, _ in single], [c for _, _, c in single], max_copies)
+        changes += [(key, step) for (key, _, _), step in zip(single, steps) if step]
+    kinds = StructType([StructField("changed", rows.schema["id"].dataType), StructField("step", LongType())])
+    changed = rows.sparkSession.createDataFrame(changes, kinds)
+    rows = rows.join(F.broadcast(changed), F.col("id") == F.col("changed"), "left")
+    return rows.withColumn("copies", F.col("copies") + F.coalesce("step", F.lit(0))).drop("changed", "step")
+
+
 def mix_sources(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -107,7 +157,7 @@ def mix_sources(
     empty texts), ``source_size``, ``target``, ``rate``, ``copies`` and
     ``taken``, the words of all copies. Null is a source of its own. Documents without
     words take one copy. Rows that repeat an id are mixed as separate documents.
-    The number of sources, each with its weight, must fit the driver; nothing
+    The number of sources, each with its weight and ``CLOSING_ROWS`` documents, must fit the driver; nothing
     else is gathered there. The same rows always give the same copies.
     """
     spark = docs.sparkSession
@@ -137,6 +187,9 @@ def mix_sources(
     chosen = spark.createDataFrame(best, "source string, phase long")
     rows = rows.alias("s").join(F.broadcast(chosen.alias("f")), F.expr("s.source <=> f.source")).drop(F.col("f.source"))
     rows = rows.withColumn("copies", copies(F.col("phase")))
+    taken = {r[0]: r[f"p{phase}"] for r, (_, phase) in zip(tried, best)}
+    gaps = {name: round(targets[name] - words) for name, words in taken.items() if targets[name] and name in tilts}
+    rows = _closed(rows, {name: gap for name, gap in gaps.items() if gap}, max_copies)
     return rows.select(
         F.col("id").alias(id_col), "source", "size", "source_size", "target", "rate", "copies", (F.col("size") * F.col("copies")).alias("taken")
     )

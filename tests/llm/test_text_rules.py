@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from itertools import product
 
 import pytest
 import xxhash
@@ -73,8 +74,41 @@ def test_quality_net_learns_marks_it_was_not_shown_in_place(spark, documents):
     assert 0 <= scores[120] == scores[121] <= 1
 
 
+def _targets(texts, sources):
+    """Shares of 150% of all words by weights 3, 1, 2, with at most twice a source's words; the rest is shared again."""
+    size = Counter()
+    for text, source in zip(texts, sources):
+        size[source] += len(WORD.findall(text or ""))
+    order = sorted(size, key=lambda s: (s is None, s or ""))
+    weight = {source: (3, 1, 2)[i % 3] for i, source in enumerate(order)}
+    target: dict = {}
+    while True:
+        free = [s for s in order if s not in target]
+        left = 1.5 * sum(size.values()) - sum(target.values())
+        share = {s: left * weight[s] / sum(weight[f] for f in free) for s in free}
+        over = [s for s in free if share[s] > 2 * size[s]]
+        if not over:
+            return target | share
+        target |= {s: 2 * size[s] for s in over}
+
+
+def test_last_gap_is_closed_as_far_as_copies_allow():
+    rng = random.Random(12)
+    for _ in range(300):
+        sizes = [rng.randint(1, 30) for _ in range(rng.randint(0, 5))]
+        copies = [rng.randint(0, 2) for _ in sizes]
+        gap = rng.randint(-60, 60)
+        steps = mixing.closing_changes(gap, sizes, copies)
+        assert len(steps) == len(sizes) and all(0 <= c + s <= 2 for c, s in zip(copies, steps))
+        sums = {sum(k * s for k, s in zip(way, sizes)) for way in product(range(3), repeat=len(sizes))}
+        now = sum(c * s for c, s in zip(copies, sizes))
+        got = now + sum(a * b for a, b in zip(steps, sizes))
+        assert abs(got - now - gap) == min(abs(s - now - gap) for s in sums)
+
+
 @pytest.mark.parametrize("count", [0, 300])
 def test_mix_meets_its_targets_and_repeats_itself(documents, count):
+    """Targets are worked out anew here; a source with some small documents meets its own to the word."""
     rng = random.Random(4)
     texts = [None if i % 50 == 0 else _prose(rng, rng.randint(0, 60)) for i in range(count)]
     docs = documents(texts, sources=[rng.choice(["a", "a", "a", "b", None]) for _ in texts])
@@ -82,7 +116,8 @@ def test_mix_meets_its_targets_and_repeats_itself(documents, count):
     assert mix == mixing.mix_sources(docs.repartition(5)).orderBy("doc_id").collect()
     for source in {r.source for r in mix}:
         own = [r for r in mix if r.source == source]
-        assert abs(sum(r.taken for r in own) - own[0].target) <= 0.03 * own[0].target + 30
+        assert own[0].target == pytest.approx(_targets(texts, [r.source for r in mix])[source])
+        assert abs(sum(r.taken for r in own) - own[0].target) <= (1 if len(own) > 10 else 40)
         assert all(0 <= r.taken <= 2 * r.size for r in own)
     assert mixing.mixed_documents(docs, mixing.mix_sources(docs)).count() == sum(r.copies for r in mix)
 
