@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paymart.llm.samples import labelled_sample
-from paymart.llm.text_arrays import slices, text_bytes
+from paymart.llm.text_arrays import slices, text_bytes, text_parts
 
 UNDETERMINED = "und"
 PER_LANGUAGE = 1000
@@ -129,9 +129,12 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
             gap, loss = np.full((2, len(texts)), np.inf)
             lettered = np.flatnonzero(pa.compute.is_valid(texts).to_numpy(zero_copy_only=False))
             if known.languages and len(lettered):
-                grams, offsets = _ngrams(texts)
-                total = np.add.reduceat(known.weights[grams], offsets[:-1], axis=0)
-                margins = total / np.diff(offsets)[:, None]
+                total, size = 0.0, 0
+                for part, _ in text_parts(texts):
+                    grams, offsets = _ngrams(part)
+                    total = total + np.add.reduceat(known.weights[grams], offsets[:-1], axis=0)
+                    size = size + np.diff(offsets)
+                margins = total / size[:, None]
                 best[lettered], score[lettered], gap[lettered], loss[lettered] = decode(known, margins[lettered])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), labels.take(pa.array(best)), pa.array(score), pa.array(gap < LEAST_GAP), pa.array(loss <= MOST_LOSS)],

@@ -23,29 +23,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paymart.llm.text_arrays import slices
+from paymart.llm.text_arrays import slices, word_pieces
 
 MIN_WORDS = 24
 MIN_PERIODS = 3
-PIECE_BYTES = 8 << 20
 _RUN = "struct<start:long,length:long,period:long>"
 COLUMNS = f"n_runs long, strongest {_RUN}, runs array<{_RUN}>, text string"
 
 
-def word_pieces(text: bytes, limit: int = PIECE_BYTES) -> Iterator[list[bytes]]:
-    """The words of a text, a bounded part at a time. Words are runs of characters other than white space of ASCII."""
-    first = 0
-    while first < len(text):
-        last = first + limit
-        if last < len(text):
-            cut = max(text.rfind(blank, first, last) for blank in b" \t\n\v\f\r")
-            if cut < 0:
-                cut = min((at for blank in b" \t\n\v\f\r" if (at := text.find(blank, last)) >= 0), default=len(text))
-            last = cut + 1
-        yield text[first:last].split()
-        first = last
-
-
 def _segments(at: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Of sorted places those in stretches of ``min_words`` or more, and the number of places from each to its stretch's end."""
     edges = np.concatenate([[0], np.flatnonzero(np.diff(at) != 1) + 1, [len(at)]])

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from paymart.llm.components import connected_components
 from paymart.llm.storage import stored
-from paymart.llm.text_arrays import slices
+from paymart.llm.text_arrays import slices, word_pieces
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -37,18 +37,26 @@ def fingerprint(text: bytes | None, shingle_words: int = SHINGLE_WORDS) -> int:
     Words are runs of characters other than white space of ASCII, with A-Z in
     lower case. Each shingle counts as often as it occurs.
     """
-    words = text.lower().split() if text else []
-    if not words:
-        return 0
-    joined = b" ".join(words)
+    bits, count, last = np.zeros(64, np.int64), 0, []
+    for words in word_pieces(text or b""):
+        words = last + words
+        if len(words) >= shingle_words:
+            bits, count = bits + _set_bits(words, shingle_words), count + len(words) - shingle_words + 1
+        last = words[len(words) - shingle_words + 1 :] if len(words) >= shingle_words else words
+    if not count and last:
+        bits, count = _set_bits(last, len(last)), 1
+    return int(np.packbits(2 * bits > count).view(">i8")[0])
+
+
+def _set_bits(words: list[bytes], shingle_words: int) -> np.ndarray:
+    """How many shingles have each bit of their hash set."""
+    joined, count = b" ".join(words).lower(), len(words) - shingle_words + 1
     ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
-    count = max(1, len(words) - shingle_words + 1)
     starts = np.concatenate([[0], ends[: count - 1] + 1]).tolist()
     digest = xxhash.xxh64_intdigest
     stops = ends[-count:].tolist()
     hashes = np.fromiter((digest(joined[i:j], SEED) for i, j in zip(starts, stops)), np.uint64, count)
-    bits = np.unpackbits(hashes.astype(">u8").view(np.uint8)).reshape(count, 64).sum(0, dtype=np.int64)
-    return int(np.packbits(2 * bits > count).view(">i8")[0])
+    return np.unpackbits(hashes.astype(">u8").view(np.uint8)).reshape(count, 64).sum(0, dtype=np.int64)
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from paymart.llm.induced_sort import sorted_suffixes
 from paymart.llm.storage import stored
-from paymart.llm.text_arrays import slices, span_hashes, text_bytes, window_hashes
+from paymart.llm.text_arrays import slices, span_hashes, text_bytes, text_parts, window_hashes
 
 LENGTH = 200
 PART = 64
@@ -87,17 +87,18 @@ def remove_repeated_strings(
     Strings are judged on the input and never cross texts. Returns one row per
     id: the id, ``n_bytes`` of the text in UTF-8, ``n_removed``, ``n_spans`` of
     neighbouring removed bytes, and ``kept_sha256`` of the bytes left, joined. Null is an empty text.
-    Ids must tell rows apart. Only the id and text columns are read.
+    Ids must tell rows apart. Only the id and text columns are read. Long texts are searched in overlapping parts.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            data, offsets = text_bytes(batch.column("text"))
+        parts = ((batch, *some) for batch in slices(batches, "text") for some in text_parts(batch.column("text"), length - 1))
+        for batch, texts, shift in parts:
+            data, offsets = text_bytes(texts)
             text, start, end, anchor = stretches(data, offsets, length, part)
             whole = span_hashes(data, start, end).view(np.int64) if len(text) else text
-            place = (start - offsets[text]).astype(np.int64) if len(text) else start
+            place = (start - offsets[text] + shift).astype(np.int64) if len(text) else start
             columns = [batch.column("id").take(pa.array(text)), pa.array(place), pa.array(end - start), pa.array(anchor), pa.array(whole)]
             yield pa.RecordBatch.from_arrays(columns, names=["id", "start", "size", "anchor", "whole"])
 
@@ -142,15 +143,14 @@ def remove_repeated_strings(
         for batch in slices(batches, "text"):
             results = []
             for text, spans in zip(batch.column("text"), batch.column("spans").to_pylist()):
-                text, last, runs, kept = memoryview(text.as_buffer()), 0, 0, []
-                for span in spans or ():
+                text, last, runs, left, digest = memoryview(text.as_buffer()), 0, 0, 0, hashlib.sha256()
+                for span in [*(spans or ()), {"a": len(text), "b": None}]:
                     if span["a"] > last or not runs:
-                        kept.append(text[last : span["a"]])
-                        runs += 1
-                    last = max(last, span["b"])
-                kept.append(text[last:])
-                left = b"".join(kept)
-                results.append((len(text), len(text) - len(left), runs, hashlib.sha256(left).hexdigest()))
+                        digest.update(text[last : span["a"]])
+                        left += max(0, span["a"] - last)
+                        runs += span["b"] is not None
+                    last = max(last, span["b"] or 0)
+                results.append((len(text), len(text) - left, runs, digest.hexdigest()))
             columns = [pa.array(c, k) for c, k in zip(zip(*results), (pa.int64(), pa.int64(), pa.int64(), pa.string()))]
             yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], names=["id", *(f.split()[0] for f in RESULT.split(", "))])
 

@@ -34,6 +34,33 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BY
             first = last
 
 
+def word_pieces(text: bytes, limit: int = SLICE_BYTES) -> Iterator[list[bytes]]:
+    """The words of a text, a bounded part at a time. Words are runs of characters other than white space of ASCII."""
+    first = 0
+    while first < len(text):
+        last = first + limit
+        if last < len(text):
+            cut = max(text.rfind(blank, first, last) for blank in b" \t\n\v\f\r")
+            if cut < 0:
+                cut = min((at for blank in b" \t\n\v\f\r" if (at := text.find(blank, last)) >= 0), default=len(text))
+            last = cut + 1
+        yield text[first:last].split()
+        first = last
+
+
+def text_parts(texts: pa.Array, overlap: int = 0, limit: int = SLICE_BYTES) -> Iterator[tuple[pa.Array, int]]:
+    """The texts as they are or, for a single one over ``limit`` bytes, its bytes in bounded parts, and where each starts.
+
+    Each part ends with the first ``overlap`` bytes of the next.
+    """
+    data, _ = text_bytes(texts)
+    if len(texts) != 1 or len(data) <= limit:
+        yield texts, 0
+        return
+    for first in range(0, max(1, len(data) - overlap), limit):
+        yield pa.array([data[first : first + limit + overlap].tobytes()], pa.binary()), first
+
+
 def byte_lengths(texts: pa.Array) -> np.ndarray:
     return pa.compute.fill_null(pa.compute.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
 

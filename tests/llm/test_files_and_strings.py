@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from paymart.llm import page_diff, storage, substring_dedup, token_shards, warc
+from paymart.llm import language_codes, page_diff, simhash, storage, substring_dedup, text_arrays, token_shards, warc
 from paymart.llm.ranges import with_ranges
 from paymart.llm.storage import stored
 
@@ -152,3 +152,29 @@ def test_token_shards_hold_every_document_in_training_order(spark, documents, vo
             pieces[doc] += count
             place += count
     assert pieces == {i: len(ids) for i, ids in want.items()}
+
+
+@pytest.fixture()
+def tiny_parts(monkeypatch):
+    """Texts count as long from 500 bytes on."""
+    monkeypatch.setattr(text_arrays.slices, "__defaults__", (500,))
+    monkeypatch.setattr(text_arrays.text_parts, "__defaults__", (0, 500))
+    monkeypatch.setattr(text_arrays.word_pieces, "__defaults__", (500,))
+
+
+def test_long_texts_give_the_same_in_parts(documents, tiny_parts, request):
+    rng = random.Random(11)
+    noise = lambda n: "".join(rng.choices("abcdef é\n", k=n))
+    shared = noise(900)
+    docs = documents([noise(3000) + shared + noise(50) + shared[:450], noise(700), shared[100:] + noise(2000), None, "", noise(99)], langs=[*"aabbab"])
+    model = language_codes.fit_languages(docs, "doc_id", "text", "lang")
+
+    def results():
+        yield substring_dedup.remove_repeated_strings(docs)
+        yield simhash.fingerprints(docs)
+        yield language_codes.identify_language(docs, model).select("doc_id", "lang_pred", F.round("score", 1))
+
+    parts = [sorted(map(tuple, frame.collect())) for frame in results()]
+    request.getfixturevalue("monkeypatch").undo()
+    assert parts == [sorted(map(tuple, frame.collect())) for frame in results()]
+    assert sum(row[2] for row in parts[0]) > 2000
