@@ -33,7 +33,7 @@ MIN_WORDS = 5
 #: Words of a window, and for items of at least so many words: steps between document windows, repetitions.
 WINDOWS = (*((size, size, 1, 1) for size in range(1, MIN_WORDS)), (5, 5, 1, 24), (8, 8, 1, 24), (8, 15, 3, 12))
 SAMPLES = 4
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 _FILTER_BITS = 22
 _MARKS = np.array([v < 128 and not bytes([v]).isalnum() for v in range(256)])
 _UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\x{30FC}\x{FF70}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
