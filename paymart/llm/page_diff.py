@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from paymart.llm.page_lines import ARTICLE, FURNITURE, page_lines
 from paymart.llm.ranges import with_ranges
 
-RANGE_BYTES = 64 << 20
+RANGE_BYTES = 16 << 20
 #: Shared lines with more than this share of a page's text are no site lines: with one neighbour, with two.
 MOST_OF_PAGE = (0.5, 0.8)
 _TABLE_CELLS = 1 << 28
