@@ -1,12 +1,31 @@
-"""How the portfolio develops by month: policies that lapse, and premium to expect."""
+"""How the portfolio develops: policies that lapse, premium earned and to expect, and unpaid premium recovered."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paymart.functions import na_to_null, parse_transaction_id
 from paymart.functions.rounding import count_share_half_up
-from paymart.schema import PAYMENT_STATUS, POLICY_ID, POLICY_STATUS, PREMIUM_AMOUNT, PROVINCE, TRANSACTION_DATE
+from paymart.operators.cleaning import complete, deduplicated_typed, typed_columns
+from paymart.schema import (
+    BUSINESS_COLUMNS,
+    CUSTOMER_ID,
+    PAYMENT_FREQUENCY,
+    PAYMENT_STATUS,
+    POLICY_ID,
+    POLICY_STATUS,
+    PREMIUM_AMOUNT,
+    PRODUCT_TYPE,
+    PROVINCE,
+    RECEIVED_AT,
+    TRANSACTION_DATE,
+    TRANSACTION_ID,
+)
+
+TOTAL = "decimal(28,2)"
+#: What a policy's other transactions can tell about one that lacks it, in table order.
+POLICY_FACTS = [c for c in BUSINESS_COLUMNS if c in (CUSTOMER_ID, PRODUCT_TYPE, POLICY_STATUS, PROVINCE, PAYMENT_FREQUENCY)]
 
 FORECAST_MONTHS = 3
 HELD_BACK_MONTHS = 6
@@ -138,3 +157,83 @@ def premium_forecast_by_province(
         "averaged_months",
         F.round(100 * F.try_divide("error", "paid"), 1).alias("error_percent"),
     ).orderBy(PROVINCE, "year", "month")
+
+
+def earned_premium_by_month(clean: DataFrame) -> DataFrame:
+    """Premium written, earned and still unearned at the end of each month, per product.
+
+    A premium covers the days up to the same day one month later, or three if it is
+    quarterly, and is earned day by day, rounded half up to cents at each month's
+    end. Rows of any other frequency do not count. No month is left out between a
+    product's first premium and the last day covered.
+    """
+    months = F.when(F.col(PAYMENT_FREQUENCY) == "Monthly", 1).when(F.col(PAYMENT_FREQUENCY) == "Quarterly", 3)
+    rows = clean.select(PRODUCT_TYPE, TRANSACTION_DATE, (F.col(PREMIUM_AMOUNT) * 100).cast("long").alias("cents"), months.alias("months"))
+    rows = rows.where("months is not null").withColumn("end", F.add_months(TRANSACTION_DATE, F.col("months")))
+    covered = F.sequence(month_number(TRANSACTION_DATE), month_number(F.date_sub("end", 1)))
+    rows = rows.select("*", F.datediff("end", TRANSACTION_DATE).alias("days"), F.posexplode(covered).alias("place", "month"))
+    year, month = _year_and_month(F.col("month") + 1)
+    reach = F.datediff(F.make_date(year.cast("int"), month.cast("int"), F.lit(1)), TRANSACTION_DATE)
+    so_far, before = F.least("days", reach), reach - _days("month")
+    earned = lambda days: F.call_function("div", 2 * F.col("cents").cast("decimal(38,0)") * days + F.col("days"), 2 * F.col("days"))
+    by_month = rows.groupBy(PRODUCT_TYPE, "month").agg(
+        F.sum(F.when(F.col("place") == 0, F.col("cents")).otherwise(0)).alias("written"),
+        F.sum(earned(so_far) - F.when(F.col("place") == 0, 0).otherwise(earned(before))).alias("earned"),
+    )
+    product = Window.partitionBy(PRODUCT_TYPE).orderBy("month")
+    by_month = by_month.select(
+        "*",
+        F.sum(F.col("written") - F.col("earned")).over(product).alias("unearned"),
+        F.sequence("month", F.coalesce(F.lead("month").over(product) - 1, "month")).alias("until"),
+    )
+    by_month = by_month.select(PRODUCT_TYPE, "written", "earned", "unearned", F.posexplode("until").alias("gap", "month"))
+    year, month = _year_and_month(F.col("month"))
+    dollars = lambda cents: (cents.cast("decimal(26,0)") / 100).cast(TOTAL)
+    return by_month.select(
+        PRODUCT_TYPE,
+        year.alias("year"),
+        month.alias("month"),
+        *(dollars(F.when(F.col("gap") == 0, F.col(name)).otherwise(0)).alias(f"{name}_premium") for name in ("written", "earned")),
+        dollars(F.col("unearned")).alias("unearned_premium"),
+    ).orderBy(PRODUCT_TYPE, "year", "month")
+
+
+def unpaid_premium_recovery_curve(feed: DataFrame) -> DataFrame:
+    """Share of unpaid premiums still unpaid after each number of days at which one was paid.
+
+    A transaction is open from its first complete row that is pending or overdue,
+    and paid at its first complete row that says so. One that is never seen paid
+    counts as open until the latest arrival in the feed, so that recent ones do not
+    pass for unpaid for good (the product-limit estimate).
+    """
+    rows = feed.select(*typed_columns(parse_transaction_id(na_to_null(TRANSACTION_ID))), F.unix_micros(F.col(RECEIVED_AT).cast("timestamp")).alias("at"))
+    status = F.col(PAYMENT_STATUS)
+    times = rows.where(complete()).groupBy(TRANSACTION_ID).agg(
+        F.min(F.when(status.isin("Pending", "Overdue"), F.col("at"))).alias("open"), F.min(F.when(status == "Paid", F.col("at"))).alias("paid")
+    )
+    times = times.where("open is not null and (paid is null or paid > open)")
+    last = feed.agg(F.max(F.unix_micros(F.col(RECEIVED_AT).cast("timestamp")))).scalar()
+    days = F.floor((F.coalesce(F.col("paid"), last) - F.col("open")) / 86_400_000_000)
+    days = times.groupBy(days.alias("days")).agg(F.count("*").alias("n"), F.count("paid").alias("paid_transactions"))
+    longer = Window.orderBy(F.desc("days"))
+    days = days.select("days", F.sum("n").over(longer).alias("open_transactions"), "paid_transactions").where("paid_transactions > 0")
+    unpaid = F.product(1 - F.col("paid_transactions") / F.col("open_transactions")).over(Window.orderBy("days"))
+    return days.withColumn("percent_unpaid", 100 * unpaid).orderBy("days")
+
+
+def repair_incomplete_transactions(feed: DataFrame) -> DataFrame:
+    """Transactions that cleaning drops for missing values which the policy's clean rows supply.
+
+    A value is filled in only where all clean rows of the policy that have one agree;
+    empty text counts as none there. Dates, amounts, ids and payment status are never
+    filled. ``filled_columns`` names what was filled, in table order.
+    """
+    rows = deduplicated_typed(feed, carry=[])
+    known = rows.where(complete()).groupBy(F.col(POLICY_ID).alias("_policy")).agg(
+        *(F.struct(F.min(F.nullif(c, F.lit(""))).alias("least"), F.max(F.nullif(c, F.lit(""))).alias("most")).alias(f"_{c}") for c in POLICY_FACTS)
+    )
+    rows = rows.where(~complete()).join(known, F.col(POLICY_ID) == F.col("_policy"))
+    agreed = {c: F.when(F.col(f"_{c}.least") == F.col(f"_{c}.most"), F.col(f"_{c}.least")) for c in POLICY_FACTS}
+    filled = F.array_compact(F.array(*(F.when(F.col(c).isNull(), c) for c in POLICY_FACTS)))
+    values = [F.coalesce(c, agreed[c]).alias(c) if c in agreed else F.col(c) for c in BUSINESS_COLUMNS]
+    return rows.select(*values, filled.alias("filled_columns")).where(complete())

@@ -1,4 +1,8 @@
-"""DuckDB statement of the lapse report: every policy's state looked up at every month's end."""
+"""DuckDB statements of the portfolio reports, worked out row by row."""
+
+from paymart.operators.cleaning_sql import CLEAN_PREMIUM_FEED
+from paymart.operators.sql_text import na, normalize, parse_date, parse_id, parse_premium
+from paymart.schema import BUSINESS_COLUMNS, CATEGORY_COLUMNS
 
 POLICY_LAPSE_BY_COHORT = """
 WITH states AS (
@@ -21,3 +25,74 @@ SELECT year(cohort) AS cohort_year, month(cohort) AS cohort_month, datediff('mon
   ((2000 * count_if(lapsed) + count(*)) // (2 * count(*))) / 10.0 AS lapsed_percent
 FROM standing GROUP BY cohort, month
 """
+
+EARNED_PREMIUM_BY_MONTH = f"""
+WITH clean AS ({CLEAN_PREMIUM_FEED}),
+premiums AS (
+  SELECT product_type, transaction_date AS day, premium_amount AS amount,
+    CAST(transaction_date + to_months(CASE payment_frequency WHEN 'Monthly' THEN 1 ELSE 3 END) AS DATE) AS until
+  FROM clean WHERE payment_frequency IN ('Monthly', 'Quarterly')
+),
+grid AS (
+  SELECT product_type, unnest(generate_series(date_trunc('month', min(day)), date_trunc('month', max(until) - 1), INTERVAL 1 MONTH)) AS month
+  FROM premiums GROUP BY product_type
+),
+closed AS (
+  SELECT g.product_type, g.month,
+    coalesce(sum(amount) FILTER (WHERE date_trunc('month', day) = g.month), 0) AS written,
+    coalesce(sum(amount) FILTER (WHERE day <= last_day(g.month)), 0) AS written_so_far,
+    coalesce(sum((2 * CAST(amount * 100 AS HUGEINT) * least(until - day, last_day(g.month) + 1 - day) + (until - day)) // (2 * (until - day)))
+      FILTER (WHERE day <= last_day(g.month)), 0) AS earned_so_far
+  FROM grid g JOIN premiums p ON p.product_type = g.product_type GROUP BY ALL
+)
+SELECT product_type, year(month) AS year, month(month) AS month, written AS written_premium,
+  (earned_so_far - lag(earned_so_far, 1, 0) OVER (PARTITION BY product_type ORDER BY month)) / 100.0 AS earned_premium,
+  written_so_far - earned_so_far / 100.0 AS unearned_premium
+FROM closed
+"""
+
+UNPAID_PREMIUM_RECOVERY_CURVE = f"""
+WITH complete AS (
+  SELECT {parse_id("transaction_id")} AS id, {normalize("payment_status")} AS status, received_at
+  FROM premium_feed
+  WHERE {parse_id("transaction_id")} IS NOT NULL AND {na("customer_id")} IS NOT NULL AND {na("policy_id")} IS NOT NULL
+    AND {parse_date("transaction_date")} IS NOT NULL AND {parse_premium("premium_amount")} IS NOT NULL
+    AND {" AND ".join(f"{normalize(c)} IS NOT NULL" for c in CATEGORY_COLUMNS)}
+),
+times AS (
+  SELECT min(received_at) FILTER (WHERE status IN ('Pending', 'Overdue')) AS opened, min(received_at) FILTER (WHERE status = 'Paid') AS paid
+  FROM complete GROUP BY id
+),
+watched AS (
+  SELECT (epoch_us(coalesce(paid, (SELECT max(received_at) FROM premium_feed))) - epoch_us(opened)) // 86400000000 AS days, paid
+  FROM times WHERE opened IS NOT NULL AND (paid IS NULL OR paid > opened)
+),
+steps AS (
+  SELECT d.days, (SELECT count(*) FROM watched w WHERE w.days >= d.days) AS open_transactions, count(*) AS paid_transactions
+  FROM watched d WHERE paid IS NOT NULL GROUP BY d.days
+)
+SELECT days, open_transactions, paid_transactions,
+  100 * (SELECT product(1 - s.paid_transactions / s.open_transactions) FROM steps s WHERE s.days <= steps.days) AS percent_unpaid
+FROM steps
+"""
+
+_FACTS = ["customer_id", "product_type", "policy_status", "province", "payment_frequency"]
+_ORDERED_FACTS = [c for c in BUSINESS_COLUMNS if c in _FACTS]
+_AGREED = {c: f"(SELECT any_value({c}) FROM clean k WHERE k.policy_id = t.policy_id AND {c} <> '' HAVING count(DISTINCT {c}) = 1)" for c in _FACTS}
+
+REPAIR_INCOMPLETE_TRANSACTIONS = f"""
+WITH clean AS ({CLEAN_PREMIUM_FEED}),
+firsts AS (
+  SELECT {parse_id("transaction_id")} AS transaction_id, {na("customer_id")} AS customer_id, {na("policy_id")} AS policy_id,
+    {parse_date("transaction_date")} AS transaction_date, {parse_premium("premium_amount")} AS premium_amount,
+    {", ".join(f"{normalize(c)} AS {c}" for c in CATEGORY_COLUMNS)}
+  FROM premium_feed
+  QUALIFY row_number() OVER (PARTITION BY {parse_id("premium_feed.transaction_id")} ORDER BY batch_id, line_no) = 1
+),
+repaired AS (
+  SELECT {", ".join(f"coalesce(t.{c}, {_AGREED[c]}) AS {c}" if c in _FACTS else f"t.{c}" for c in BUSINESS_COLUMNS)},
+    list_filter([{", ".join(f"CASE WHEN t.{c} IS NULL THEN '{c}' END" for c in _ORDERED_FACTS)}], lambda x: x IS NOT NULL) AS filled_columns
+  FROM firsts t WHERE {" OR ".join(f"t.{c} IS NULL" for c in BUSINESS_COLUMNS)}
+)
+SELECT * FROM repaired WHERE {" AND ".join(f"{c} IS NOT NULL" for c in BUSINESS_COLUMNS)}
+"""

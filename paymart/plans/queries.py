@@ -518,3 +518,18 @@ def policy_lapse_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 def premium_forecast_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Premium that each province is expected to pay in the coming three months."""
     return portfolio.premium_forecast_by_province(read_staging(spark, data_dir))
+
+
+def earned_premium_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Premium written, earned and unearned per product and month, for the accounting close."""
+    return portfolio.earned_premium_by_month(cleaning.clean_transactions(read_feed(spark, data_dir)))
+
+
+def unpaid_premium_recovery_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of unpaid premiums still unpaid after each number of days."""
+    return portfolio.unpaid_premium_recovery_curve(read_feed(spark, data_dir))
+
+
+def repair_incomplete_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incomplete transactions whose missing values the policy's other transactions supply."""
+    return portfolio.repair_incomplete_transactions(read_feed(spark, data_dir))
