@@ -27,7 +27,7 @@ from paymart.llm.ranges import with_ranges
 from paymart.llm.storage import CommittedFile, new_folder, opened
 
 FILE_BYTES = 256 << 20
-RANGE_BYTES = 128 << 20
+RANGE_BYTES = 32 << 20
 REVISIT_BYTES = 0
 DATE = "1970-01-01T00:00:00Z"
 MANIFEST = "file string, records long, bytes long, sha1 string, first_key string, last_key string"
