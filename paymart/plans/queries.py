@@ -220,7 +220,7 @@ def feed_to_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every landed file, sixteen per run, into clean staging; returns the staging rows."""
+    """Load every landed file that is not loaded yet into clean staging; returns the staging rows."""
     ledger = FeedLedger(spark, _output_root(spark, "incremental_feed_load", data_dir))
     load_all_batches(ledger, read_feed(spark, data_dir), read_batches(spark, data_dir))
     return ledger.clean()
