@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from paymart.functions import na_to_null, parse_transaction_id
 from paymart.functions.rounding import count_share_half_up
 from paymart.operators.cleaning import complete, deduplicated_typed, typed_columns
+from paymart.operators.joins import materialize
+from paymart.operators.review import complete_versions
 from paymart.schema import (
     BUSINESS_COLUMNS,
     CUSTOMER_ID,
@@ -198,6 +200,60 @@ def earned_premium_by_month(clean: DataFrame) -> DataFrame:
     ).orderBy(PRODUCT_TYPE, "year", "month")
 
 
+def _premium_changes(feed: DataFrame, batches: DataFrame) -> DataFrame:
+    """By how much each month's premium changed in each month of arrival, up to the last month that has ended.
+
+    A correction takes the transaction out of the month where it stood and adds
+    it to the one where it now stands. Changes that land before a month is over count at age 0.
+    """
+    arrived = month_number(RECEIVED_AT)
+    state = F.struct("version", month_number(TRANSACTION_DATE).alias("month"), PREMIUM_AMOUNT)
+    states = complete_versions(feed, batches).groupBy(TRANSACTION_ID, arrived.alias("arrived")).agg(F.max(state).alias("state"))
+    so_far = Window.partitionBy(TRANSACTION_ID).orderBy("arrived")
+    states = states.select(TRANSACTION_ID, "arrived", F.max("state").over(so_far).alias("now"))
+    states = states.withColumn("before", F.lag("now").over(so_far)).where("before is null or now != before")
+    part = lambda name, sign: F.struct(
+        F.col(f"{name}.month").alias("month"), (F.col(f"{name}.{PREMIUM_AMOUNT}") * sign).alias("premium"), F.lit(sign).alias("transactions")
+    )
+    moves = states.select("arrived", F.inline(F.array(part("now", 1), part("before", -1)))).where("month is not null")
+    last = feed.agg(month_number(F.max(RECEIVED_AT)) - 1).scalar()
+    moves = moves.withColumn("last", last).where("arrived <= last and month <= last")
+    age = F.greatest(F.col("arrived") - F.col("month"), F.lit(0))
+    return moves.groupBy("month", "last", age.alias("age")).agg(
+        F.sum("premium").cast(TOTAL).alias("premium"), F.sum("transactions").alias("transactions")
+    )
+
+
+def premium_development_by_month(feed: DataFrame, batches: DataFrame) -> DataFrame:
+    """Each month's premium as it stood at the end of that month and of every later one, and where it will end up.
+
+    Late files and corrections change a month's premium after it has ended. Months that are
+    too young to have reached an age are carried on by the growth that all older months
+    together showed at that age (the chain-ladder method); ``observed`` is false there.
+    """
+    changes = materialize(_premium_changes(feed, batches))
+    months = changes.groupBy("month", "last").agg(F.sum("transactions").alias("transactions")).where("transactions > 0")
+    months = months.withColumn("span", F.col("last") - F.min("month").over(Window.partitionBy()))
+    months = months.select("month", "last", F.explode(F.sequence(F.lit(0), F.col("span"))).alias("age"))
+    by_age = Window.partitionBy("month").orderBy("age")
+    grown = months.join(changes.drop("last", "transactions"), ["month", "age"], "left")
+    grown = grown.select(
+        "month", "age", (F.col("month") + F.col("age") <= F.col("last")).alias("observed"), F.coalesce(F.sum("premium").over(by_age), F.lit(0)).alias("premium")
+    )
+    grown = grown.withColumn("before", F.lag("premium").over(by_age))
+    known = lambda name: F.sum(F.when(F.col("observed"), F.col(name))).over(Window.partitionBy("age")).cast("double")
+    growth = F.when(F.col("observed"), 1.0).otherwise(F.coalesce(F.try_divide(known("premium"), known("before")), F.lit(1.0)))
+    grown = grown.withColumn("growth", growth)
+    year, month = _year_and_month(F.col("month"))
+    return grown.select(
+        year.alias("year"),
+        month.alias("month"),
+        F.col("age").cast("long").alias("months_since"),
+        (F.col("premium").cast("double") * F.product("growth").over(by_age)).alias("premium"),
+        "observed",
+    ).orderBy("year", "month", "months_since")
+
+
 def unpaid_premium_recovery_curve(feed: DataFrame) -> DataFrame:
     """Share of unpaid premiums still unpaid after each number of days at which one was paid.
 

@@ -76,6 +76,45 @@ SELECT days, open_transactions, paid_transactions,
 FROM steps
 """
 
+PREMIUM_DEVELOPMENT_BY_MONTH = f"""
+WITH RECURSIVE complete AS (
+  SELECT {parse_id("transaction_id")} AS id, date_trunc('month', {parse_date("transaction_date")}) AS month,
+    {parse_premium("premium_amount")} AS amount, received_at, coalesce(resend_of, f.batch_id) AS place, line_no, f.batch_id
+  FROM premium_feed f LEFT JOIN feed_batches b ON b.batch_id = f.batch_id
+  WHERE {parse_id("transaction_id")} IS NOT NULL AND {na("customer_id")} IS NOT NULL AND {na("policy_id")} IS NOT NULL
+    AND {parse_date("transaction_date")} IS NOT NULL AND {parse_premium("premium_amount")} IS NOT NULL
+    AND {" AND ".join(f"{normalize(c)} IS NOT NULL" for c in CATEGORY_COLUMNS)}
+),
+latest AS (SELECT date_trunc('month', max(received_at)) - INTERVAL 1 MONTH AS month FROM premium_feed),
+ends AS (
+  SELECT unnest(generate_series((SELECT min(month) FROM complete), (SELECT month FROM latest), INTERVAL 1 MONTH)) AS closed
+),
+states AS (
+  SELECT closed, id, month, amount FROM ends JOIN complete ON received_at < closed + INTERVAL 1 MONTH
+  QUALIFY row_number() OVER (PARTITION BY closed, id ORDER BY place DESC, line_no DESC, batch_id DESC) = 1
+),
+months AS (SELECT DISTINCT month FROM states WHERE closed = (SELECT month FROM latest) AND month <= closed),
+grid AS (
+  SELECT month, unnest(range(datediff('month', (SELECT min(month) FROM months), (SELECT month FROM latest)) + 1)) AS age FROM months
+),
+seen AS (
+  SELECT g.month, g.age, coalesce(sum(amount), 0)::DOUBLE AS premium
+  FROM grid g LEFT JOIN states s ON s.month = g.month AND s.closed = g.month + to_months(g.age::INTEGER)
+  WHERE g.month + to_months(g.age::INTEGER) <= (SELECT month FROM latest) GROUP BY ALL
+),
+factors AS (
+  SELECT s.age, CASE WHEN sum(p.premium) = 0 THEN 1 ELSE sum(s.premium) / sum(p.premium) END AS factor
+  FROM seen s JOIN seen p ON p.month = s.month AND p.age = s.age - 1 GROUP BY s.age
+),
+developed AS (
+  SELECT month, age, premium, true AS observed FROM seen WHERE age = 0
+  UNION ALL
+  SELECT d.month, d.age + 1, coalesce(s.premium, d.premium * factor), s.premium IS NOT NULL
+  FROM developed d JOIN factors f ON f.age = d.age + 1 LEFT JOIN seen s ON s.month = d.month AND s.age = d.age + 1
+)
+SELECT year(month) AS year, month(month) AS month, age AS months_since, premium, observed FROM developed
+"""
+
 _FACTS = ["customer_id", "product_type", "policy_status", "province", "payment_frequency"]
 _ORDERED_FACTS = [c for c in BUSINESS_COLUMNS if c in _FACTS]
 _AGREED = {c: f"(SELECT any_value({c}) FROM clean k WHERE k.policy_id = t.policy_id AND {c} <> '' HAVING count(DISTINCT {c}) = 1)" for c in _FACTS}

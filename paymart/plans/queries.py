@@ -525,6 +525,11 @@ def earned_premium_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.earned_premium_by_month(cleaning.clean_transactions(read_feed(spark, data_dir)))
 
 
+def premium_development_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's premium at every later month's end, carried on for recent months."""
+    return portfolio.premium_development_by_month(read_feed(spark, data_dir), read_batches(spark, data_dir))
+
+
 def unpaid_premium_recovery_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of unpaid premiums still unpaid after each number of days."""
     return portfolio.unpaid_premium_recovery_curve(read_feed(spark, data_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from builders import staging_rows
+from builders import feed_rows, staging_rows
 from pyspark.sql import functions as F
 
 from paymart.operators import portfolio
@@ -67,3 +67,25 @@ def test_forecasts_of_held_back_months_beat_the_last_month(spark, sf_medium):
                 ours += abs(float(r.expected_premium) - series[r.province, then])
                 last_month += abs(series.get((r.province, end.year * 12 + end.month - 1), 0.0) - series[r.province, then])
     assert 0 < ours < last_month
+
+
+def test_months_grow_with_late_rows_and_young_months_follow_older_ones(spark):
+    def row(number, day, dollars, landed, line):
+        return {"transaction_id": number, "transaction_date": day, "premium_amount": dollars, "received_at": dt.datetime.fromisoformat(landed), "line_no": line}
+
+    rows = [
+        row("1", "2025-01-05", "100", "2025-01-06", 1),
+        row("2", "2025-01-31", "50", "2025-02-01", 2),
+        row("3", "2025-02-10", "200", "2025-02-11", 3),
+        # A correction that moves the premium from January to February.
+        row("1", "2025-02-01", "80", "2025-03-31", 4),
+        row("4", "2025-04-01", "999", "2025-04-01", 5),
+    ]
+    feed = feed_rows(spark, [*rows, rows[0]])
+    batches = spark.createDataFrame([(1, None)], "batch_id long, resend_of long")
+    found = [tuple(r)[1:] for r in portfolio.premium_development_by_month(feed, batches).collect()]
+    assert found == [
+        (1, 0, 100.0, True), (1, 1, 150.0, True), (1, 2, 50.0, True),
+        (2, 0, 200.0, True), (2, 1, 280.0, True), (2, 2, 280.0 / 3, False),
+    ]
+    assert portfolio.premium_development_by_month(feed.limit(0), batches).count() == 0
