@@ -16,6 +16,8 @@ row is lost or written twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,15 +58,17 @@ def start_feed_cleaning_stream(
     checkpoint_location: str,
     files_per_trigger: int = 1,
     run_once: bool = True,
+    follow: Callable[[FeedLedger, DataFrame, int], None] | None = None,
 ) -> StreamingQuery:
     """Start the cleaning stream; returns the running query.
 
     ``run_once`` processes every file already landed, in as many
     micro-batches as ``files_per_trigger`` requires, and then stops;
     otherwise the stream keeps watching the folder. Clean rows accumulate in
-    ``FeedLedger(spark, ledger_path).clean()``.
+    ``FeedLedger(spark, ledger_path).clean()``. ``follow`` keeps further tables in
+    the same ledger, such as ``arrears.follow_arrears``.
     """
-    ledger = FeedLedger(spark, ledger_path)
+    ledger = FeedLedger(spark, ledger_path, follow)
     stream = (
         spark.readStream.schema(FEED_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)

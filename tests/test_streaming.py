@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import time
 
-from builders import feed_rows, land_batches
+import pytest
+from builders import duck_over, feed_rows, land_batches
 
 from paymart.operators import cleaning
-from paymart.plans.ledger import FeedLedger
+from paymart.plans.ledger import FeedLedger, load_all_batches
 from paymart.streaming import start_feed_cleaning_stream
-from paymart.streaming.landing import stream_clean_deliveries
+from paymart.streaming.arrears import arrears_alerts, follow_arrears
+from paymart.streaming.arrears_sql import STREAMING_ARREARS_ALERTS
+from paymart.streaming.landing import stream_deliveries, streaming_arrears_alerts
 
 ROWS = [
     {"transaction_id": "1", "payment_status": None, "batch_id": 1, "line_no": 1},
@@ -47,4 +50,46 @@ def test_stream_equals_batch_clean_and_restarts_exactly(spark, scratch):
 def test_deliveries_are_cleaned_in_order(spark, scratch):
     feed = feed_rows(spark, ROWS)
     want = sorted(tuple(r) for r in cleaning.clean_transactions(feed).collect())
-    assert sorted(tuple(r) for r in stream_clean_deliveries(feed, scratch).collect()) == want
+    assert sorted(tuple(r) for r in stream_deliveries(feed, scratch).clean().collect()) == want
+
+
+def _alerts(ledger):
+    return sorted((r.transaction_id, r.policy_id, float(r.overdue_premium)) for r in arrears_alerts(ledger).collect())
+
+
+@pytest.mark.parametrize("files_per_load", [1, 9])
+def test_third_overdue_premium_in_a_row_raises_one_alert(spark, scratch, files_per_load):
+    # One letter a row: o overdue, p paid, - nothing lands for the policy.
+    landed = {"A": ["oo", "o", "oo", "p", "ooo", "ooo"], "B": ["o", "-", "po", "o", "p", "oo"], "C": ["poo", "-", "-", "-", "oo", "o"]}
+    rows, number = [], 0
+    for batch in range(6):
+        for policy, files in landed.items():
+            for letter in files[batch].replace("-", ""):
+                number += 1
+                status = "overdue" if letter == "o" else "Paid"
+                rows.append({"transaction_id": str(number), "policy_id": policy, "payment_status": status, "premium_amount": str(number), "batch_id": batch, "line_no": number})
+        # A copy of the first transaction neither lengthens nor ends a run.
+        rows.append({**rows[0], "payment_status": "Paid", "batch_id": batch, "line_no": 1000})
+    want, runs = [], {}
+    for row in (r for r in rows if r["line_no"] < 1000):
+        run = runs.setdefault(row["policy_id"], [])
+        if row["payment_status"] == "Paid":
+            run.clear()
+            continue
+        run.append(int(row["transaction_id"]))
+        if len(run) == 3:
+            want.append((run[-1], row["policy_id"], float(sum(run))))
+    batches = spark.createDataFrame([(b,) for b in range(6)], "batch_id long")
+    ledger = FeedLedger(spark, scratch, follow_arrears)
+    load_all_batches(ledger, feed_rows(spark, rows), batches, files_per_load)
+    assert _alerts(ledger) == sorted(want) and len(want) == 3
+    # Repeating a load that stopped before its commit changes nothing.
+    ledger.follow(ledger, ledger.write(feed_rows(spark, []).limit(0).transform(cleaning.clean_with_origin), "clean", 99), 99)
+    assert _alerts(ledger) == sorted(want)
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_alerts_of_the_stream_equal_those_of_the_whole_feed(spark, data_root, name):
+    found = sorted((r.transaction_id, r.policy_id, r.customer_id, r.overdue_premium) for r in streaming_arrears_alerts(spark, f"{data_root}/{name}").collect())
+    assert found == sorted(duck_over(f"{data_root}/{name}").execute(STREAMING_ARREARS_ALERTS).fetchall())
+    assert found or name == "odd"
