@@ -19,6 +19,7 @@ from paymart.operators import cleaning, portfolio, quality, reports, review, sco
 from paymart.plans.analysis import run_analysis_reports
 from paymart.plans.cleaning import run_cleaning
 from paymart.plans.ledger import FeedLedger, load_all_batches
+from paymart.plans.live_mart import follow_mart, live_table, publish_live_tables
 from paymart.plans.refresh import refresh_feed_to_mart, staging_from_clean_csv
 from paymart.plans.warehouse import build_payment_warehouse as build_warehouse_tables
 from paymart.schema import MART_LAYER, MART_TABLE, STAGING_LAYER, STAGING_TABLE, WAREHOUSE_LAYER
@@ -226,6 +227,15 @@ def incremental_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.clean()
 
 
+def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every landed file that is not loaded yet and carry the warehouse along; returns the mart."""
+    root = _output_root(spark, "incremental_mart_refresh", data_dir)
+    ledger = FeedLedger(spark, f"{root}/ledger", follow_mart)
+    load_all_batches(ledger, read_feed(spark, data_dir), read_batches(spark, data_dir))
+    publish_live_tables(ledger, root)
+    return live_table(ledger, MART_TABLE)
+
+
 # ---------------------------------------------------------------- quality checks
 
 

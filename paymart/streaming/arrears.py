@@ -47,7 +47,7 @@ def follow_arrears(ledger: FeedLedger, clean: DataFrame, load_id: int) -> None:
     last = F.max(F.struct("_run", "overdue", "overdue_premium"))
     files = rows.groupBy(POLICY_ID, BATCH_ID).agg(last.alias("last")).select(POLICY_ID, BATCH_ID, "last.*")
     policies = files.select(POLICY_ID).distinct()
-    earlier = ledger.table("arrears_runs", RUNS).join(policies, POLICY_ID, "left_semi")
+    earlier = ledger.table("arrears_runs", RUNS, besides=load_id).join(policies, POLICY_ID, "left_semi")
     earlier = earlier.groupBy(POLICY_ID).agg(F.max(F.struct("load", "overdue", "overdue_premium")).alias("last"))
     nothing = F.lit(None).cast("long").alias(BATCH_ID)
     earlier = earlier.select(POLICY_ID, nothing, F.lit(0).cast("long").alias("_run"), "last.overdue", "last.overdue_premium")
