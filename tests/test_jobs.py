@@ -86,7 +86,7 @@ def test_incremental_loads_equal_one_full_clean_and_survive_a_stop(spark, scratc
 
     # A load that stops after writing its rows but before its commit.
     pending = [r.batch_id for r in batches.orderBy("batch_id").collect()][3:6]
-    ledger._write_partition(
+    ledger.write(
         cleaning.clean_transactions(feed.where(F.col("batch_id").isin(pending))).withColumn("load_id", F.lit(pending[0])),
         "clean",
         pending[0],
