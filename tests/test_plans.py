@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from builders import staging_rows
+
 from paymart.operators import cleaning, reports, warehouse
 
 
@@ -48,3 +50,33 @@ def test_cleaning_report_and_profile_shuffle_once_by_id(spark, sf_small):
         # One shuffle by id (the report reuses the deduplication's), then one row gathered.
         assert plan.count("Exchange hashpartitioning") == 1
         assert plan.count("Exchange SinglePartition") == 1
+
+
+def _shuffled_rows(spark, make) -> int:
+    """Rows that all shuffles of a query write, with no join broadcast and no plan changed on the way."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        execution = make()._jdf.queryExecution()
+        execution.toRdd().count()
+        total, nodes = 0, [execution.executedPlan()]
+        while nodes:
+            node = nodes.pop()
+            nodes += [node.children().apply(i) for i in range(node.children().size())]
+            if node.nodeName() == "Exchange":
+                total += node.metrics().apply("shuffleRecordsWritten").value()
+        return total
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def test_rows_that_a_customer_repeats_are_not_shuffled_again(spark):
+    rows = [{"transaction_id": i, "customer_id": "C1", "policy_id": f"P{i}", "province": f"Province {i}"} for i in range(60)]
+    staging = staging_rows(spark, rows).localCheckpoint()
+    star = warehouse.build_star(staging)
+    tables = [df.localCheckpoint() for df in (star.fact, star.customers, star.policies, star.dates)]
+    assert warehouse.payment_mart(*tables).count() == 3600
+    assert _shuffled_rows(spark, lambda: warehouse.payment_mart(*tables)) < 1000

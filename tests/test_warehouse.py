@@ -58,6 +58,19 @@ def test_null_keys_never_match(spark):
     assert star.dates.where("date_key is null").count() == 1
 
 
+def test_mart_for_writing_has_the_same_rows(spark):
+    many = warehouse.PROVINCES_TOGETHER * 2 + 1
+    rows = [{"transaction_id": i, "customer_id": "C1", "province": f"Province {i}"} for i in range(many)]
+    rows += [{"transaction_id": 100, "customer_id": "C2"}, {"transaction_id": 101, "customer_id": None}, {"transaction_id": 102, "customer_id": "C1", "province": None}]
+    star = warehouse.build_star(staging_rows(spark, rows))
+    customers = star.customers.where("customer_id IS NULL OR customer_id = 'C1'")
+    plain, written = (
+        warehouse.payment_mart(star.fact, customers, star.policies, star.dates, for_writing=way) for way in (False, True)
+    )
+    assert plain.count() == written.count() == (many + 1) ** 2 + 2
+    assert plain.exceptAll(written).count() == 0
+
+
 def test_priority_uses_the_dimension_policy_status(spark):
     staging = staging_rows(
         spark,
