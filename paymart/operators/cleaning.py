@@ -270,12 +270,14 @@ def cleaning_report(feed: DataFrame) -> DataFrame:
 
 
 def _first_positions(rows: DataFrame) -> DataFrame:
-    """Per parsed id, the file position of its first landed row.
+    """Per parsed id, the file position of its first landed row and how many rows it has.
 
     A partial aggregation, so a hot id is reduced on each map task before
     the shuffle.
     """
-    return rows.groupBy(_ID).agg(F.min(F.struct(F.col(BATCH_ID), F.col(LINE_NO))).alias("_first"))
+    return rows.groupBy(_ID).agg(
+        F.min(F.struct(F.col(BATCH_ID), F.col(LINE_NO))).alias("_first"), F.count(F.lit(1)).alias("_landed")
+    )
 
 
 # Surplus copies of one landed line are regenerated in chunks of at most this
@@ -314,11 +316,14 @@ def rejected_landed_rows(feed: DataFrame) -> DataFrame:
     sort-merge join that adaptive execution splits when one id holds many
     rows (or a broadcast when the positions are small); copies of one landed
     line are collapsed by a partial aggregation, and the rejected copies of
-    each line are regenerated in chunks spread over tasks.
+    each line are regenerated in chunks spread over tasks. The only row of an id
+    is written if it is complete, so such rows, usually most, leave after the join.
     """
     rows = _with_parsed_id(feed)
     firsts = _first_positions(rows)
     joined = rows.join(firsts, rows[_ID].eqNullSafe(firsts[_ID]), "inner").drop(firsts[_ID])
+    all_read = reduce(lambda a, b: a & b, [col.isNotNull() for col in typed_columns(F.col(_ID))])
+    joined = joined.where((F.col("_landed") > 1) | ~all_read)
     kept = [*BUSINESS_COLUMNS, BATCH_ID, LINE_NO, RECEIVED_AT]
     # Copies of a landed line are equal in every column, so grouping by all of
     # them collapses exactly the copies, with a plain count as the only measure.
