@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from builders import staging_rows
+from builders import feed_rows, staging_rows
 
 from paymart.operators import cleaning, reports, warehouse
 
@@ -80,3 +80,10 @@ def test_rows_that_a_customer_repeats_are_not_shuffled_again(spark):
     tables = [df.localCheckpoint() for df in (star.fact, star.customers, star.policies, star.dates)]
     assert warehouse.payment_mart(*tables).count() == 3600
     assert _shuffled_rows(spark, lambda: warehouse.payment_mart(*tables)) < 1000
+
+
+def test_complete_rows_of_a_single_landing_are_shuffled_once_for_the_quarantine(spark):
+    feed = feed_rows(spark, [{"transaction_id": str(i), "line_no": i} for i in range(200)]).localCheckpoint()
+    assert cleaning.quarantine_rows(feed).count() == 0
+    # Twice as ids and once as whole rows.
+    assert _shuffled_rows(spark, lambda: cleaning.quarantine_rows(feed)) <= 600
