@@ -67,7 +67,8 @@ def test_mart_for_writing_has_the_same_rows(spark):
     plain, written = (
         warehouse.payment_mart(star.fact, customers, star.policies, star.dates, for_writing=way) for way in (False, True)
     )
-    assert plain.count() == written.count() == (many + 1) ** 2 + 2
+    # The policy has a row for each of its three customers, null included.
+    assert plain.count() == written.count() == 3 * ((many + 1) ** 2 + 2)
     assert plain.exceptAll(written).count() == 0
 
 
