@@ -26,6 +26,8 @@ BUCKETS = 1 << 14
 SMOOTHING = 0.5
 SHARPNESS = 8.0
 LEAST_GAP = 0.05
+#: Texts are judged in slices of this many bytes, as each byte needs a margin for every bit of a codeword.
+PREDICT_BYTES = 1 << 20
 #: Texts with more loss fit no codeword. Texts of known languages stay near 0.02 at most, random letters start near 0.1.
 MOST_LOSS = 0.1
 
@@ -123,7 +125,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = LanguageModel(**shared.value)
         labels = pa.array([*known.languages, UNDETERMINED])
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", PREDICT_BYTES):
             texts = batch.column("text")
             best, score = np.full(len(texts), len(known.languages)), np.zeros(len(texts))
             gap, loss = np.full((2, len(texts)), np.inf)

@@ -106,6 +106,16 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mixed((sums[ends] - sums[starts]) * inverses[starts])
 
 
+def ordered_span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, limit: int = 1 << 17) -> np.ndarray:
+    """The same as ``span_hashes``, for short spans in order: ``limit`` of them at a time, so memory stays small."""
+    out = np.empty(len(starts), np.uint64)
+    for i in range(0, len(starts), limit):
+        some = slice(i, i + limit)
+        first, last = starts[some].min(), ends[some].max()
+        out[some] = span_hashes(data[first:last], starts[some] - first, ends[some] - first)
+    return out
+
+
 def coded_span_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Like ``span_hashes``, for small whole numbers instead of bytes."""
     powers, inverses = _powers(len(symbols) + 1)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paymart.llm.storage import CommittedFile, fixed_splits, new_folder, opened
-from paymart.llm.text_arrays import Words, mixed, slices, span_hashes, words
+from paymart.llm.text_arrays import Words, mixed, ordered_span_hashes, slices, words
 
 SEQUENCE_TOKENS = 1024
 SHARD_SEQUENCES = 16_384
@@ -102,18 +102,22 @@ class Tokenizer:
     def __call__(self, texts: pa.Array, ids: bool = True) -> tuple[np.ndarray | None, np.ndarray]:
         """Token ids of all texts with an end token after each, and the offset of every text; ids only if asked for."""
         found = words(texts)
-        starts, ends, text = self._pieces(found)
-        _, chosen, piece = np.unique(span_hashes(found.data, starts, ends), return_index=True, return_inverse=True)
-        flat, (first, count), open_end = self._encoded(found.data, starts[chosen], ends[chosen])
+        data, (starts, ends, text) = found.data, self._pieces(found)
+        del found
+        _, chosen, piece = np.unique(ordered_span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        # From here on only distinct pieces are needed; the places of all would fill most of the memory.
+        starts, ends, piece = starts[chosen], ends[chosen], piece.astype(np.int32)
+        flat, (first, count), open_end = self._encoded(data, starts, ends)
         last = np.append(text[1:] != text[:-1], True)[: len(text)]
         size = count[piece] + last
         offsets = np.concatenate([[0], np.cumsum(np.bincount(text, size, len(texts)).astype(np.int64))])
         strange = {i: [*self.coder.encode_ordinary(texts[int(i)].as_py()), self.end] for i in np.unique(text[open_end[piece]])}
         if not strange and not ids:
             return None, offsets
-        place = np.repeat(first[piece] - np.cumsum(size) + size, size) + np.arange(size.sum())
+        place = np.repeat(first[piece] - np.cumsum(size) + size, size)
+        place += np.arange(len(place))
         flat = np.append(flat, self.width(self.end))
-        out = flat[np.minimum(place, len(flat) - 1)]
+        out = flat[np.minimum(place, len(flat) - 1, out=place)]
         out[np.cumsum(size)[last] - 1] = self.end
         if strange:
             parts = [np.array(strange[i], self.width) if i in strange else out[offsets[i] : offsets[i + 1]] for i in range(len(texts))]

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 from collections import Counter
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -160,6 +162,7 @@ def tiny_parts(monkeypatch):
     monkeypatch.setattr(text_arrays.slices, "__defaults__", (500,))
     monkeypatch.setattr(text_arrays.text_parts, "__defaults__", (0, 500))
     monkeypatch.setattr(text_arrays.word_pieces, "__defaults__", (500,))
+    monkeypatch.setattr(language_codes, "PREDICT_BYTES", 500)
 
 
 def test_long_texts_give_the_same_in_parts(documents, tiny_parts, request):
@@ -178,3 +181,17 @@ def test_long_texts_give_the_same_in_parts(documents, tiny_parts, request):
     request.getfixturevalue("monkeypatch").undo()
     assert parts == [sorted(map(tuple, frame.collect())) for frame in results()]
     assert sum(row[2] for row in parts[0]) > 2000
+
+
+def test_memory_of_the_tokenizer_stays_near_the_size_of_its_texts(vocabulary):
+    rng = random.Random(3)
+    made_up = ["".join(rng.choices("abcdefgh", k=rng.randint(2, 8))) for _ in range(5000)]
+    texts = pa.array([" ".join(rng.choices(made_up, k=1000)) for _ in range(700)])
+    coder = token_shards.Tokenizer(open(vocabulary, "rb").read())
+    text_arrays._POWERS.clear()
+    tracemalloc.start()
+    try:
+        coder(texts)
+        assert tracemalloc.get_traced_memory()[1] < 22 * texts.nbytes
+    finally:
+        tracemalloc.stop()
