@@ -56,6 +56,8 @@ from paymart.schema import (
 
 # Internal column holding the parsed transaction id of a landed row.
 _ID = "_parsed_id"
+#: Column of ``first_typed_rows`` that tells whether all business columns have a value.
+IS_COMPLETE = "is_complete"
 
 
 def read_raw_feed(feed: DataFrame) -> DataFrame:
@@ -180,37 +182,43 @@ def complete(cols: list[str] = BUSINESS_COLUMNS) -> Column:
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
 
 
-def deduplicated_typed(
-    feed: DataFrame, order: list[str] = FILE_ORDER, carry: list[str] = (BATCH_ID, LINE_NO, RECEIVED_AT)
-) -> DataFrame:
-    """First landed row per id, typed, before incomplete rows are dropped.
+def first_typed_rows(feed: DataFrame, order: list[str] = FILE_ORDER, carry: list[str] = (BATCH_ID, LINE_NO, RECEIVED_AT)) -> DataFrame:
+    """First landed row per id, typed, with ``is_complete``: whether cleaning keeps it.
 
     ``order`` names the columns that give file order (by default ``batch_id``
     then ``line_no``); ``carry`` are columns of the surviving row kept beside
-    the ten business columns. The steps run in the order the rules give them;
-    Catalyst folds the column steps into one projection on each side of the
-    single shuffle.
+    the ten business columns. Rows are typed and judged before they are
+    deduplicated. Typed values are smaller than their text, and what a query
+    does not use is never sorted or shuffled.
     """
     return (
         feed.transform(map_missing_tokens)
         .transform(parse_ids)
-        .transform(dedup_keep_first, [TRANSACTION_ID], list(order))
         .transform(normalize_text)
         .transform(coerce_dates)
         .transform(null_negative)
         .transform(coerce_numeric)
-        .select(*BUSINESS_COLUMNS, *carry)
+        .withColumn(IS_COMPLETE, complete())
+        .transform(dedup_keep_first, [TRANSACTION_ID], list(order))
+        .select(*BUSINESS_COLUMNS, *carry, IS_COMPLETE)
     )
 
 
+def deduplicated_typed(
+    feed: DataFrame, order: list[str] = FILE_ORDER, carry: list[str] = (BATCH_ID, LINE_NO, RECEIVED_AT)
+) -> DataFrame:
+    """First landed row per id, typed, before incomplete rows are dropped."""
+    return first_typed_rows(feed, order, carry).drop(IS_COMPLETE)
+
+
 def clean_with_origin(feed: DataFrame) -> DataFrame:
     """Clean transactions plus the landed position and arrival time of each."""
-    return deduplicated_typed(feed).transform(drop_incomplete)
+    return first_typed_rows(feed).where(IS_COMPLETE).drop(IS_COMPLETE)
 
 
 def clean_transactions(feed: DataFrame) -> DataFrame:
     """Typed, deduplicated, complete transactions: the cleaning job's output."""
-    return deduplicated_typed(feed).transform(drop_incomplete).select(*BUSINESS_COLUMNS)
+    return clean_with_origin(feed).select(*BUSINESS_COLUMNS)
 
 
 def profile_raw(feed: DataFrame) -> DataFrame:
@@ -369,10 +377,9 @@ def batch_load_summary(feed: DataFrame, batches: DataFrame) -> DataFrame:
     no per-row join is needed: duplicates are whatever is left over.
     """
     received = feed.groupBy(BATCH_ID).agg(F.count(F.lit(1)).alias("rows_received"))
-    firsts = deduplicated_typed(feed).withColumn("_complete", complete())
-    kept = firsts.groupBy(BATCH_ID).agg(
-        F.sum(F.col("_complete").cast("long")).alias("rows_written"),
-        F.sum((~F.col("_complete")).cast("long")).alias("incomplete_rows"),
+    kept = first_typed_rows(feed).groupBy(BATCH_ID).agg(
+        F.sum(F.col(IS_COMPLETE).cast("long")).alias("rows_written"),
+        F.sum((~F.col(IS_COMPLETE)).cast("long")).alias("incomplete_rows"),
     )
     summary = (
         batches.select(BATCH_ID, "file_name", "source_system")

@@ -87,3 +87,19 @@ def test_complete_rows_of_a_single_landing_are_shuffled_once_for_the_quarantine(
     assert cleaning.quarantine_rows(feed).count() == 0
     # Twice as ids and once as whole rows.
     assert _shuffled_rows(spark, lambda: cleaning.quarantine_rows(feed)) <= 600
+
+
+def _window_columns(df):
+    """Columns that the query's first window sorts and shuffles."""
+    nodes = [df._jdf.queryExecution().optimizedPlan()]
+    while nodes[0].nodeName() != "Window":
+        node = nodes.pop(0)
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return {nodes[0].child().output().apply(i).name() for i in range(nodes[0].child().output().size())}
+
+
+def test_deduplication_sorts_only_the_columns_a_query_uses(spark):
+    feed = feed_rows(spark, [{}])
+    batches = spark.createDataFrame([(1, "a", "b")], "batch_id long, file_name string, source_system string")
+    place = {"transaction_id", "batch_id", "line_no", "is_complete"}
+    assert _window_columns(cleaning.batch_load_summary(feed, batches)) == place
