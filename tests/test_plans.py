@@ -5,6 +5,7 @@ from __future__ import annotations
 from builders import feed_rows, staging_rows
 
 from paymart.operators import cleaning, reports, warehouse
+from paymart.schema import CATEGORY_COLUMNS
 
 
 def _plan(df) -> str:
@@ -103,3 +104,5 @@ def test_deduplication_sorts_only_the_columns_a_query_uses(spark):
     batches = spark.createDataFrame([(1, "a", "b")], "batch_id long, file_name string, source_system string")
     place = {"transaction_id", "batch_id", "line_no", "is_complete"}
     assert _window_columns(cleaning.batch_load_summary(feed, batches)) == place
+    report = cleaning.domain_drift_report(cleaning.clean_transactions(feed))
+    assert _window_columns(report) == place | set(CATEGORY_COLUMNS)
