@@ -289,26 +289,31 @@ def _first_positions(rows: DataFrame) -> DataFrame:
 
 
 # Surplus copies of one landed line are regenerated in chunks of at most this
-# many rows, each chunk in its own task.
+# many rows, each chunk in its own task. A few copies stay in the line's task.
 COPY_CHUNK_ROWS = 100_000
+FEW_COPIES = 16
 
 
 def _expand_copies(lines: DataFrame, count: Column, chunk_rows: int = COPY_CHUNK_ROWS) -> DataFrame:
     """Repeat each row ``count`` times, adding ``_k``, its copy number from 1.
 
-    Each row first becomes one descriptor per chunk of ``chunk_rows``; the
+    Rows with few copies are repeated where they are. Each other row first becomes
+    one descriptor per chunk of ``chunk_rows``; the
     descriptors are dealt round-robin over the shuffle partitions, and only
     then is each chunk expanded. A line copied a billion times is rebuilt by
     ten thousand tasks, not one.
     """
     shuffle_partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunks = lines.withColumn("_count", count).where(F.col("_count") > 0)
-    chunks = chunks.withColumn(
+    counted = lines.withColumn("_count", count.cast("long"))
+    few = counted.where(F.col("_count").between(1, FEW_COPIES))
+    few = few.withColumn("_k", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_count")))).drop("_count")
+    chunks = counted.where(F.col("_count") > FEW_COPIES).withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("_count") / chunk_rows).cast("long") - 1))
     ).repartition(shuffle_partitions)
     size = F.least(F.lit(chunk_rows).cast("long"), F.col("_count") - F.col("_chunk") * chunk_rows)
     expanded = chunks.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), size)))
-    return expanded.withColumn("_k", F.col("_chunk") * chunk_rows + F.col("_copy")).drop("_count", "_chunk", "_copy")
+    many = expanded.withColumn("_k", F.col("_chunk") * chunk_rows + F.col("_copy")).drop("_count", "_chunk", "_copy")
+    return few.unionByName(many)
 
 
 def rejected_landed_rows(feed: DataFrame) -> DataFrame:

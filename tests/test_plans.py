@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from builders import feed_rows, staging_rows
+from pyspark.sql import functions as F
 
 from paymart.operators import cleaning, reports, warehouse
 from paymart.schema import CATEGORY_COLUMNS
@@ -106,3 +107,10 @@ def test_deduplication_sorts_only_the_columns_a_query_uses(spark):
     assert _window_columns(cleaning.batch_load_summary(feed, batches)) == place
     report = cleaning.domain_drift_report(cleaning.clean_transactions(feed))
     assert _window_columns(report) == place | set(CATEGORY_COLUMNS)
+
+
+def test_few_copies_of_a_rejected_line_stay_in_its_task(spark):
+    lines = spark.range(0, 40, 1, 4).withColumn("task", F.spark_partition_id())
+    copies = cleaning._expand_copies(lines, F.lit(2)).withColumn("now", F.spark_partition_id()).collect()
+    assert sorted((r.id, r._k) for r in copies) == [(i, k) for i in range(40) for k in (1, 2)]
+    assert all(r.now == r.task for r in copies)
