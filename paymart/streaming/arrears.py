@@ -34,18 +34,27 @@ def arrears_alerts(ledger: FeedLedger) -> DataFrame:
 
 def follow_arrears(ledger: FeedLedger, clean: DataFrame, load_id: int) -> None:
     """Continue every policy's run with the ``clean`` rows of one load and write the alerts they raise."""
-    in_file = Window.partitionBy(POLICY_ID, BATCH_ID).orderBy(LINE_NO, TRANSACTION_ID)
-    ends = (F.col(PAYMENT_STATUS) != "Overdue").cast("long")
-    rows = clean.select("*", ends.alias("_ends"), F.sum(ends).over(in_file).alias("_run"))
-    in_run = Window.partitionBy(POLICY_ID, BATCH_ID, "_run").orderBy(LINE_NO, TRANSACTION_ID)
+    in_order = Window.partitionBy(POLICY_ID, BATCH_ID).orderBy(LINE_NO, TRANSACTION_ID)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    is_overdue = F.col(PAYMENT_STATUS) == "Overdue"
+    rows = clean.select(
+        TRANSACTION_ID, POLICY_ID, CUSTOMER_ID, BATCH_ID, LINE_NO, is_overdue.alias("_is_overdue"),
+        F.sum((~is_overdue).cast("long")).over(so_far).alias("_run"),
+        F.sum(is_overdue.cast("long")).over(so_far).alias("_overdue"),
+        F.sum(F.when(is_overdue, F.col(PREMIUM_AMOUNT)).otherwise(0)).over(so_far).alias("_premium"),
+        F.lead(TRANSACTION_ID).over(in_order).isNull().alias("_is_last"),
+    )
+    # Both sums never fall, as no premium is negative. So what they were at the run's start is their greatest value at an end.
+    in_run = lambda name: F.col(name) - F.coalesce(F.max(F.when(~F.col("_is_overdue"), F.col(name))).over(so_far), F.lit(0))
     rows = rows.select(
-        TRANSACTION_ID, POLICY_ID, CUSTOMER_ID, BATCH_ID, "_run",
-        F.sum(1 - F.col("_ends")).over(in_run).alias("overdue"),
-        F.coalesce(F.sum(F.when(F.col("_ends") == 0, F.col(PREMIUM_AMOUNT))).over(in_run), F.lit(0)).cast(_MONEY).alias("overdue_premium"),
+        TRANSACTION_ID, POLICY_ID, CUSTOMER_ID, BATCH_ID, "_run", "_is_last",
+        in_run("_overdue").alias("overdue"), in_run("_premium").cast(_MONEY).alias("overdue_premium"),
     )
+    # Only the first rows of a run in a file can be the run's third.
+    early = F.col("overdue").between(1, ALERT_AFTER)
+    rows = materialize(rows.where(early | F.col("_is_last")))
     # What each file leaves open: its last run, which continues an earlier file's if no row ended that.
-    last = F.max(F.struct("_run", "overdue", "overdue_premium"))
-    files = rows.groupBy(POLICY_ID, BATCH_ID).agg(last.alias("last")).select(POLICY_ID, BATCH_ID, "last.*")
+    files = rows.where("_is_last").select(POLICY_ID, BATCH_ID, "_run", "overdue", "overdue_premium")
     policies = files.select(POLICY_ID).distinct()
     earlier = ledger.table("arrears_runs", RUNS, besides=load_id).join(policies, POLICY_ID, "left_semi")
     earlier = earlier.groupBy(POLICY_ID).agg(F.max(F.struct("load", "overdue", "overdue_premium")).alias("last"))
@@ -61,8 +70,7 @@ def follow_arrears(ledger: FeedLedger, clean: DataFrame, load_id: int) -> None:
     files = materialize(files.select("*", F.lag("overdue").over(by_file).alias("_overdue"), F.lag("overdue_premium").over(by_file).alias("_overdue_premium")))
     latest = files.groupBy(POLICY_ID).agg(F.max(F.struct(BATCH_ID, "overdue", "overdue_premium")).alias("last"))
     ledger.write(latest.select(POLICY_ID, F.lit(load_id).cast("long").alias("load"), "last.overdue", "last.overdue_premium"), "arrears_runs", load_id)
-    # Only the first rows of a run in a file can be the run's third.
-    rows = rows.where(F.col("overdue").between(1, ALERT_AFTER)).join(files.drop("overdue", "overdue_premium"), [POLICY_ID, BATCH_ID])
+    rows = rows.where(early).join(files.drop("overdue", "overdue_premium"), [POLICY_ID, BATCH_ID])
     carried = lambda name: F.when(F.col("_run") == 0, F.coalesce(f"_{name}", F.lit(0))).otherwise(0)
     raised = rows.where(F.col("overdue") + carried("overdue") == ALERT_AFTER)
     premium = (F.col("overdue_premium") + carried("overdue_premium")).cast(_MONEY).alias("overdue_premium")
