@@ -5,7 +5,7 @@ from __future__ import annotations
 from builders import feed_rows, staging_rows
 from pyspark.sql import functions as F
 
-from paymart.operators import cleaning, reports, warehouse
+from paymart.operators import cleaning, portfolio, reports, warehouse
 from paymart.schema import CATEGORY_COLUMNS
 
 
@@ -92,12 +92,15 @@ def test_complete_rows_of_a_single_landing_are_shuffled_once_for_the_quarantine(
 
 
 def _window_columns(df):
-    """Columns that the query's first window sorts and shuffles."""
+    """Columns that the query's deduplication, its one window in file order, sorts and shuffles."""
     nodes = [df._jdf.queryExecution().optimizedPlan()]
-    while nodes[0].nodeName() != "Window":
+    while nodes:
         node = nodes.pop(0)
-        nodes += [node.children().apply(i) for i in range(node.children().size())]
-    return {nodes[0].child().output().apply(i).name() for i in range(nodes[0].child().output().size())}
+        children = [node.children().apply(i) for i in range(node.children().size())]
+        columns = {child.output().apply(i).name() for child in children for i in range(child.output().size())}
+        if node.nodeName() == "Window" and "line_no" in columns:
+            return columns
+        nodes += children
 
 
 def test_deduplication_sorts_only_the_columns_a_query_uses(spark):
@@ -107,6 +110,8 @@ def test_deduplication_sorts_only_the_columns_a_query_uses(spark):
     assert _window_columns(cleaning.batch_load_summary(feed, batches)) == place
     report = cleaning.domain_drift_report(cleaning.clean_transactions(feed))
     assert _window_columns(report) == place | set(CATEGORY_COLUMNS)
+    earned = portfolio.earned_premium_by_month(cleaning.clean_transactions(feed))
+    assert _window_columns(earned) == place | {"product_type", "payment_frequency", "transaction_date", "premium_amount"}
 
 
 def test_few_copies_of_a_rejected_line_stay_in_its_task(spark):
